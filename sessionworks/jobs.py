@@ -11,11 +11,21 @@ target holds afterwards.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from sessionworks.operators import validate_table
 from sessionworks.plans import activity, channels, cohorts, payments, revenue
+from sessionworks.session import run_database, run_folder
 from sessionworks.sources.tables import RawTables
-from sessionworks.operators import validate_table
+from sessionworks.warehouse.copy import copy_tables
+from sessionworks.warehouse.csv_loads import bulk_load_csv, dedup_by_key, load_csv_file
+from sessionworks.warehouse.loads import backfill, incremental_load
+from sessionworks.warehouse.publish import publish
+from sessionworks.warehouse.tables import create_table
 
 DEFAULT_MONTH = "2020-06"
 
@@ -24,6 +34,10 @@ def _tables(spark: SparkSession, tables_dir: str) -> RawTables:
     return RawTables(spark, tables_dir)
 
 
+def _with_column(schema: T.StructType, name: str, data_type: T.DataType) -> T.StructType:
+    return T.StructType([*schema.fields, T.StructField(name, data_type)])
+
+
 # ---------------------------------------------------------------- activity
 
 
@@ -258,3 +272,93 @@ def validate_session_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     for r in results[1:]:
         out = out.unionByName(r)
     return out
+
+
+# ---------------------------------------------------------------- scheduled rebuilds and loads
+#
+# Load jobs write into a fresh namespace stored under the session's shared
+# folder (``spark.checkpoint.dir``) and return what the target holds after
+# the run.
+
+BACKFILL_START = dt.datetime(2020, 8, 10, 2, 0)
+BACKFILL_NOW = dt.datetime(2020, 8, 13, 20, 0)
+DEFAULT_LOGICAL_DATE = dt.date(2020, 6, 15)
+COPIED_TABLES = ["user_session_channel", "session_timestamp", "session_transaction", "payments"]
+
+
+def channel_summary_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replace the channel summary table with fresh rows, all or nothing."""
+    t = _tables(spark, tables_dir)
+    namespace = run_database(spark, "analytics")
+    summary = channels.channel_month_summary(t.channel, t.usc, t.times, t.txns)
+    return publish(summary, f"{namespace}.channel_summary")
+
+
+def cohort_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the wide retention triangle as the cohort summary table."""
+    t = _tables(spark, tables_dir)
+    namespace = run_database(spark, "analytics")
+    return publish(cohorts.cohort_matrix(t.usc, t.times), f"{namespace}.summary_cohort")
+
+
+def name_gender_csv_load(spark: SparkSession, tables_dir: str, file_name: str | None = None) -> DataFrame:
+    """Load one delivered name/gender file (default: the first by name) into ``name_gender``."""
+    lines = _tables(spark, tables_dir).name_gender_lines
+    if file_name is None:
+        file_name = lines.agg(F.min("file_name")).first()[0]
+    namespace = run_database(spark, "raw")
+    return load_csv_file(lines, file_name, f"{namespace}.name_gender")
+
+
+def name_gender_bulk_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load every delivered file; malformed files are reported in ``name_gender_rejected``."""
+    lines = _tables(spark, tables_dir).name_gender_lines
+    namespace = run_database(spark, "raw")
+    load = bulk_load_csv(lines, f"{namespace}.name_gender_lines", f"{namespace}.name_gender_rejected")
+    return load.loaded
+
+
+def name_gender_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bulk-load all files, then keep one row per name from the latest delivered line."""
+    lines = _tables(spark, tables_dir).name_gender_lines
+    namespace = run_database(spark, "raw")
+    load = bulk_load_csv(lines, f"{namespace}.name_gender_lines", f"{namespace}.name_gender_rejected")
+    return dedup_by_key(
+        load.loaded, ["name"], ["file_name", "line_no"], f"{namespace}.name_gender", ["name", "gender"]
+    )
+
+
+def table_copy_via_tsv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Copy the session tables and payments, in order, through TSV staging into existing targets."""
+    t = _tables(spark, tables_dir)
+    namespace = run_database(spark, "copy")
+    sources = [(name, getattr(t, name)) for name in COPIED_TABLES]
+    for name, df in sources:
+        create_table(spark, f"{namespace}.{name}", df.schema)
+    return copy_tables(spark, sources, namespace, run_folder(spark, "stage"))
+
+
+def payments_daily_incremental(
+    spark: SparkSession, tables_dir: str, logical_date: dt.date = DEFAULT_LOGICAL_DATE
+) -> DataFrame:
+    """Load one day of payments into its ``ds`` partition."""
+    source = _tables(spark, tables_dir).payments
+    namespace = run_database(spark, "raw")
+    table = f"{namespace}.payments_daily"
+    create_table(spark, table, _with_column(source.schema, "ds", T.DateType()), ["ds"])
+    return incremental_load(spark, source, table, "paid_at", logical_date)
+
+
+def payments_backfill(
+    spark: SparkSession,
+    tables_dir: str,
+    start: dt.datetime = BACKFILL_START,
+    now: dt.datetime = BACKFILL_NOW,
+    catchup: bool = True,
+) -> DataFrame:
+    """Load every finished daily interval since ``start`` into partitions keyed by interval start."""
+    source = _tables(spark, tables_dir).payments
+    namespace = run_database(spark, "raw")
+    table = f"{namespace}.payments_intervals"
+    create_table(spark, table, _with_column(source.schema, "ds", T.TimestampNTZType()), ["ds"])
+    return backfill(spark, source, table, "paid_at", start, now, catchup)
