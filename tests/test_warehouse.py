@@ -109,7 +109,7 @@ def test_delete_rows_keeps_unknown_flags(spark, ns):
     publish(spark.createDataFrame(rows, "sessionid string, refunded boolean, amount long"), name)
     out = tables.delete_rows(spark, name, F.col("refunded") == F.lit(True))
     assert multiset(out) == [("s2", False, 2), ("s3", None, 3), ("s3", None, 3)]
-    assert multiset(tables.delete_rows(spark, name, F.col("refunded") == True)) == multiset(out)  # noqa: E712
+    assert multiset(tables.delete_rows(spark, name, F.col("refunded") == F.lit(True))) == multiset(out)
 
 
 def test_archive_moves_table(spark, ns):
