@@ -2,7 +2,8 @@
 
 Spark's CSV defaults lose data on a round trip: an empty string comes back
 as NULL, outer spaces are trimmed on write and timestamps keep only
-milliseconds. Staging therefore writes and reads with the same explicit
+milliseconds, and a carriage return inside a value is turned into a newline
+unless the line separator is fixed. Staging therefore writes and reads with the same explicit
 options: NULL is ``\\N``, an empty string is written as ``""``, values are never
 trimmed, timestamps keep microseconds, and reads accept quoted newlines.
 Tabs, newlines, quotes and any Unicode text survive. One known limit: a
@@ -20,6 +21,7 @@ TSV_OPTIONS = {
     "quote": '"',
     "escape": '"',
     "nullValue": "\\N",
+    "lineSep": "\n",
     "header": "false",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
