@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from sessionworks.functions import calendar_month_offset, month_start, month_text
 from sessionworks.operators.broadcast import broadcast_bounded
 from sessionworks.plans.sessions import session_grains, session_purchases
+from sessionworks.session import shared_root
 
 
 def user_months(usc: DataFrame, times: DataFrame) -> DataFrame:
@@ -92,17 +93,15 @@ def cohort_retention(usc: DataFrame, times: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- observed-month triangle
 
 
-def numbered_months(um: DataFrame) -> DataFrame:
+def numbered_months(months: DataFrame) -> DataFrame:
     """``month, pos, months``: observed months numbered 1..M in order, with M.
 
-    One row per observed calendar month, so the global window runs over at
-    most a few hundred rows, independent of the data size.
+    Takes one row per observed calendar month, so the global windows run
+    over at most a few hundred rows, independent of the data size.
     """
-    months = um.select("month").distinct()
-    w = Window.orderBy("month")
     return months.select(
         "month",
-        F.row_number().over(w).cast("int").alias("pos"),
+        F.row_number().over(Window.orderBy("month")).cast("int").alias("pos"),
         F.count(F.lit(1)).over(Window.partitionBy()).cast("int").alias("months"),
     )
 
@@ -129,15 +128,24 @@ def cohort_matrix_cells(usc: DataFrame, times: DataFrame) -> DataFrame:
 
     Observed months are numbered 1..M; for each pair ``i <= j`` the cell holds
     the users of cohort ``i`` active in month ``j`` at ``position = j - i + 1``.
-    Zeros are kept, so there are exactly ``M(M+1)/2`` rows. The grid is
-    generated per cohort month with ``sequence``, not with a self join.
+    Zeros are kept, so there are exactly ``M(M+1)/2`` rows.
+
+    The only work over users is one count per ``(cohort month, month)``,
+    checkpointed to the shared checkpoint folder (it has at most ``M * M``
+    rows), which cuts the lineage so the several small steps after it never
+    recompute the work over all sessions: the month numbering, a grid
+    generated per cohort month with ``sequence`` (no self join), and joins
+    against the size-checked, broadcast numbering.
     """
+    shared_root(usc.sparkSession)
     um = with_cohort(user_months(usc, times))
-    numbered = broadcast_bounded(numbered_months(um))
-    counts = um.groupBy("cohort_month", "month").agg(F.count(F.lit(1)).alias("users"))
-    counts = (
-        counts.join(numbered.select(F.col("month").alias("cohort_month"), F.col("pos").alias("i")), "cohort_month")
-        .join(numbered.select("month", F.col("pos").alias("j")), "month")
+    counts = um.groupBy("cohort_month", "month").agg(F.count(F.lit(1)).alias("users")).checkpoint()
+    numbered = broadcast_bounded(numbered_months(counts.select("month").distinct()))
+    cohort_pos = numbered.select(F.col("month").alias("cohort_month"), F.col("pos").alias("i"))
+    month_pos = numbered.select("month", F.col("pos").alias("j"))
+    positioned = (
+        counts.join(cohort_pos, "cohort_month")
+        .join(month_pos, "month")
         .select("i", (F.col("j") - F.col("i") + 1).alias("position"), "users")
     )
     grid = numbered.select(
@@ -145,7 +153,7 @@ def cohort_matrix_cells(usc: DataFrame, times: DataFrame) -> DataFrame:
         F.col("pos").alias("i"),
         F.explode(F.sequence(F.lit(1), F.col("months") - F.col("pos") + 1)).alias("position"),
     )
-    cells = grid.join(counts, ["i", "position"], "left")
+    cells = grid.join(positioned, ["i", "position"], "left")
     return cells.select(
         month_text("cohort_month").alias("cohort_month"),
         F.col("position").cast("int").alias("position"),
@@ -157,8 +165,9 @@ def cohort_matrix(usc: DataFrame, times: DataFrame) -> DataFrame:
     """``cohort_month, month1 … monthM``: the triangle pivoted wide, one column per observed month.
 
     ``month1`` is the cohort's new users; a cell past the last observed month
-    is NULL, a cell nobody returned to is 0. Only the month count ``M`` is
-    read on the driver, to name the columns.
+    is NULL, a cell nobody returned to is 0. The cells come from the
+    checkpointed counts, so reading the month count (needed on the driver to
+    name the columns) and pivoting do not recompute the plan over all sessions.
     """
     cells = cohort_matrix_cells(usc, times)
     m = cells.filter(F.col("position") == 1).count()
