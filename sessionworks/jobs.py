@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from sessionworks.operators import validate_table
 from sessionworks.plans import activity, channels, cohorts, payments, revenue
 from sessionworks.session import run_database, run_folder
-from sessionworks.sources.tables import RawTables
+from sessionworks.sources.tables import SCHEMAS, RawTables
 from sessionworks.warehouse.copy import copy_tables
 from sessionworks.warehouse.csv_loads import bulk_load_csv, dedup_by_key, load_csv_file
 from sessionworks.warehouse.loads import backfill, incremental_load
@@ -121,6 +121,15 @@ def channel_month_users_approx(spark: SparkSession, tables_dir: str) -> DataFram
     return channels.channel_month_users_approx(t.channel, t.usc, t.times)
 
 
+def conflicting_session_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return channels.conflicting_session_rows(_tables(spark, tables_dir).usc)
+
+
+def channel_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return channels.channel_name_variants(t.channel, t.usc)
+
+
 def known_channels(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _tables(spark, tables_dir)
     return channels.known_channels(t.channel, t.usc)
@@ -179,6 +188,11 @@ def cohort_matrix_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cohorts.cohort_matrix_cells(t.usc, t.times)
 
 
+def returning_users_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return cohorts.returning_users_by_month(t.usc, t.times)
+
+
 def first_week_return(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _tables(spark, tables_dir)
     return cohorts.first_week_return(t.usc, t.times)
@@ -264,6 +278,27 @@ SESSION_TABLE_KEYS = {
 }
 
 
+def _validation_sql(table: str, keys: list[str]) -> str:
+    key_cols = ", ".join(keys)
+    present = " AND ".join(f"{k} IS NOT NULL" for k in keys)
+    parts = [
+        f"SELECT '{table}' AS table_name, 'empty' AS check_name, "
+        f"CAST(CASE WHEN COUNT(*) = 0 THEN 1 ELSE 0 END AS BIGINT) AS violations FROM {table}",
+        f"SELECT '{table}', 'duplicate_key', (SELECT COUNT(*) FROM (SELECT {key_cols} FROM {table} "
+        f"WHERE {present} GROUP BY {key_cols} HAVING COUNT(*) > 1))",
+    ]
+    parts += [
+        f"SELECT '{table}', 'null_{f.name}', COUNT(*) FILTER (WHERE {f.name} IS NULL) FROM {table}"
+        for f in SCHEMAS[table].fields
+    ]
+    return "\nUNION ALL\n".join(parts)
+
+
+VALIDATE_SESSION_TABLES_SQL = "\nUNION ALL\n".join(
+    _validation_sql(name, keys) for name, keys in SESSION_TABLE_KEYS.items()
+)
+
+
 def validate_session_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Emptiness, repeated keys and NULLs of the job inputs, one row per table and check."""
     t = _tables(spark, tables_dir)

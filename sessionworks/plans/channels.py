@@ -256,3 +256,58 @@ def session_count_by_channel_list(
         )
     )
     return counts.select(rows.alias("r")).select("r.membership", "r.sessions")
+
+
+# ---------------------------------------------------------------- owner-table diagnostics
+
+CONFLICTING_SESSION_ROWS_SQL = """
+WITH g AS (
+  SELECT sessionid, userid, channel, COUNT(*) AS n FROM user_session_channel GROUP BY sessionid, userid, channel
+)
+SELECT sessionid, CAST(SUM(n) AS BIGINT) AS rows, COUNT(*) AS variants
+FROM g GROUP BY sessionid HAVING COUNT(*) > 1
+"""
+
+
+def conflicting_session_rows(usc: DataFrame) -> DataFrame:
+    """``sessionid, rows, variants``: sessions whose owner rows disagree on user or channel.
+
+    Such sessions are counted once per owner row by every report that joins
+    on ``sessionid``. ``variants`` is the number of distinct ``(userid,
+    channel)`` pairs (NULL equal to NULL), ``rows`` the owner rows. Both
+    aggregations are partial before their shuffles, so a session id repeated
+    very often costs one row per task.
+    """
+    per_variant = usc.groupBy("sessionid", "userid", "channel").agg(F.count(F.lit(1)).alias("n"))
+    per_session = per_variant.groupBy("sessionid").agg(
+        F.sum("n").cast("long").alias("rows"), F.count(F.lit(1)).alias("variants")
+    )
+    return per_session.filter(F.col("variants") > 1)
+
+
+CHANNEL_NAME_VARIANTS_SQL = """
+WITH v AS (
+  SELECT channel, COUNT(*) AS rows FROM user_session_channel WHERE channel IS NOT NULL GROUP BY channel
+)
+SELECT v.channel, c.channel AS listed_channel, v.rows
+FROM v JOIN channel c ON lower(trim(v.channel)) = lower(trim(c.channel))
+WHERE v.channel <> c.channel
+"""
+
+
+def channel_name_variants(channels: DataFrame, usc: DataFrame) -> DataFrame:
+    """``channel, listed_channel, rows``: stored channel values that differ from a listed name only in case or outer spaces.
+
+    The channel reports compare names exactly and drop these sessions; the
+    report tells which source values to fix. Session rows are first counted
+    per stored value, so only distinct values meet the channel list.
+    """
+    values = usc.filter(F.col("channel").isNotNull()).groupBy("channel").agg(
+        F.count(F.lit(1)).alias("rows")
+    )
+    listed = broadcast_bounded(channels.select(F.col("channel").alias("listed_channel")))
+    key = F.lower(F.trim(F.col("channel")))
+    matched = values.join(listed, key == F.lower(F.trim(F.col("listed_channel"))))
+    return matched.filter(F.col("channel") != F.col("listed_channel")).select(
+        "channel", "listed_channel", "rows"
+    )

@@ -312,3 +312,34 @@ def cohort_revenue(usc: DataFrame, times: DataFrame, txns: DataFrame) -> DataFra
         Window.unboundedPreceding, Window.currentRow
     )
     return per_cell.withColumn("cumulative_revenue", F.sum("revenue").over(running).cast("long"))
+
+
+# ---------------------------------------------------------------- new and returning
+
+RETURNING_USERS_BY_MONTH_SQL = """
+WITH um AS (
+  SELECT DISTINCT u.userid, date_trunc('month', t.ts) AS m
+  FROM user_session_channel u JOIN session_timestamp t ON u.sessionid = t.sessionid
+  WHERE u.userid IS NOT NULL AND t.ts IS NOT NULL
+), c AS (SELECT userid, MIN(m) AS cm FROM um GROUP BY userid)
+SELECT strftime(um.m, '%Y-%m') AS month, COUNT(*) AS active_users,
+       COUNT(*) FILTER (WHERE um.m = c.cm) AS new_users,
+       COUNT(*) FILTER (WHERE um.m > c.cm) AS returning_users
+FROM um JOIN c ON um.userid = c.userid
+GROUP BY 1
+"""
+
+
+def returning_users_by_month(usc: DataFrame, times: DataFrame) -> DataFrame:
+    """``month, active_users, new_users, returning_users`` per observed month.
+
+    New users are active for the first time; returning users were active in
+    some earlier month (this month's users minus all earlier users, as a set
+    difference). Law: new + returning = active.
+    """
+    cohorts = with_cohort(user_months(usc, times))
+    return cohorts.groupBy(month_text("month").alias("month")).agg(
+        F.count(F.lit(1)).alias("active_users"),
+        F.count_if(F.col("month") == F.col("cohort_month")).alias("new_users"),
+        F.count_if(F.col("month") > F.col("cohort_month")).alias("returning_users"),
+    )

@@ -28,6 +28,10 @@ REPORTS = {
     "channel_month_summary": (jobs.channel_month_summary, channels.CHANNEL_MONTH_SUMMARY_SQL, False),
     "channel_month_purchases": (jobs.channel_month_purchases, channels.CHANNEL_MONTH_PURCHASES_SQL, False),
     "known_channels": (jobs.known_channels, channels.KNOWN_CHANNELS_SQL, False),
+    "conflicting_session_rows": (jobs.conflicting_session_rows, channels.CONFLICTING_SESSION_ROWS_SQL, False),
+    "channel_name_variants": (jobs.channel_name_variants, channels.CHANNEL_NAME_VARIANTS_SQL, False),
+    "returning_users_by_month": (jobs.returning_users_by_month, cohorts.RETURNING_USERS_BY_MONTH_SQL, False),
+    "validate_session_tables": (jobs.validate_session_tables, jobs.VALIDATE_SESSION_TABLES_SQL, False),
     "session_count_by_channel_list": (
         jobs.session_count_by_channel_list,
         channels.SESSION_COUNT_BY_CHANNEL_LIST_SQL,
