@@ -46,7 +46,7 @@ def session_facts(usc: DataFrame, times: DataFrame, txns: DataFrame) -> DataFram
 
 
 def _listed_sessions(channels: DataFrame, usc: DataFrame) -> DataFrame:
-    listed = broadcast_bounded(channels.select("channel").distinct())
+    listed = broadcast_bounded(channels.select("channel"))
     return usc.join(listed, "channel", "left_semi").select("sessionid", "userid", "channel")
 
 

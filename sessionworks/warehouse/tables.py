@@ -155,10 +155,20 @@ def delete_rows(spark: SparkSession, name: str, where: Column | None = None) ->
 
 
 def same_rows(a: DataFrame, b: DataFrame) -> bool:
-    """True when two tables hold the same rows as multisets (NULL equal to NULL)."""
+    """True when two tables hold the same rows as multisets (NULL equal to NULL).
+
+    Rows of ``a`` count +1 and rows of ``b`` count -1; one grouped sum over
+    all columns (partially aggregated before its single shuffle) must leave
+    no row with a non-zero balance.
+    """
     if a.schema.simpleString() != b.schema.simpleString():
         return False
-    return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+    cols = a.columns
+    tagged = a.select(*cols, F.lit(1).alias("_balance")).unionByName(
+        b.select(*cols, F.lit(-1).alias("_balance"))
+    )
+    balance = tagged.groupBy(*cols).agg(F.sum("_balance").alias("_balance"))
+    return balance.filter(F.col("_balance") != 0).isEmpty()
 
 
 def archive_table(spark: SparkSession, name: str, archive_namespace: str = "archive") -> DataFrame:
