@@ -16,11 +16,39 @@ from pyspark.sql import SparkSession
 CHECKPOINT_DIR_CONF = "spark.checkpoint.dir"
 
 
-def configure(spark: SparkSession) -> SparkSession:
-    """Pin the settings the reports rely on: UTC session time and ANSI SQL."""
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
-    spark.conf.set("spark.sql.ansi.enabled", "true")
-    return spark
+# Settings for running the jobs on a large cluster. The reports do not depend
+# on any of them for their results (every time helper is independent of the
+# session time zone); they shape partition sizes, skew handling and state.
+CLUSTER_SETTINGS = {
+    "spark.sql.ansi.enabled": "true",
+    "spark.sql.session.timeZone": "UTC",
+    # Adaptive execution: coalesce small shuffle partitions, split skewed
+    # join partitions, and turn joins into broadcasts when a side turns out
+    # small at run time.
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+    # Scan splits of 256 MB keep task counts manageable on very large tables.
+    "spark.sql.files.maxPartitionBytes": "256m",
+    # Streaming distinct state can hold many keys; keep it off the JVM heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+}
+
+
+def shuffle_partitions_for(largest_shuffle_bytes: int, target_bytes: int = 256 * 1024**2) -> int:
+    """Initial shuffle partitions so each holds about ``target_bytes`` before coalescing."""
+    return max(1, -(-largest_shuffle_bytes // target_bytes))
+
+
+def apply_cluster_settings(builder: SparkSession.Builder, shuffle_partitions: int) -> SparkSession.Builder:
+    """Add :data:`CLUSTER_SETTINGS` and the shuffle partition count to a session builder."""
+    for key, value in CLUSTER_SETTINGS.items():
+        builder = builder.config(key, value)
+    return builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
 
 
 def _is_local(spark: SparkSession) -> bool:
