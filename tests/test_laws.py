@@ -53,8 +53,11 @@ def test_channel_cohorts_sum_to_cohorts(spark, tables_dir):
 
 
 def test_funnel_laws(spark, tables_dir):
+    no_negative = RawTables(spark, tables_dir).txns.filter(F.col("amount") < 0).isEmpty()
     for r in jobs.channel_month_summary(spark, tables_dir).collect():
         assert r.paid_users <= r.unique_users
+        if no_negative and r.net_revenue is not None:
+            assert r.net_revenue <= r.gross_revenue
     for r in jobs.returning_users_by_month(spark, tables_dir).collect():
         assert r.new_users + r.returning_users == r.active_users
     for r in jobs.monthly_churn(spark, tables_dir).collect():
