@@ -4,7 +4,7 @@ from sessionworks.functions.columns import (
     asc_nulls_last,
     calendar_month_offset,
     desc_nulls_first,
-    greatest_row,
+    hour_start,
     is_false,
     is_not_false,
     is_not_true,
@@ -13,6 +13,7 @@ from sessionworks.functions.columns import (
     month_index,
     month_start,
     month_text,
+    parse_timestamp_ntz,
     percent_half_up,
     seconds_between,
     utc_to_local,
@@ -24,7 +25,7 @@ __all__ = [
     "asc_nulls_last",
     "calendar_month_offset",
     "desc_nulls_first",
-    "greatest_row",
+    "hour_start",
     "is_false",
     "is_not_false",
     "is_not_true",
@@ -33,6 +34,7 @@ __all__ = [
     "month_index",
     "month_start",
     "month_text",
+    "parse_timestamp_ntz",
     "percent_half_up",
     "seconds_between",
     "utc_to_local",

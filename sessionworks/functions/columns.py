@@ -7,8 +7,6 @@ independent of the session time zone.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,8 +21,18 @@ def _col(c: ColumnOrName) -> Column:
 
 
 def month_text(ts: ColumnOrName) -> Column:
-    """Calendar month of a timestamp as text ``yyyy-MM``; null for null."""
-    return F.date_format(_col(ts), "yyyy-MM")
+    """Calendar month of a timestamp as text ``yyyy-MM``; null for null.
+
+    Formatted from the timestamp's date, so a wall-clock time that does not
+    exist in the session time zone cannot shift it into another month.
+    """
+    return F.date_format(_col(ts).cast("date"), "yyyy-MM")
+
+
+def hour_start(ts: ColumnOrName) -> Column:
+    """Start of the timestamp's hour, as ``TIMESTAMP_NTZ``, independent of the session time zone."""
+    c = _col(ts)
+    return F.timestamp_add("HOUR", F.hour(c), c.cast("date").cast("timestamp_ntz"))
 
 
 def month_start(ts: ColumnOrName) -> Column:
@@ -63,12 +71,22 @@ def utc_to_local(ts: ColumnOrName, zone: str) -> Column:
 
 def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """``end - start`` in seconds, with the microseconds kept as a fraction."""
-    micros = F.unix_micros(_col(end).cast("timestamp")) - F.unix_micros(
-        _col(start).cast("timestamp")
-    )
+    micros = F.timestamp_diff("MICROSECOND", _col(start), _col(end))
     return micros.cast("double") / F.lit(1_000_000.0)
 
 
+def parse_timestamp_ntz(text: ColumnOrName, pattern: str) -> Column:
+    """Text in exactly ``pattern`` as ``TIMESTAMP_NTZ``; NULL when it does not fit.
+
+    ``try_to_timestamp`` checks the pattern strictly; the value itself comes
+    from a time-zone-free cast, so the session time zone plays no part.
+    Suited to patterns whose text the cast reads back (date, then time).
+    """
+    c = _col(text)
+    fits = F.try_to_timestamp(c, F.lit(pattern)).isNotNull()
+    return F.when(fits, c.try_cast("timestamp_ntz"))
+
+
 # ---------------------------------------------------------------- numbers
 
 
@@ -101,16 +119,6 @@ def asc_nulls_last(c: ColumnOrName) -> Column:
     return _col(c).asc_nulls_last()
 
 
-def greatest_row(order: Iterable[ColumnOrName]) -> Column:
-    """Struct of ``order``; ``max`` of it picks the row greatest in that order, NULL lowest.
-
-    Used as an aggregate (``F.max(greatest_row(...))``) it keeps one row per
-    group with a partial aggregation before the shuffle, so a hot key never
-    sends all its rows to one task.
-    """
-    return F.struct(*[_col(c) for c in order])
-
-
 # ---------------------------------------------------------------- JSON
 
 

@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sessionworks.functions import month_text
+from sessionworks.functions import month_text, parse_timestamp_ntz, seconds_between
 from sessionworks.operators import latest_per_key, table_diff
 
 PAYMENT_COLUMNS = [
@@ -251,13 +251,8 @@ FROM (
 
 
 def parse_approval_time(text: Column) -> Column:
-    """Text in ``yyyy-MM-dd HH:mm:ss`` as a UTC ``TIMESTAMP_NTZ``; NULL when it does not fit.
-
-    ``try_to_timestamp`` checks the exact pattern; the value itself is taken
-    with a time-zone-free cast, so the session time zone plays no part.
-    """
-    fits = F.try_to_timestamp(text, F.lit(APPROVAL_TEXT_FORMAT)).isNotNull()
-    return F.when(fits, text.try_cast("timestamp_ntz"))
+    """Text in ``yyyy-MM-dd HH:mm:ss`` as a UTC ``TIMESTAMP_NTZ``; NULL when it does not fit."""
+    return parse_timestamp_ntz(text, APPROVAL_TEXT_FORMAT)
 
 
 def payment_approval_delay(payments: DataFrame) -> DataFrame:
@@ -265,9 +260,7 @@ def payment_approval_delay(payments: DataFrame) -> DataFrame:
     current = current_payments(payments)
     approved = parse_approval_time(detail_fields(F.col("detail"))["approved_at_text"])
     with_time = current.select("payment_id", "paid_at", approved.alias("approved_at"))
-    delay = F.timestamp_diff("MICROSECOND", F.col("paid_at"), F.col("approved_at")).cast("double") / F.lit(
-        1_000_000.0
-    )
+    delay = seconds_between("paid_at", "approved_at")
     return with_time.select("payment_id", "approved_at", delay.alias("delay_seconds"))
 
 
