@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sessionworks.functions import month_text, parse_timestamp_ntz, seconds_between
+from sessionworks.functions import json_text, month_text, parse_timestamp_ntz, seconds_between
 from sessionworks.operators import latest_per_key, table_diff
 
 PAYMENT_COLUMNS = [
@@ -198,12 +198,13 @@ def payments_snapshot_diff(
 
 # ---------------------------------------------------------------- JSON details
 
+# Output column and JSON key path of each detail field.
 DETAIL_PATHS = {
-    "pay_method": "$.pay.method",
-    "installments": "$.pay.installments",
-    "device_os": "$.device.os",
-    "app_ver": "$['device']['app.ver']",
-    "approved_at_text": "$.approved_at",
+    "pay_method": ("pay", "method"),
+    "installments": ("pay", "installments"),
+    "device_os": ("device", "os"),
+    "app_ver": ("device", "app.ver"),
+    "approved_at_text": ("approved_at",),
 }
 
 PAYMENT_DETAIL_FIELDS_SQL = """
@@ -218,14 +219,14 @@ FROM payments
 
 
 def detail_fields(detail: Column) -> dict[str, Column]:
-    """Text of each detail path, from one parse of the JSON per row.
+    """Text of each detail path.
 
-    ``try_parse_json`` yields NULL for NULL or invalid JSON, so every field
-    is NULL then; a missing path is NULL too. Strings come without quotes and
-    numbers as their digits.
+    NULL for NULL or invalid JSON and for a missing path; strings come
+    without quotes and numbers as their digits. Each field is a streaming
+    JSON path lookup in the JVM, which measured as fast as parsing the
+    document once into a variant and reading the fields from that.
     """
-    doc = F.try_parse_json(detail)
-    return {name: F.try_variant_get(doc, path, "string") for name, path in DETAIL_PATHS.items()}
+    return {name: json_text(detail, *path) for name, path in DETAIL_PATHS.items()}
 
 
 def payment_detail_fields(payments: DataFrame) -> DataFrame:
