@@ -19,7 +19,7 @@ from tests.warehouse_helpers import fresh_namespace, multiset
 
 
 def python_parse(lines):
-    """Reference parse of ``(file_name, line_no, line)`` rows, one file at a time."""
+    """Plain-Python parse of ``(file_name, line_no, line)`` rows, one file at a time."""
     files: dict[str, list] = {}
     for f, n, line in lines:
         files.setdefault(f, []).append((n, line))
