@@ -14,22 +14,26 @@ def copy_tables(
     spark: SparkSession,
     sources: Sequence[tuple[str, DataFrame]],
     target_namespace: str,
-    stage_root: str,
+    stage_root: str | None,
     verify: bool = True,
 ) -> DataFrame:
     """Copy tables in the given order: stage each as TSV, then bulk-load it into its existing target.
 
     Each source is written whole to ``<stage_root>/<name>.tsv`` (a directory
     of part files written in parallel), read back with the target's schema
-    and loaded into ``<target_namespace>.<name>``, replacing its rows. With
+    and loaded into ``<target_namespace>.<name>``, replacing its rows. Without
+    a ``stage_root`` the source is written to the target directly. With
     ``verify`` the target is compared with the source as a multiset of rows
     and a difference fails the copy. Returns ``table_name, rows`` per table.
     """
     counts = []
     for name, df in sources:
         target = f"{target_namespace}.{name}"
-        staged = export_tsv(df, f"{stage_root.rstrip('/')}/{name}.tsv")
-        loaded = read_tsv(spark, staged, spark.table(target).schema)
+        if stage_root is None:
+            loaded = df
+        else:
+            staged = export_tsv(df, f"{stage_root.rstrip('/')}/{name}.tsv")
+            loaded = read_tsv(spark, staged, spark.table(target).schema)
         full_refresh(spark, target, loaded)
         copied = spark.table(target)
         if verify and not same_rows(df, copied):

@@ -13,7 +13,6 @@ from sessionworks.sources.tables import NAME_GENDER_LINES, read_table
 from sessionworks.sources.tsv import export_tsv, read_tsv
 from sessionworks.warehouse.copy import copy_tables
 from sessionworks.warehouse.csv_loads import bulk_load_csv, dedup_by_key, load_csv_file
-from sessionworks.warehouse.publish import publish
 from sessionworks.warehouse.tables import create_table
 from tests.warehouse_helpers import fresh_namespace, multiset
 
@@ -122,3 +121,11 @@ def test_copy_tables_in_order(spark, data_root):
     assert [tuple(r) for r in counts.collect()] == [(n, df.count()) for n, df in sources]
     for n, df in sources:
         assert multiset(spark.table(f"{ns}.{n}")) == multiset(df)
+
+
+def test_copy_tables_without_staging(spark, data_root):
+    ns = fresh_namespace(spark)
+    source = read_table(spark, f"{data_root}/odd", "session_timestamp")
+    create_table(spark, f"{ns}.session_timestamp", source.schema)
+    counts = copy_tables(spark, [("session_timestamp", source)], ns, None)
+    assert [tuple(r) for r in counts.collect()] == [("session_timestamp", source.count())]
