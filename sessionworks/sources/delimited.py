@@ -10,7 +10,7 @@ declared schema, in parallel over all files.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -69,3 +69,20 @@ def rejected_files(parsed: DataFrame) -> DataFrame:
         .groupBy("file_name")
         .agg(F.min("line_no").alias("first_bad_line_no"))
     )
+
+
+def read_csv_files(spark: SparkSession, path: str, schema: T.StructType = NAME_GENDER) -> DataFrame:
+    """Delivered CSV files on storage, with a header line each, read against a declared schema.
+
+    The same reading as for lines: quoted fields may hold commas, CRLF line
+    ends and empty lines are handled, an empty field is NULL, and a line with
+    a wrong field count fails the read (fail-fast mode; the failure surfaces
+    when the rows are written, not on a bare ``count()``).
+    """
+    return (
+        spark.read.schema(schema)
+        .options(**CSV_OPTIONS)
+        .option("header", "true")
+        .option("mode", "FAILFAST")
+        .csv(path)
+    )

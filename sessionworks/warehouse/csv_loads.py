@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -16,6 +16,7 @@ from sessionworks.sources.delimited import (
     NAME_GENDER,
     parse_lines,
     parse_lines_strict,
+    read_csv_files,
     rejected_files,
 )
 from sessionworks.warehouse.publish import publish
@@ -35,6 +36,26 @@ def load_csv_file(
     return publish(rows, table)
 
 
+def csv_to_table(
+    spark: SparkSession,
+    path: str,
+    table: str,
+    schema: T.StructType = NAME_GENDER,
+    transform: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
+    """Extract, transform and load delivered CSV files as one lazy plan, published all or nothing.
+
+    The files are read with the declared schema in fail-fast mode; an
+    optional ``transform`` (a function of the DataFrame) runs in the same
+    plan; a malformed line fails the write of the new version, so the table
+    keeps its previous rows. Rerunning on the same files gives the same table.
+    """
+    rows = read_csv_files(spark, path, schema)
+    if transform is not None:
+        rows = rows.transform(transform)
+    return publish(rows, table)
+
+
 @dataclass
 class BulkLoad:
     """Rows loaded from the accepted files, and the rejected files with their first bad line."""

@@ -12,7 +12,7 @@ from sessionworks.session import run_folder
 from sessionworks.sources.tables import NAME_GENDER_LINES, read_table
 from sessionworks.sources.tsv import export_tsv, read_tsv
 from sessionworks.warehouse.copy import copy_tables
-from sessionworks.warehouse.csv_loads import bulk_load_csv, dedup_by_key, load_csv_file
+from sessionworks.warehouse.csv_loads import bulk_load_csv, csv_to_table, dedup_by_key, load_csv_file
 from sessionworks.warehouse.tables import create_table
 from tests.warehouse_helpers import fresh_namespace, multiset
 
@@ -129,3 +129,27 @@ def test_copy_tables_without_staging(spark, data_root):
     create_table(spark, f"{ns}.session_timestamp", source.schema)
     counts = copy_tables(spark, [("session_timestamp", source)], ns, None)
     assert [tuple(r) for r in counts.collect()] == [("session_timestamp", source.count())]
+
+
+def write_file(folder: str, name: str, text: str) -> str:
+    import os
+
+    os.makedirs(folder, exist_ok=True)
+    with open(os.path.join(folder, name), "w", encoding="utf-8", newline="") as f:
+        f.write(text)
+    return folder
+
+
+def test_csv_files_to_table(spark, tmp_path):
+    # Made up for the test: a CRLF file with quotes, an apostrophe, Hangul, an empty field and an empty line.
+    good = write_file(str(tmp_path / "good"), "a.csv", 'name,gender\r\nAda,F\r\n\r\nO\'Neil,M\r\n"Lee, Jr",M\r\n김민준,M\r\nSam,\r\n')
+    bad = write_file(str(tmp_path / "bad"), "b.csv", "name,gender\nAda,M\nBad\n")
+    ns = fresh_namespace(spark)
+    table = f"{ns}.name_gender"
+    loaded = csv_to_table(spark, "file://" + good, table, transform=lambda df: df.filter(F.col("name").isNotNull()))
+    want = sorted([("Ada", "F"), ("O'Neil", "M"), ("Lee, Jr", "M"), ("김민준", "M"), ("Sam", None)], key=repr)
+    assert multiset(loaded) == want
+    with pytest.raises(Exception):
+        csv_to_table(spark, "file://" + bad, table)
+    assert multiset(spark.table(table)) == want
+    assert multiset(csv_to_table(spark, "file://" + good, table)) == want
