@@ -202,8 +202,9 @@ def first_week_return(usc: DataFrame, times: DataFrame) -> DataFrame:
     large share of all sessions joins linearly and AQE can split the task.
     """
     t = times.filter(F.col("ts").isNotNull()).select("sessionid", "ts").distinct()
-    rows = usc.filter(F.col("userid").isNotNull()).select("sessionid", "userid").join(t, "sessionid")
-    rows = rows.select("userid", "ts")
+    u = usc.filter(F.col("userid").isNotNull()).select("sessionid", "userid")
+    # Distinct (userid, ts) pairs end in one shuffle that both uses below share.
+    rows = u.join(t, "sessionid").select("userid", "ts").distinct()
     first = rows.groupBy("userid").agg(F.min("ts").alias("first_ts"))
     window_end = F.col("first_ts") + F.expr("INTERVAL 168 HOURS")
     back = (
