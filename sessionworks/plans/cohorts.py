@@ -250,15 +250,15 @@ def channel_cohort_retention(usc: DataFrame, times: DataFrame) -> DataFrame:
     """
     t = times.filter(F.col("ts").isNotNull()).select("sessionid", "ts").distinct()
     u = usc.filter(F.col("userid").isNotNull()).select("sessionid", "userid", "channel")
-    first = u.join(t, "sessionid").groupBy("userid").agg(
-        F.min(F.struct("ts", "sessionid", "channel")).alias("f")
-    )
+    joined = u.join(t, "sessionid")
+    first = joined.groupBy("userid").agg(F.min(F.struct("ts", "sessionid", "channel")).alias("f"))
     first = first.select(
         "userid",
         F.col("f.channel").alias("first_channel"),
         month_start("f.ts").alias("cohort_month"),
     )
-    um = user_months(usc, times)
+    # The same join gives the user-month pairs, so both branches share its shuffles.
+    um = joined.select("userid", month_start("ts").alias("month")).distinct()
     cells = um.join(first, "userid")
     n = (calendar_month_offset("cohort_month", "month") + 1).alias("month_n")
     return cells.groupBy("first_channel", "cohort_month", n).agg(
@@ -296,13 +296,14 @@ def cohort_revenue(usc: DataFrame, times: DataFrame, txns: DataFrame) -> DataFra
     side are folded per session first and weighted by their row counts; the
     running total is a window over one cohort's cells (at most one per month).
     """
-    cohorts = user_cohorts(usc, times)
     months = session_grains(times, month_start, "month", keep_null_ts=False)
-    purchases = session_purchases(txns).filter(F.col("amount_rows") > 0).select("sessionid", "gross")
     u = usc.filter(F.col("userid").isNotNull()).select("sessionid", "userid")
+    active = u.join(months, "sessionid")
+    # Cohorts come from the same owner-to-month join the revenue uses, so both share its shuffles.
+    cohorts = active.groupBy("userid").agg(F.min("month").alias("cohort_month"))
+    purchases = session_purchases(txns).filter(F.col("amount_rows") > 0).select("sessionid", "gross")
     per_user_month = (
-        u.join(purchases, "sessionid")
-        .join(months, "sessionid")
+        active.join(purchases, "sessionid")
         .groupBy("userid", "month")
         .agg(F.sum(F.col("gross") * F.col("copies")).alias("revenue"))
     )
