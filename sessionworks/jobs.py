@@ -24,7 +24,7 @@ from sessionworks.sources.tables import SCHEMAS, RawTables
 from sessionworks.warehouse.copy import copy_tables
 from sessionworks.warehouse.csv_loads import bulk_load_csv, dedup_by_key, load_csv_file
 from sessionworks.warehouse.loads import backfill, incremental_load
-from sessionworks.warehouse.publish import publish
+from sessionworks.warehouse.publish import publish, require_rows, require_unique
 from sessionworks.warehouse.tables import create_table
 
 DEFAULT_MONTH = "2020-06"
@@ -326,7 +326,9 @@ def channel_summary_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _tables(spark, tables_dir)
     namespace = run_database(spark, "analytics")
     summary = channels.channel_month_summary(t.channel, t.usc, t.times, t.txns)
-    return publish(summary, f"{namespace}.channel_summary")
+    return publish(
+        summary, f"{namespace}.channel_summary", checks=[require_rows, require_unique("month", "channel")]
+    )
 
 
 def cohort_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:

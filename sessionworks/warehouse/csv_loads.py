@@ -19,7 +19,7 @@ from sessionworks.sources.delimited import (
     read_csv_files,
     rejected_files,
 )
-from sessionworks.warehouse.publish import publish
+from sessionworks.warehouse.publish import publish, require_unique
 
 
 def load_csv_file(
@@ -97,4 +97,4 @@ def dedup_by_key(
     kept = latest_per_key(rows, keys, order)
     if columns is not None:
         kept = kept.select(*columns)
-    return publish(kept, table)
+    return publish(kept, table, checks=[require_unique(*keys)])

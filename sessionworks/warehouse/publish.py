@@ -98,7 +98,7 @@ def current_version(spark: SparkSession, name: str) -> str | None:
     prefix = f"{table}{VERSION_MARK}"
     described = spark.sql(f"DESCRIBE TABLE EXTENDED {quote(name)}").collect()
     text = " ".join(r.data_type or "" for r in described if r.col_name == "View Text")
-    versions = [t.name for t in spark.catalog.listTables(db) if t.name.startswith(prefix)]
+    versions = [t.name for t in spark.catalog.listTables(db) if t.name.startswith(prefix) and not t.isTemporary]
     hits = [v for v in versions if f"`{v}`" in text or f".{v}" in text]
     return f"{db}.{max(hits)}" if hits else None
 
@@ -111,7 +111,9 @@ def prune_versions(spark: SparkSession, name: str, keep: int = 2) -> list[str]:
     """
     db, table = split_name(name)
     prefix = f"{table}{VERSION_MARK}"
-    versions = sorted(t.name for t in spark.catalog.listTables(db) if t.name.startswith(prefix))
+    versions = sorted(
+        t.name for t in spark.catalog.listTables(db) if t.name.startswith(prefix) and not t.isTemporary
+    )
     current = current_version(spark, name)
     dropped = []
     for v in versions[: max(len(versions) - keep, 0)]:
@@ -127,3 +129,22 @@ def raise_if(condition_df: DataFrame, message: str) -> None:
     """Raise ``message`` when ``condition_df`` has any row (a check helper)."""
     if not condition_df.isEmpty():
         raise ValueError(message)
+
+
+def require_rows(version: DataFrame) -> None:
+    """Check: refuse an empty version."""
+    if version.isEmpty():
+        raise ValueError("the new version has no rows")
+
+
+def require_unique(*keys: str) -> Check:
+    """Check: refuse a version in which a key (NULL counting as a value) occurs twice.
+
+    One grouped count, partially aggregated before its shuffle.
+    """
+
+    def check(version: DataFrame) -> None:
+        repeated = version.groupBy(*keys).count().filter("count > 1").limit(1)
+        raise_if(repeated, f"key {', '.join(keys)} repeats in the new version")
+
+    return check

@@ -6,7 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from sessionworks.warehouse import tables
-from sessionworks.warehouse.publish import PublishError, current_version, prune_versions, publish
+from sessionworks.warehouse.publish import (
+    PublishError,
+    current_version,
+    prune_versions,
+    publish,
+    require_rows,
+    require_unique,
+)
 from tests.warehouse_helpers import fresh_namespace, multiset
 
 
@@ -36,7 +43,7 @@ def test_failed_first_publish_leaves_nothing(spark, ns):
     with pytest.raises(Exception):
         publish(poisoned(spark.createDataFrame([(1,), (2,)], "k long")), name)
     assert not spark.catalog.tableExists(name)
-    assert [t.name for t in spark.catalog.listTables(ns)] == []
+    assert [t.name for t in spark.catalog.listTables(ns) if not t.isTemporary] == []
 
 
 def test_publish_checks_refuse_a_version(spark, ns):
@@ -131,3 +138,13 @@ def test_insert_select_and_values_append(spark, ns):
     publish(spark.createDataFrame([(1,)], "a long"), f"{ns}.view")
     with pytest.raises(TypeError):
         tables.insert_select(spark, f"{ns}.view", spark.createDataFrame([(1,)], "a long"))
+
+
+def test_publish_checks_for_rows_and_unique_keys(spark, ns):
+    name = f"{ns}.keyed"
+    publish(spark.createDataFrame([(1, "a")], "k long, v string"), name, checks=[require_rows, require_unique("k")])
+    with pytest.raises(ValueError):
+        publish(spark.createDataFrame([(1, "a"), (1, "b")], "k long, v string"), name, checks=[require_unique("k")])
+    with pytest.raises(ValueError):
+        publish(spark.createDataFrame([], "k long, v string"), name, checks=[require_rows])
+    assert multiset(spark.table(name)) == [(1, "a")]
