@@ -11,10 +11,22 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def ranked_row(columns: Sequence[str], order: Sequence[str]) -> Column:
+    """Struct of the ``order`` columns followed by the whole row (field ``row``).
+
+    ``max`` of it picks the row greatest in ``order``, then in all columns,
+    with NULL lowest.
+    """
+    return F.struct(
+        *[F.col(c).alias(f"o{i}") for i, c in enumerate(order)],
+        F.struct(*[F.col(c) for c in columns]).alias("row"),
+    )
+
+
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One row per ``keys``: the row greatest in ``order``, then in all columns.
 
@@ -23,9 +35,5 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     executor loss gives the same row.
     """
     columns = df.columns
-    ranked = F.struct(
-        *[F.col(c).alias(f"o{i}") for i, c in enumerate(order)],
-        F.struct(*[F.col(c) for c in columns]).alias("row"),
-    )
-    best = df.groupBy(*keys).agg(F.max(ranked).alias("best"))
+    best = df.groupBy(*keys).agg(F.max(ranked_row(columns, order)).alias("best"))
     return best.select(*[F.col(f"best.row.{c}").alias(c) for c in columns])

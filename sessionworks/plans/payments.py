@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sessionworks.functions import json_text, month_text, parse_timestamp_ntz, seconds_between
-from sessionworks.operators import latest_per_key, table_diff
+from sessionworks.operators import latest_per_key
+from sessionworks.operators.versions import ranked_row
 
 PAYMENT_COLUMNS = [
     "payment_id",
@@ -190,10 +191,29 @@ def payments_snapshot_diff(
 
     A payment corrected between the cutoffs gives one ``'old'`` and one
     ``'new'`` row; a payment first seen after ``old_cutoff`` only a ``'new'`` row.
+
+    Both snapshots hold one row per ``payment_id`` (which is part of the
+    row), so comparing them per payment equals the set difference of the two
+    tables. Both current versions come from a single grouped pass over the
+    rows received up to ``new_cutoff``: one conditional ``max`` per cutoff,
+    partially aggregated before one shuffle.
     """
     if not old_cutoff < new_cutoff:
         raise ValueError("old_cutoff must be earlier than new_cutoff")
-    return table_diff(current_payments(payments, old_cutoff), current_payments(payments, new_cutoff))
+    rows = payments.select(*PAYMENT_COLUMNS).filter(F.col("received_at") <= F.lit(new_cutoff))
+    ranked = ranked_row(PAYMENT_COLUMNS, ["received_at"])
+    both = rows.groupBy("payment_id").agg(
+        F.max(F.when(F.col("received_at") <= F.lit(old_cutoff), ranked)).alias("o"),
+        F.max(ranked).alias("n"),
+    )
+    changed = both.filter(~F.col("o.row").eqNullSafe(F.col("n.row")))
+    old_side = changed.filter(F.col("o").isNotNull()).select(
+        F.lit("old").alias("side"), *[F.col(f"o.row.{c}").alias(c) for c in PAYMENT_COLUMNS]
+    )
+    new_side = changed.select(
+        F.lit("new").alias("side"), *[F.col(f"n.row.{c}").alias(c) for c in PAYMENT_COLUMNS]
+    )
+    return old_side.unionByName(new_side)
 
 
 # ---------------------------------------------------------------- JSON details

@@ -148,3 +148,12 @@ def test_publish_checks_for_rows_and_unique_keys(spark, ns):
     with pytest.raises(ValueError):
         publish(spark.createDataFrame([], "k long, v string"), name, checks=[require_rows])
     assert multiset(spark.table(name)) == [(1, "a")]
+
+
+def test_table_diff_is_a_null_safe_set_difference(spark):
+    from sessionworks.operators import table_diff
+
+    old = spark.createDataFrame([(1, None), (1, None), (2, "b"), (3, "c")], "k long, v string")
+    new = spark.createDataFrame([(1, None), (2, "B"), (4, "d")], "k long, v string")
+    got = multiset(table_diff(old, new))
+    assert got == sorted([("old", 2, "b"), ("old", 3, "c"), ("new", 2, "B"), ("new", 4, "d")], key=repr)
