@@ -11,6 +11,7 @@ aggregated ``max`` per ``payment_id`` (see
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -77,9 +78,13 @@ FROM ({APPROVED_PAYMENTS_SQL}) GROUP BY 1
 """
 
 
-def payments_by_hour(payments: DataFrame) -> DataFrame:
-    """``hour, payments``: approved payments per hour of day of ``paid_at``."""
-    return approved_payments(payments).groupBy(_hour("paid_at").alias("hour")).agg(
+def payments_by_hour(payments: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``*by, hour, payments``: approved payments per hour of day of ``paid_at``, optionally per ``by``.
+
+    Current versions are unique per ``payment_id``, so a row count is the
+    distinct payment count without a second distinct shuffle.
+    """
+    return approved_payments(payments).groupBy(*by, _hour("paid_at").alias("hour")).agg(
         F.count(F.lit(1)).alias("payments")
     )
 
@@ -91,14 +96,8 @@ FROM ({APPROVED_PAYMENTS_SQL}) GROUP BY 1, 2
 
 
 def payments_by_hour_per_user(payments: DataFrame) -> DataFrame:
-    """``userid, hour, payments``: each user's approved payments per hour of day.
-
-    Current versions are unique per ``payment_id``, so a row count is the
-    distinct count without a second distinct shuffle.
-    """
-    return approved_payments(payments).groupBy("userid", _hour("paid_at").alias("hour")).agg(
-        F.count(F.lit(1)).alias("payments")
-    )
+    """``userid, hour, payments``: each user's approved payments per hour of day."""
+    return payments_by_hour(payments, by=["userid"])
 
 
 MONTHLY_SPEND_SQL = f"""
@@ -107,11 +106,16 @@ FROM ({APPROVED_PAYMENTS_SQL}) GROUP BY 1
 """
 
 
-def monthly_spend(payments: DataFrame) -> DataFrame:
-    """``month, amount``: approved spend per calendar month of ``paid_at``."""
-    return approved_payments(payments).groupBy(month_text("paid_at").alias("month")).agg(
-        F.sum("amount").cast("long").alias("amount")
-    )
+def monthly_spend(payments: DataFrame, by: Sequence[str] = (), with_count: bool = False) -> DataFrame:
+    """``*by, month, amount[, payments]``: approved spend per calendar month of ``paid_at``.
+
+    ``amount`` ignores NULL amounts and is NULL when all are NULL; with
+    ``with_count`` the number of payments is added.
+    """
+    measures = [F.sum("amount").cast("long").alias("amount")]
+    if with_count:
+        measures.append(F.count(F.lit(1)).alias("payments"))
+    return approved_payments(payments).groupBy(*by, month_text("paid_at").alias("month")).agg(*measures)
 
 
 MONTHLY_SPEND_PER_USER_SQL = f"""
@@ -123,9 +127,7 @@ FROM ({APPROVED_PAYMENTS_SQL}) GROUP BY 1, 2
 
 def monthly_spend_per_user(payments: DataFrame) -> DataFrame:
     """``userid, month, amount, payments``: each user's approved spend and count per month."""
-    return approved_payments(payments).groupBy("userid", month_text("paid_at").alias("month")).agg(
-        F.sum("amount").cast("long").alias("amount"), F.count(F.lit(1)).alias("payments")
-    )
+    return monthly_spend(payments, by=["userid"], with_count=True)
 
 
 MONTHLY_SPEND_BY_CATEGORY_SQL = f"""
@@ -137,9 +139,7 @@ FROM ({APPROVED_PAYMENTS_SQL}) GROUP BY 1, 2
 
 def monthly_spend_by_category(payments: DataFrame) -> DataFrame:
     """``category, month, amount, payments``: approved spend and count per category and month."""
-    return approved_payments(payments).groupBy("category", month_text("paid_at").alias("month")).agg(
-        F.sum("amount").cast("long").alias("amount"), F.count(F.lit(1)).alias("payments")
-    )
+    return monthly_spend(payments, by=["category"], with_count=True)
 
 
 TOP_SHOPS_BY_MONTH_SQL = f"""
