@@ -38,6 +38,7 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("job")
     run.add_argument("--tables", required=True, help="folder holding one Parquet dataset per raw table")
     run.add_argument("--out", help="where to write the result")
+    run.add_argument("--namespace", help="catalog namespace for load jobs (default: a fresh one)")
     run.add_argument("--format", default="parquet", choices=["parquet", "csv"])
     run.add_argument("--show", type=int, default=20, help="rows to show when --out is not given")
     args = parser.parse_args(argv)
@@ -54,7 +55,11 @@ def main(argv: list[str] | None = None) -> int:
         .config("spark.ui.enabled", "false")
         .getOrCreate()
     )
-    result = found[args.job](spark, args.tables)
+    job = found[args.job]
+    if args.namespace and "namespace" in inspect.signature(job).parameters:
+        result = job(spark, args.tables, namespace=args.namespace)
+    else:
+        result = job(spark, args.tables)
     if args.out:
         writer = result.write.mode("errorifexists")
         if args.format == "csv":

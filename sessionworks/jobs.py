@@ -25,7 +25,7 @@ from sessionworks.warehouse.copy import copy_tables
 from sessionworks.warehouse.csv_loads import bulk_load_csv, dedup_by_key, load_csv_file
 from sessionworks.warehouse.loads import backfill, incremental_load
 from sessionworks.warehouse.publish import publish, require_rows, require_unique
-from sessionworks.warehouse.tables import create_table
+from sessionworks.warehouse.tables import create_namespace, create_table
 
 DEFAULT_MONTH = "2020-06"
 
@@ -38,6 +38,18 @@ def _with_column(schema: T.StructType, name: str, data_type: T.DataType) -> T.St
     return T.StructType([*schema.fields, T.StructField(name, data_type)])
 
 
+def _namespace(spark: SparkSession, namespace: str | None, purpose: str) -> str:
+    if namespace is None:
+        return run_database(spark, purpose)
+    create_namespace(spark, namespace)
+    return namespace
+
+
+def _ensure_table(spark: SparkSession, name: str, schema: T.StructType, partition_by=()) -> None:
+    if not spark.catalog.tableExists(name):
+        create_table(spark, name, schema, partition_by)
+
+
 # ---------------------------------------------------------------- activity
 
 
@@ -311,9 +323,10 @@ def validate_session_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- scheduled rebuilds and loads
 #
-# Load jobs write into a fresh namespace stored under the session's shared
-# folder (``spark.checkpoint.dir``) and return what the target holds after
-# the run.
+# Load jobs write into ``namespace`` when one is given (created if missing),
+# so a scheduled rerun replaces the same tables; without one they write into
+# a fresh namespace stored under the session's shared folder
+# (``spark.checkpoint.dir``). Each returns what its target holds after the run.
 
 BACKFILL_START = dt.datetime(2020, 8, 10, 2, 0)
 BACKFILL_NOW = dt.datetime(2020, 8, 13, 20, 0)
@@ -321,44 +334,46 @@ DEFAULT_LOGICAL_DATE = dt.date(2020, 6, 15)
 COPIED_TABLES = ["user_session_channel", "session_timestamp", "session_transaction", "payments"]
 
 
-def channel_summary_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:
+def channel_summary_rebuild(spark: SparkSession, tables_dir: str, namespace: str | None = None) -> DataFrame:
     """Replace the channel summary table with fresh rows, all or nothing."""
     t = _tables(spark, tables_dir)
-    namespace = run_database(spark, "analytics")
+    namespace = _namespace(spark, namespace, "analytics")
     summary = channels.channel_month_summary(t.channel, t.usc, t.times, t.txns)
     return publish(
         summary, f"{namespace}.channel_summary", checks=[require_rows, require_unique("month", "channel")]
     )
 
 
-def cohort_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+def cohort_matrix(spark: SparkSession, tables_dir: str, namespace: str | None = None) -> DataFrame:
     """Write the wide retention triangle as the cohort summary table."""
     t = _tables(spark, tables_dir)
-    namespace = run_database(spark, "analytics")
+    namespace = _namespace(spark, namespace, "analytics")
     return publish(cohorts.cohort_matrix(t.usc, t.times), f"{namespace}.summary_cohort")
 
 
-def name_gender_csv_load(spark: SparkSession, tables_dir: str, file_name: str | None = None) -> DataFrame:
+def name_gender_csv_load(
+    spark: SparkSession, tables_dir: str, file_name: str | None = None, namespace: str | None = None
+) -> DataFrame:
     """Load one delivered name/gender file (default: the first by name) into ``name_gender``."""
     lines = _tables(spark, tables_dir).name_gender_lines
     if file_name is None:
         file_name = lines.agg(F.min("file_name")).first()[0]
-    namespace = run_database(spark, "raw")
+    namespace = _namespace(spark, namespace, "raw")
     return load_csv_file(lines, file_name, f"{namespace}.name_gender")
 
 
-def name_gender_bulk_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+def name_gender_bulk_load(spark: SparkSession, tables_dir: str, namespace: str | None = None) -> DataFrame:
     """Load every delivered file; malformed files are reported in ``name_gender_rejected``."""
     lines = _tables(spark, tables_dir).name_gender_lines
-    namespace = run_database(spark, "raw")
+    namespace = _namespace(spark, namespace, "raw")
     load = bulk_load_csv(lines, f"{namespace}.name_gender_lines", f"{namespace}.name_gender_rejected")
     return load.loaded
 
 
-def name_gender_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+def name_gender_dedup(spark: SparkSession, tables_dir: str, namespace: str | None = None) -> DataFrame:
     """Bulk-load all files, then keep one row per name from the latest delivered line."""
     lines = _tables(spark, tables_dir).name_gender_lines
-    namespace = run_database(spark, "raw")
+    namespace = _namespace(spark, namespace, "raw")
     load = bulk_load_csv(lines, f"{namespace}.name_gender_lines", f"{namespace}.name_gender_rejected")
     return dedup_by_key(
         load.loaded, ["name"], ["file_name", "line_no"], f"{namespace}.name_gender", ["name", "gender"]
@@ -373,13 +388,13 @@ UNION ALL SELECT 'payments', COUNT(*) FROM payments
 """
 
 
-def table_copy_via_tsv(spark: SparkSession, tables_dir: str) -> DataFrame:
+def table_copy_via_tsv(spark: SparkSession, tables_dir: str, namespace: str | None = None) -> DataFrame:
     """Copy the session tables and payments, in order, through TSV staging into existing targets."""
     t = _tables(spark, tables_dir)
-    namespace = run_database(spark, "copy")
+    namespace = _namespace(spark, namespace, "copy")
     sources = [(name, getattr(t, name)) for name in COPIED_TABLES]
     for name, df in sources:
-        create_table(spark, f"{namespace}.{name}", df.schema)
+        _ensure_table(spark, f"{namespace}.{name}", df.schema)
     return copy_tables(spark, sources, namespace, run_folder(spark, "stage"))
 
 
@@ -390,13 +405,16 @@ WHERE paid_at >= TIMESTAMP '2020-06-15 00:00:00' AND paid_at < TIMESTAMP '2020-0
 
 
 def payments_daily_incremental(
-    spark: SparkSession, tables_dir: str, logical_date: dt.date = DEFAULT_LOGICAL_DATE
+    spark: SparkSession,
+    tables_dir: str,
+    logical_date: dt.date = DEFAULT_LOGICAL_DATE,
+    namespace: str | None = None,
 ) -> DataFrame:
     """Load one day of payments into its ``ds`` partition."""
     source = _tables(spark, tables_dir).payments
-    namespace = run_database(spark, "raw")
+    namespace = _namespace(spark, namespace, "raw")
     table = f"{namespace}.payments_daily"
-    create_table(spark, table, _with_column(source.schema, "ds", T.DateType()), ["ds"])
+    _ensure_table(spark, table, _with_column(source.schema, "ds", T.DateType()), ["ds"])
     return incremental_load(spark, source, table, "paid_at", logical_date)
 
 
@@ -414,10 +432,11 @@ def payments_backfill(
     start: dt.datetime = BACKFILL_START,
     now: dt.datetime = BACKFILL_NOW,
     catchup: bool = True,
+    namespace: str | None = None,
 ) -> DataFrame:
     """Load every finished daily interval since ``start`` into partitions keyed by interval start."""
     source = _tables(spark, tables_dir).payments
-    namespace = run_database(spark, "raw")
+    namespace = _namespace(spark, namespace, "raw")
     table = f"{namespace}.payments_intervals"
-    create_table(spark, table, _with_column(source.schema, "ds", T.TimestampNTZType()), ["ds"])
+    _ensure_table(spark, table, _with_column(source.schema, "ds", T.TimestampNTZType()), ["ds"])
     return backfill(spark, source, table, "paid_at", start, now, catchup)
