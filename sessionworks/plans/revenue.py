@@ -66,23 +66,53 @@ def user_revenue_profile(usc: DataFrame, times: DataFrame, txns: DataFrame) -> D
 
     ``purchases`` counts owner-row × transaction-row pairs with an amount;
     ``gross_revenue`` equals the user's total in :func:`top_users_by_revenue`.
+
+    Two distinct counts in one aggregate would make Spark expand every row
+    once per distinct column. Instead the session measures are folded per
+    ``(userid, sessionid)`` and then per user, the channels are counted from
+    distinct ``(userid, channel)`` pairs, and the two one-row-per-user
+    results are joined on ``userid``; each step is partially aggregated
+    before its shuffle.
     """
     first = times.filter(F.col("ts").isNotNull()).groupBy("sessionid").agg(F.min("ts").alias("first_ts"))
     purchases = session_purchases(txns).select("sessionid", "amount_rows", "gross", "net")
-    rows = (
-        usc.filter(F.col("userid").isNotNull())
-        .select("userid", "sessionid", "channel")
+    owners = usc.filter(F.col("userid").isNotNull())
+    per_session = (
+        owners.select("userid", "sessionid")
         .join(first, "sessionid", "left")
         .join(purchases, "sessionid", "left")
+        .groupBy("userid", "sessionid")
+        .agg(
+            F.min("first_ts").alias("first_ts"),
+            F.sum("amount_rows").alias("amount_rows"),
+            F.sum("gross").alias("gross"),
+            F.sum("net").alias("net"),
+        )
     )
-    return rows.groupBy("userid").agg(
-        F.count_distinct("sessionid").alias("sessions"),
+    per_user = per_session.groupBy("userid").agg(
+        F.count(F.lit(1)).alias("sessions"),
         F.min("first_ts").alias("first_ts"),
-        F.count_distinct("channel").alias("channels"),
         F.coalesce(F.sum("amount_rows"), F.lit(0)).cast("long").alias("purchases"),
         F.sum("gross").cast("long").alias("gross_revenue"),
         F.sum("net").cast("long").alias("net_revenue"),
     )
+    channels = (
+        owners.filter(F.col("channel").isNotNull())
+        .select("userid", "channel")
+        .distinct()
+        .groupBy("userid")
+        .agg(F.count(F.lit(1)).alias("channels"))
+    )
+    joined = per_user.join(channels, "userid", "left")
+    return joined.select(
+        "userid",
+        "sessions",
+        "first_ts",
+        F.coalesce(F.col("channels"), F.lit(0)).cast("long").alias("channels"),
+        "purchases",
+        "gross_revenue",
+        "net_revenue",
+    )
 
 
 AMOUNT_BANDS_SQL = """
