@@ -51,8 +51,12 @@ def apply_cluster_settings(builder: SparkSession.Builder, shuffle_partitions: in
     return builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
 
 
-def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+def _context(spark: SparkSession):
+    """The SparkContext of a classic session; None for a Spark Connect session."""
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -63,18 +67,21 @@ def shared_root(spark: SparkSession) -> str:
     cluster session without it is an error, because a machine-local folder is
     not visible to the executors.
     """
-    root = spark.sparkContext.getCheckpointDir() or spark.sparkContext.getConf().get(
-        CHECKPOINT_DIR_CONF, None
-    )
+    sc = _context(spark)
+    root = None
+    if sc is not None:
+        root = sc.getCheckpointDir() or sc.getConf().get(CHECKPOINT_DIR_CONF, None)
+    else:
+        root = spark.conf.get(CHECKPOINT_DIR_CONF, None)
     if root:
         return root.rstrip("/")
-    if not _is_local(spark):
+    if sc is None or not sc.master.startswith("local"):
         raise RuntimeError(
             f"{CHECKPOINT_DIR_CONF} is not set; point it at storage shared by all executors"
         )
     root = tempfile.mkdtemp(prefix="sessionworks-")
-    spark.sparkContext.setCheckpointDir(root)
-    return spark.sparkContext.getCheckpointDir().rstrip("/")
+    sc.setCheckpointDir(root)
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def run_folder(spark: SparkSession, purpose: str) -> str:
