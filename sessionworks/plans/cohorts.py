@@ -206,7 +206,7 @@ def first_week_return(usc: DataFrame, times: DataFrame) -> DataFrame:
     # Distinct (userid, ts) pairs end in one shuffle that both uses below share.
     rows = u.join(t, "sessionid").select("userid", "ts").distinct()
     first = rows.groupBy("userid").agg(F.min("ts").alias("first_ts"))
-    window_end = F.col("first_ts") + F.expr("INTERVAL 168 HOURS")
+    window_end = F.timestamp_add("HOUR", F.lit(168), F.col("first_ts"))
     back = (
         rows.join(first, "userid")
         .filter((F.col("ts") > F.col("first_ts")) & (F.col("ts") <= window_end))

@@ -321,7 +321,7 @@ def recent_payments(payments: DataFrame, now: dt.datetime | None = None) -> Data
     ``now - 1 day < received_at <= now``; the range reaches the Parquet scan.
     """
     end = F.lit(now) if now is not None else F.convert_timezone(None, F.lit("UTC"), F.current_timestamp())
-    start = end - F.expr("INTERVAL 1 DAY")
+    start = F.timestamp_add("DAY", F.lit(-1), end)
     return payments.filter((F.col("received_at") > start) & (F.col("received_at") <= end))
 
 
