@@ -112,3 +112,17 @@ def test_later_cutoff_never_loses_a_payment(spark, tables_dir):
     earlier = pay.current_payments(t.payments, dt.datetime(2020, 3, 1)).select("payment_id")
     later = pay.current_payments(t.payments, dt.datetime(2020, 9, 1)).select("payment_id")
     assert earlier.subtract(later).isEmpty()
+
+
+def test_recent_payments_window(spark, tables_dir):
+    from tests.sqlcheck import duckdb_rows, rows_of
+
+    now = dt.datetime(2020, 6, 15, 12, 0)
+    got = pay.recent_payments(RawTables(spark, tables_dir).payments, now=now)
+    _, want = duckdb_rows(
+        "SELECT * FROM payments WHERE received_at > TIMESTAMP '2020-06-14 12:00:00' "
+        "AND received_at <= TIMESTAMP '2020-06-15 12:00:00'",
+        tables_dir,
+    )
+    assert sorted(rows_of(got.collect()), key=repr) == sorted(rows_of(want), key=repr)
+    assert len(want) > 0
