@@ -72,3 +72,18 @@ def test_month_range_reaches_the_scan(spark, data_root):
 def test_snapshot_cutoff_reaches_the_scan(spark, data_root):
     text = plan_text(jobs.payments_snapshot_diff(spark, f"{data_root}/sf0.01"))
     assert "LessThanOrEqual(received_at," in text
+
+
+def test_top_shops_keep_k_rows_per_task_before_the_shuffle(spark, data_root):
+    text = plan_text(jobs.top_shops_by_month(spark, f"{data_root}/sf0.01"))
+    assert "WindowGroupLimit" in text and "Partial" in text
+
+
+def test_channel_list_is_broadcast_into_a_semi_join(spark, data_root):
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan_text(jobs.channel_month_summary(spark, f"{data_root}/sf0.01"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    assert "BroadcastHashJoin" in text and "LeftSemi" in text
