@@ -126,3 +126,21 @@ def test_recent_payments_window(spark, tables_dir):
     )
     assert sorted(rows_of(got.collect()), key=repr) == sorted(rows_of(want), key=repr)
     assert len(want) > 0
+
+
+def test_cohort_matrix_agrees_with_its_cells(spark, tables_dir):
+    wide = jobs.cohort_matrix(spark, tables_dir)
+    months = [r.month for r in jobs.active_months(spark, tables_dir).collect()]
+    assert wide.columns == ["cohort_month", *[f"month{i}" for i in range(1, len(months) + 1)]]
+    rows = wide.collect()
+    assert [r.cohort_month for r in rows] == months
+    cells = as_dict(jobs.cohort_matrix_cells(spark, tables_dir), ["cohort_month", "position"], "users")
+    new = as_dict(jobs.new_users_by_month(spark, tables_dir), ["month"], "new_users")
+    for i, r in enumerate(rows):
+        assert r.month1 == new[(r.cohort_month,)]
+        for p in range(1, len(months) + 1):
+            value = r[f"month{p}"]
+            if p <= len(months) - i:
+                assert value == cells[(r.cohort_month, p)]
+            else:
+                assert value is None
