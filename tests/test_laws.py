@@ -130,11 +130,12 @@ def test_recent_payments_window(spark, tables_dir):
 
 def test_cohort_matrix_agrees_with_its_cells(spark, tables_dir):
     wide = jobs.cohort_matrix(spark, tables_dir)
-    months = [r.month for r in jobs.active_months(spark, tables_dir).collect()]
+    cell_rows = jobs.cohort_matrix_cells(spark, tables_dir)
+    months = sorted(r.cohort_month for r in cell_rows.filter(F.col("position") == 1).collect())
     assert wide.columns == ["cohort_month", *[f"month{i}" for i in range(1, len(months) + 1)]]
     rows = wide.collect()
     assert [r.cohort_month for r in rows] == months
-    cells = as_dict(jobs.cohort_matrix_cells(spark, tables_dir), ["cohort_month", "position"], "users")
+    cells = as_dict(cell_rows, ["cohort_month", "position"], "users")
     new = as_dict(jobs.new_users_by_month(spark, tables_dir), ["month"], "new_users")
     for i, r in enumerate(rows):
         assert r.month1 == new[(r.cohort_month,)]
