@@ -5,7 +5,10 @@ header. A trailing carriage return is not data, and empty lines (also those
 holding only a carriage return) are skipped. Fields are comma-separated; a
 double-quoted field may hold commas and doubled quotes; an empty field is
 NULL. Each line is parsed with Spark's CSV parser (``from_csv``) against a
-declared schema, in parallel over all files.
+declared schema, in parallel over all files and without gathering a file
+into one task. A quoted field therefore cannot span lines; delivered files
+quote only fields that hold commas. Files on storage are read with Spark's
+CSV reader (:func:`read_csv_files`), which splits them across tasks.
 """
 
 from __future__ import annotations
