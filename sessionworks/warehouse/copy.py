@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from sessionworks.sources.tsv import export_tsv, read_tsv
-from sessionworks.warehouse.tables import full_refresh, same_rows
+from sessionworks.warehouse.tables import full_refresh, row_checksum, same_rows
 
 
 def copy_tables(
@@ -15,17 +15,24 @@ def copy_tables(
     sources: Sequence[tuple[str, DataFrame]],
     target_namespace: str,
     stage_root: str | None,
-    verify: bool = True,
+    verify: str | None = "exact",
 ) -> DataFrame:
     """Copy tables in the given order: stage each as TSV, then bulk-load it into its existing target.
 
     Each source is written whole to ``<stage_root>/<name>.tsv`` (a directory
     of part files written in parallel), read back with the target's schema
     and loaded into ``<target_namespace>.<name>``, replacing its rows. Without
-    a ``stage_root`` the source is written to the target directly. With
-    ``verify`` the target is compared with the source as a multiset of rows
-    and a difference fails the copy. Returns ``table_name, rows`` per table.
+    a ``stage_root`` the source is written to the target directly.
+
+    ``verify`` compares each target with its source, and a difference fails
+    the copy: ``"exact"`` compares the multisets of rows with one grouped
+    pass (a shuffle of both tables); ``"checksum"`` compares row counts and
+    sums of row hashes in one scan of each side without a shuffle, for very
+    large tables; ``None`` skips the comparison. Returns ``table_name, rows``
+    per table.
     """
+    if verify not in ("exact", "checksum", None):
+        raise ValueError(f"unknown verify mode {verify!r}")
     counts = []
     for name, df in sources:
         target = f"{target_namespace}.{name}"
@@ -36,7 +43,13 @@ def copy_tables(
             loaded = read_tsv(spark, staged, spark.table(target).schema)
         full_refresh(spark, target, loaded)
         copied = spark.table(target)
-        if verify and not same_rows(df, copied):
+        if verify == "checksum":
+            source_sum, target_sum = row_checksum(df), row_checksum(copied)
+            if source_sum != target_sum:
+                raise RuntimeError(f"copy of {name} differs from its source")
+            counts.append((name, target_sum[0]))
+            continue
+        if verify == "exact" and not same_rows(df, copied):
             raise RuntimeError(f"copy of {name} differs from its source")
         counts.append((name, copied.count()))
     return spark.createDataFrame(counts, "table_name string, rows bigint")

@@ -171,6 +171,21 @@ def same_rows(a: DataFrame, b: DataFrame) -> bool:
     return balance.filter(F.col("_balance") != 0).isEmpty()
 
 
+def row_checksum(df: DataFrame) -> tuple[int, int]:
+    """``(rows, checksum)``: row count and the sum of a 64-bit hash of every row, in one scan.
+
+    Each value is hashed together with its NULL flag, so moving a NULL to
+    another column changes the hash; the sum ignores row order. Equal
+    checksums mean equal multisets of rows unless 64-bit hash sums collide.
+    """
+    parts = [x for c in df.columns for x in (F.col(c), F.col(c).isNull())]
+    row = df.agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.coalesce(F.sum(F.xxhash64(*parts).cast("decimal(38,0)")), F.lit(0)).alias("checksum"),
+    ).first()
+    return int(row["rows"]), int(row["checksum"])
+
+
 def archive_table(spark: SparkSession, name: str, archive_namespace: str = "archive") -> DataFrame:
     """Move a table into the archive namespace: copy, prove the copy equal, then drop the source.
 

@@ -153,3 +153,29 @@ def test_csv_files_to_table(spark, tmp_path):
         csv_to_table(spark, "file://" + bad, table)
     assert multiset(spark.table(table)) == want
     assert multiset(csv_to_table(spark, "file://" + good, table)) == want
+
+
+def test_row_checksum_detects_changes(spark):
+    from sessionworks.warehouse.tables import row_checksum
+
+    schema = "a long, b long, c string"
+    base = [(1, None, "x"), (2, 3, None), (2, 3, None)]
+    same = spark.createDataFrame(list(reversed(base)), schema)
+    assert row_checksum(spark.createDataFrame(base, schema)) == row_checksum(same)
+    variants = [
+        [(1, None, "x"), (2, 3, None)],
+        [(1, None, "x"), (2, 3, None), (2, 3, None), (2, 3, None)],
+        [(None, 1, "x"), (2, 3, None), (2, 3, None)],
+        [(1, None, "y"), (2, 3, None), (2, 3, None)],
+    ]
+    for rows in variants:
+        assert row_checksum(spark.createDataFrame(rows, schema)) != row_checksum(same)
+
+
+def test_copy_tables_with_checksum(spark, data_root):
+    ns = fresh_namespace(spark)
+    source = read_table(spark, f"{data_root}/odd", "payments")
+    create_table(spark, f"{ns}.payments", source.schema)
+    counts = copy_tables(spark, [("payments", source)], ns, run_folder(spark, "stage"), verify="checksum")
+    assert [tuple(r) for r in counts.collect()] == [("payments", source.count())]
+    assert multiset(spark.table(f"{ns}.payments")) == multiset(source)
