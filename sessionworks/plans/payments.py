@@ -49,21 +49,35 @@ SELECT payment_id, userid, shop, category, amount, status, paid_at, received_at,
 APPROVED_PAYMENTS_SQL = f"SELECT * FROM ({CURRENT_PAYMENTS_SQL}) WHERE status = 'approved'"
 
 
-def current_payments(payments: DataFrame, cutoff: dt.datetime | None = None) -> DataFrame:
+def current_payments(
+    payments: DataFrame, cutoff: dt.datetime | None = None, columns: Sequence[str] = PAYMENT_COLUMNS
+) -> DataFrame:
     """One current version per ``payment_id`` among rows received at or before ``cutoff``.
 
     All columns unchanged; cancelled payments stay. The cutoff is a range
     predicate on ``received_at`` and reaches the Parquet scan.
+
+    ``columns`` may be a leading part of the column order. Ties are broken
+    column by column in that order, so leaving out only trailing columns
+    cannot change the values picked for the columns kept; reports that never
+    read ``detail`` leave it out and do not shuffle the JSON text.
     """
-    rows = payments.select(*PAYMENT_COLUMNS)
+    columns = list(columns)
+    if columns != PAYMENT_COLUMNS[: len(columns)] or "received_at" not in columns:
+        raise ValueError("columns must be a leading part of the payment columns, through received_at")
+    rows = payments.select(*columns)
     if cutoff is not None:
         rows = rows.filter(F.col("received_at") <= F.lit(cutoff))
     return latest_per_key(rows, ["payment_id"], ["received_at"])
 
 
+# Every payment column but the JSON detail, which the spend and hour reports never read.
+REPORT_COLUMNS = PAYMENT_COLUMNS[:-1]
+
+
 def approved_payments(payments: DataFrame) -> DataFrame:
-    """Current versions whose status is exactly ``'approved'``."""
-    return current_payments(payments).filter(F.col("status") == "approved")
+    """Current versions whose status is exactly ``'approved'``, without the detail text."""
+    return current_payments(payments, columns=REPORT_COLUMNS).filter(F.col("status") == "approved")
 
 
 def _hour(c: str) -> Column:
