@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 
 import pytest
 
@@ -92,4 +93,5 @@ def test_channel_list_is_broadcast_into_a_semi_join(spark, data_root):
 def test_spend_reports_do_not_read_the_detail_text(spark, data_root):
     for name in ["payments_by_hour", "monthly_spend", "top_shops_by_month"]:
         text = plan_text(getattr(jobs, name)(spark, f"{data_root}/sf0.01"))
-        assert "ReadSchema: struct<payment_id" in text and "detail" not in text, name
+        schemas = re.findall(r"ReadSchema: struct<[^>]*>", text)
+        assert schemas and all("detail" not in r for r in schemas), (name, schemas)
