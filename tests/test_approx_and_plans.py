@@ -51,10 +51,10 @@ REPORTS = [
 ]
 
 
-def plan_text(df) -> str:
+def plan_text(df, mode: str = "extended") -> str:
     out = io.StringIO()
     with contextlib.redirect_stdout(out):
-        df.explain(mode="extended")
+        df.explain(mode=mode)
     return out.getvalue()
 
 
@@ -92,6 +92,6 @@ def test_channel_list_is_broadcast_into_a_semi_join(spark, data_root):
 
 def test_spend_reports_do_not_read_the_detail_text(spark, data_root):
     for name in ["payments_by_hour", "monthly_spend", "top_shops_by_month"]:
-        text = plan_text(getattr(jobs, name)(spark, f"{data_root}/sf0.01"))
+        text = plan_text(getattr(jobs, name)(spark, f"{data_root}/sf0.01"), mode="formatted")
         schemas = re.findall(r"ReadSchema: struct<[^>]*>", text)
         assert schemas and all("detail" not in r for r in schemas), (name, schemas)
