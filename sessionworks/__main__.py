@@ -19,6 +19,20 @@ from pyspark.sql import SparkSession
 from sessionworks import jobs
 
 
+def describe(name: str, fn) -> str:
+    """First docstring line of the job, or of the report it wraps."""
+    from sessionworks.plans import activity, channels, cohorts, payments, revenue
+
+    doc = fn.__doc__
+    if not doc:
+        for module in (activity, channels, cohorts, payments, revenue):
+            target = getattr(module, name, None)
+            if callable(target) and target.__doc__:
+                doc = target.__doc__
+                break
+    return doc.strip().splitlines()[0].replace("``", "") if doc else ""
+
+
 def available_jobs() -> dict:
     found = {}
     for name, fn in inspect.getmembers(jobs, inspect.isfunction):
@@ -45,8 +59,9 @@ def main(argv: list[str] | None = None) -> int:
 
     found = available_jobs()
     if args.command == "list":
+        width = max(len(n) for n in found)
         for name in sorted(found):
-            print(name)
+            print(f"{name:<{width}}  {describe(name, found[name])}".rstrip())
         return 0
     if args.job not in found:
         parser.error(f"unknown job {args.job!r}; see 'list'")

@@ -8,9 +8,12 @@ from sessionworks.session import run_folder
 
 def test_lists_every_job(capsys):
     assert main(["list"]) == 0
-    listed = capsys.readouterr().out.split()
-    assert "channel_month_summary" in listed and "payments_backfill" in listed
-    assert listed == sorted(available_jobs())
+    lines = capsys.readouterr().out.splitlines()
+    names = [line.split()[0] for line in lines]
+    assert names == sorted(available_jobs())
+    described = dict(line.split(None, 1) for line in lines if len(line.split(None, 1)) == 2)
+    assert "distinct users" in described["monthly_active_users"]
+    assert "payments_backfill" in described
 
 
 def test_runs_a_job_to_parquet(spark, data_root):
