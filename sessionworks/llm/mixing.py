@@ -70,13 +70,18 @@ def domain_probabilities(docs: DataFrame, labelled: DataFrame, domains: list[str
     numbers = F.array_position(F.array(*map(F.lit, domains)), F.col("domain")) - 1
     labels = labelled.where(F.col("domain").isin(domains)).select("doc_id", numbers.cast("double").alias("domain_no"))
     sample = _features(labelled_texts(docs, labels, DOCS_PER_DOMAIN)).select("features", F.col("label").alias("domain_no")).persist()
-    known = sorted(int(r[0]) for r in sample.select("domain_no").distinct().collect())
+    # The sample holds as many documents of a rare domain as of a common one; weights restore their proportions.
+    sampled, totals = (dict(map(tuple, x.groupBy("domain_no").count().collect())) for x in (sample, labels))
+    known = sorted(map(int, sampled))
     rows = _features(docs.select("doc_id", "text").withColumn("text_hash", F.xxhash64("text"))).select("doc_id", "text_hash", "tokens", "features")
     if len(known) < 2:
         sure = [1.0 / len(domains) if not known else float(i in known) for i in range(len(domains))]
         found = F.array(*map(F.lit, sure))
     else:
-        model = LogisticRegression(labelCol="domain_no", family="multinomial", regParam=0.01, maxIter=25).fit(sample)
+        weights = F.array(*[F.lit(totals[float(i)] / sampled[float(i)] if i in known else 0.0) for i in range(len(domains))])
+        weighted = sample.withColumn("weight", F.get(weights, F.col("domain_no").cast("int")))
+        classifier = LogisticRegression(labelCol="domain_no", weightCol="weight", family="multinomial", regParam=0.01, maxIter=25)
+        model = classifier.fit(weighted)
         rows = model.transform(rows)
         given = vector_to_array("probability")
         found = F.array(*[F.get(given, F.lit(i)) if i in known else F.lit(0.0) for i in range(len(domains))])
