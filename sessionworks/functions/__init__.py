@@ -1,15 +1,14 @@
 """Column helpers; see :mod:`sessionworks.functions.columns`."""
 
 from sessionworks.functions.columns import (
-    asc_nulls_last,
     calendar_month_offset,
-    desc_nulls_first,
     hour_start,
     is_false,
     is_not_false,
     is_not_true,
     is_true,
     json_text,
+    like_pattern,
     month_index,
     month_start,
     month_text,
@@ -22,15 +21,14 @@ from sessionworks.functions.columns import (
 )
 
 __all__ = [
-    "asc_nulls_last",
     "calendar_month_offset",
-    "desc_nulls_first",
     "hour_start",
     "is_false",
     "is_not_false",
     "is_not_true",
     "is_true",
     "json_text",
+    "like_pattern",
     "month_index",
     "month_start",
     "month_text",

@@ -106,20 +106,23 @@ def percent_half_up(numerator: ColumnOrName, denominator: ColumnOrName) -> Colum
     return (hundredths.cast("decimal(18,0)") / F.lit(100)).cast("decimal(7,2)")
 
 
-# ---------------------------------------------------------------- ordering
-
+# ---------------------------------------------------------------- JSON
 
-def desc_nulls_first(c: ColumnOrName) -> Column:
-    """Descending with NULL as the largest value (warehouse convention)."""
-    return _col(c).desc_nulls_first()
 
+#: A JSON string. Possessive, so that long ones cost no stack.
+JSON_STRING = r'"[^"\\\x00-\x1f]*+(?:\\.[^"\\\x00-\x1f]*+)*+"'
 
-def asc_nulls_last(c: ColumnOrName) -> Column:
-    """Ascending with NULL as the largest value (warehouse convention)."""
-    return _col(c).asc_nulls_last()
 
+def is_json(doc: ColumnOrName) -> Column:
+    """Whether a text is one valid JSON value; repeated keys are valid.
 
-# ---------------------------------------------------------------- JSON
+    Spark's own reader also takes single quotes and ignores what follows the
+    value. Inside brackets the value must be the only element, and without its
+    strings no quote may be left.
+    """
+    c = _col(doc)
+    alone = F.json_array_length(F.concat(F.lit("["), c, F.lit("]"))) == 1
+    return F.coalesce(alone & ~F.regexp_replace(c, JSON_STRING, "").rlike("['\"]"), F.lit(False))
 
 
 def json_text(doc: ColumnOrName, *path: str) -> Column:
@@ -129,7 +132,12 @@ def json_text(doc: ColumnOrName, *path: str) -> Column:
     A string gives its value without quotes, a number its digits.
     """
     keys = "".join("['" + k.replace("'", "\\'") + "']" for k in path)
-    return F.get_json_object(_col(doc), "$" + keys)
+    return F.when(is_json(doc), F.get_json_object(_col(doc), "$" + keys))
+
+
+def like_pattern(pattern: str) -> str:
+    """A pattern for ``like`` in which only ``%`` and ``_`` are special, and a backslash is itself."""
+    return pattern.replace("\\", "\\\\")
 
 
 # ---------------------------------------------------------------- null-safe booleans

@@ -23,7 +23,7 @@ from sessionworks.session import run_database, run_folder
 from sessionworks.sources.tables import SCHEMAS, RawTables
 from sessionworks.warehouse.copy import copy_tables
 from sessionworks.warehouse.csv_loads import bulk_load_csv, dedup_by_key, load_csv_file
-from sessionworks.warehouse.loads import backfill, incremental_load
+from sessionworks.warehouse.loads import apply_versions_by_day, backfill, incremental_load
 from sessionworks.warehouse.publish import publish, require_rows, require_unique
 from sessionworks.warehouse.tables import create_namespace, create_table
 
@@ -334,13 +334,15 @@ DEFAULT_LOGICAL_DATE = dt.date(2020, 6, 15)
 COPIED_TABLES = ["user_session_channel", "session_timestamp", "session_transaction", "payments"]
 
 
-def channel_summary_rebuild(spark: SparkSession, tables_dir: str, namespace: str | None = None) -> DataFrame:
+def channel_summary_rebuild(
+    spark: SparkSession, tables_dir: str, namespace: str | None = None, table: str = "channel_summary"
+) -> DataFrame:
     """Replace the channel summary table with fresh rows, all or nothing."""
     t = _tables(spark, tables_dir)
     namespace = _namespace(spark, namespace, "analytics")
     summary = channels.channel_month_summary(t.channel, t.usc, t.times, t.txns)
     return publish(
-        summary, f"{namespace}.channel_summary", checks=[require_rows, require_unique("month", "channel")]
+        summary, f"{namespace}.{table}", checks=[require_rows, require_unique("month", "channel")]
     )
 
 
@@ -440,3 +442,10 @@ def payments_backfill(
     table = f"{namespace}.payments_intervals"
     _ensure_table(spark, table, _with_column(source.schema, "ds", T.TimestampNTZType()), ["ds"])
     return backfill(spark, source, table, "paid_at", start, now, catchup)
+
+
+def payments_upsert(spark: SparkSession, tables_dir: str, namespace: str | None = None) -> DataFrame:
+    """Apply the payment versions day by day of receipt to a table that shows the newest version of each payment."""
+    namespace = _namespace(spark, namespace, "raw")
+    source = _tables(spark, tables_dir).payments
+    return apply_versions_by_day(source, f"{namespace}.payments_current", "received_at", ["payment_id"], ["received_at"])

@@ -197,27 +197,22 @@ def first_week_return(usc: DataFrame, times: DataFrame) -> DataFrame:
     """``cohort_month, users, returned_7d``: new users who came back within 168 hours.
 
     A user returns with any session later than their first and at most seven
-    days after it. The per-user first time is joined back to the user's
-    session times; that side has one row per user, so even a user with a
-    large share of all sessions joins linearly and AQE can split the task.
+    days after it. Only the first and the last session time of each day
+    matter: on the first day the last one tells whether there was another, on
+    a later day the first one is the likeliest to fall into the week. Each
+    task therefore sends at most one row per user and day to the shuffle,
+    however many sessions an account has.
     """
-    t = times.filter(F.col("ts").isNotNull()).select("sessionid", "ts").distinct()
+    t = times.filter(F.col("ts").isNotNull()).select("sessionid", "ts")
     u = usc.filter(F.col("userid").isNotNull()).select("sessionid", "userid")
-    # Distinct (userid, ts) pairs end in one shuffle that both uses below share.
-    rows = u.join(t, "sessionid").select("userid", "ts").distinct()
-    first = rows.groupBy("userid").agg(F.min("ts").alias("first_ts"))
-    window_end = F.timestamp_add("HOUR", F.lit(168), F.col("first_ts"))
-    back = (
-        rows.join(first, "userid")
-        .filter((F.col("ts") > F.col("first_ts")) & (F.col("ts") <= window_end))
-        .select("userid")
-        .distinct()
-        .withColumn("returned", F.lit(True))
-    )
-    per_user = first.join(back, "userid", "left")
+    days = u.join(t, "sessionid").groupBy("userid", F.to_date("ts").alias("day"))
+    days = days.agg(F.min("ts").alias("first_of_day"), F.max("ts").alias("last_of_day"))
+    first = days.groupBy("userid").agg(F.min("first_of_day").alias("first_ts"))
+    week_end = F.timestamp_add("HOUR", F.lit(168), F.col("first_ts"))
+    in_week = [(F.col(c) > F.col("first_ts")) & (F.col(c) <= week_end) for c in ("first_of_day", "last_of_day")]
+    per_user = days.join(first, "userid").groupBy("userid", "first_ts").agg(F.max(in_week[0] | in_week[1]).alias("returned"))
     return per_user.groupBy(month_text("first_ts").alias("cohort_month")).agg(
-        F.count(F.lit(1)).alias("users"),
-        F.count_if(F.coalesce(F.col("returned"), F.lit(False))).alias("returned_7d"),
+        F.count(F.lit(1)).alias("users"), F.count_if("returned").alias("returned_7d")
     )
 
 

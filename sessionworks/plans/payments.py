@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sessionworks.functions import json_text, month_text, parse_timestamp_ntz, seconds_between
+from sessionworks.functions import json_text, like_pattern, month_text, parse_timestamp_ntz, seconds_between
 from sessionworks.operators import latest_per_key
 from sessionworks.operators.versions import ranked_row
 
@@ -348,7 +348,7 @@ SELECT shop, COUNT(*) AS rows FROM payments WHERE shop LIKE '%Market%' GROUP BY
 
 def shop_name_like(payments: DataFrame, pattern: str = "%Market%") -> DataFrame:
     """``shop, rows``: shops matching a case-sensitive LIKE pattern, with their row counts."""
-    return payments.filter(F.col("shop").like(pattern)).groupBy("shop").agg(
+    return payments.filter(F.col("shop").like(like_pattern(pattern))).groupBy("shop").agg(
         F.count(F.lit(1)).alias("rows")
     )
 
@@ -360,6 +360,6 @@ SELECT shop, COUNT(*) AS rows FROM payments WHERE shop ILIKE '%market%' GROUP BY
 
 def shop_name_ilike(payments: DataFrame, pattern: str = "%market%") -> DataFrame:
     """``shop, rows``: shops matching a LIKE pattern regardless of case, with their row counts."""
-    return payments.filter(F.col("shop").ilike(pattern)).groupBy("shop").agg(
+    return payments.filter(F.col("shop").ilike(like_pattern(pattern))).groupBy("shop").agg(
         F.count(F.lit(1)).alias("rows")
     )

@@ -39,15 +39,11 @@ def jdbc_scan(
             return spark.read.jdbc(url, table, properties=props)
         bounds = (row["lo"], row["hi"])
     lo, hi = bounds
-    return spark.read.jdbc(
-        url,
-        table,
-        column=partition_column,
-        lowerBound=lo,
-        upperBound=hi if hi > lo else lo + 1,
-        numPartitions=num_partitions,
-        properties=props,
-    )
+    if hi <= lo:
+        return spark.read.jdbc(url, table, properties=props)
+    # As text, since dates and timestamps are bounds too.
+    split = {"partitionColumn": partition_column, "lowerBound": str(lo), "upperBound": str(hi), "numPartitions": str(num_partitions)}
+    return spark.read.format("jdbc").options(**props, **split, url=url, dbtable=table).load()
 
 
 def jdbc_export(
@@ -63,8 +59,8 @@ def jdbc_export(
 
     Each partition commits on its own, so the export is not atomic; write
     into a staging table and switch it in the database when readers must
-    never see a partial table. ``max_connections`` caps the partitions that
-    write at once, to spare the database.
+    never see a partial table. ``max_connections`` is the number of partitions
+    that write, which spares the database; what comes before runs in parallel as usual.
     """
     props = {**properties, "batchsize": str(batch_size), "truncate": "true"}
-    df.coalesce(max_connections).write.jdbc(url, table, mode=mode, properties=props)
+    df.repartition(max_connections).write.jdbc(url, table, mode=mode, properties=props)

@@ -6,14 +6,14 @@ milliseconds, and a carriage return inside a value is turned into a newline
 unless the line separator is fixed. Staging therefore writes and reads with the same explicit
 options: NULL is ``\\N``, an empty string is written as ``""``, values are never
 trimmed, timestamps keep microseconds, and reads accept quoted newlines.
-Tabs, newlines, quotes and any Unicode text survive. One known limit: a
-string whose whole value is ``\\N`` reads back as NULL; the copy job's
-equality check then fails the copy instead of losing the value silently.
+Backslashes in strings are doubled, so that the text ``\\N`` is not taken for
+NULL. Tabs, newlines, quotes and any Unicode text survive.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 TSV_OPTIONS = {
@@ -34,16 +34,22 @@ TSV_OPTIONS = {
 
 def export_tsv(df: DataFrame, path: str) -> str:
     """Write ``df`` as a directory of tab-separated part files at ``path`` (must not exist)."""
-    df.write.mode("errorifexists").options(**TSV_OPTIONS).csv(path)
+    _strings_replaced(df, "\\", "\\\\").write.mode("errorifexists").options(**TSV_OPTIONS).csv(path)
     return path
 
 
 def read_tsv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read staged TSV with a declared schema; a malformed row fails the read."""
-    return (
+    staged = (
         spark.read.schema(schema)
         .options(**TSV_OPTIONS)
         .option("multiLine", "true")
         .option("mode", "FAILFAST")
         .csv(path)
     )
+    return _strings_replaced(staged, "\\\\", "\\")
+
+
+def _strings_replaced(df: DataFrame, old: str, new: str) -> DataFrame:
+    texts = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
+    return df.withColumns({c: F.replace(df[c], F.lit(old), F.lit(new)) for c in texts})

@@ -24,12 +24,12 @@ def copy_tables(
     and loaded into ``<target_namespace>.<name>``, replacing its rows. Without
     a ``stage_root`` the source is written to the target directly.
 
-    ``verify`` compares each target with its source, and a difference fails
-    the copy: ``"exact"`` compares the multisets of rows with one grouped
-    pass (a shuffle of both tables); ``"checksum"`` compares row counts and
-    sums of row hashes in one scan of each side without a shuffle, for very
-    large tables; ``None`` skips the comparison. Returns ``table_name, rows``
-    per table.
+    ``verify`` compares what is about to be loaded with the source, and a
+    difference fails the copy before the target changes: ``"exact"`` compares
+    the multisets of rows, by hashes of each row, with one shuffle;
+    ``"checksum"`` compares row counts and sums of row hashes in one scan of
+    each side without a shuffle, for very large tables; ``None`` skips the
+    comparison. Returns ``table_name, rows`` per table.
     """
     if verify not in ("exact", "checksum", None):
         raise ValueError(f"unknown verify mode {verify!r}")
@@ -41,15 +41,8 @@ def copy_tables(
         else:
             staged = export_tsv(df, f"{stage_root.rstrip('/')}/{name}.tsv")
             loaded = read_tsv(spark, staged, spark.table(target).schema)
-        full_refresh(spark, target, loaded)
-        copied = spark.table(target)
-        if verify == "checksum":
-            source_sum, target_sum = row_checksum(df), row_checksum(copied)
-            if source_sum != target_sum:
-                raise RuntimeError(f"copy of {name} differs from its source")
-            counts.append((name, target_sum[0]))
-            continue
-        if verify == "exact" and not same_rows(df, copied):
-            raise RuntimeError(f"copy of {name} differs from its source")
-        counts.append((name, copied.count()))
+            same = {"exact": same_rows, "checksum": lambda a, b: row_checksum(a) == row_checksum(b)}.get(verify)
+            if same is not None and not same(df, loaded):
+                raise RuntimeError(f"staged copy of {name} differs from its source")
+        counts.append((name, full_refresh(spark, target, loaded).count()))
     return spark.createDataFrame(counts, "table_name string, rows bigint")

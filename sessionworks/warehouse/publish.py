@@ -19,6 +19,7 @@ tables (see :mod:`sessionworks.warehouse.tables`).
 from __future__ import annotations
 
 import datetime as dt
+import re
 import uuid
 from collections.abc import Callable, Iterable
 
@@ -94,17 +95,22 @@ def current_version(spark: SparkSession, name: str) -> str | None:
     """The version table a published name points at, or None."""
     if table_kind(spark, name) != "VIEW":
         return None
-    db, table = split_name(name)
-    prefix = f"{table}{VERSION_MARK}"
     described = spark.sql(f"DESCRIBE TABLE EXTENDED {quote(name)}").collect()
-    text = " ".join(r.data_type or "" for r in described if r.col_name == "View Text")
-    versions = [t.name for t in spark.catalog.listTables(db) if t.name.startswith(prefix) and not t.isTemporary]
-    hits = [v for v in versions if f"`{v}`" in text or f".{v}" in text]
-    return f"{db}.{max(hits)}" if hits else None
+    text = next((r.data_type or "" for r in described if r.col_name == "View Text"), "")
+    found = re.search(rf"FROM `([^`]+)`\.`([^`]*{VERSION_MARK}[^`]*)`$", text)
+    return f"{found[1]}.{found[2]}" if found else None
+
+
+def versions_in_use(spark: SparkSession, namespace: str) -> set[str]:
+    """The version tables that the views of a namespace point at, whatever the views are called now."""
+    views = [t.name for t in spark.catalog.listTables(namespace) if t.tableType == "VIEW" and not t.isTemporary]
+    return {v for v in (current_version(spark, f"{namespace}.{view}") for view in views) if v}
 
 
 def prune_versions(spark: SparkSession, name: str, keep: int = 2) -> list[str]:
-    """Drop all but the newest ``keep`` versions of ``name``; never the current one.
+    """Drop all but the newest ``keep`` versions of ``name``; never one that a view of its namespace shows.
+
+    A renamed view keeps showing a version written under its old name.
 
     An explicit maintenance step: publishing never drops versions itself, so
     readers that are still scanning an older version are not cut off.
@@ -114,11 +120,11 @@ def prune_versions(spark: SparkSession, name: str, keep: int = 2) -> list[str]:
     versions = sorted(
         t.name for t in spark.catalog.listTables(db) if t.name.startswith(prefix) and not t.isTemporary
     )
-    current = current_version(spark, name)
+    used = versions_in_use(spark, db)
     dropped = []
     for v in versions[: max(len(versions) - keep, 0)]:
         full = f"{db}.{v}"
-        if full == current:
+        if full in used:
             continue
         spark.sql(f"DROP TABLE IF EXISTS {quote(full)}")
         dropped.append(full)

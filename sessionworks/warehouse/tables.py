@@ -63,7 +63,16 @@ def _require_plain(spark: SparkSession, name: str, action: str) -> None:
 
 
 def insert_select(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
-    """Append a query result to an existing plain table, by column position."""
+    """Append a query result to an existing table, by column position.
+
+    A plain table gets new files only. A published view, which also takes
+    deletes and column changes, is rewritten all or nothing.
+    """
+    if table_kind(spark, name) == "VIEW":
+        current = spark.table(name)
+        types = [f.dataType for f in current.schema.fields]
+        added = df.toDF(*current.columns).select(*[F.col(f"`{c}`").cast(t) for c, t in zip(current.columns, types, strict=True)])
+        return publish(current.union(added), name)
     _require_plain(spark, name, "append")
     df.write.insertInto(name)
     return spark.table(name)
@@ -71,12 +80,10 @@ def insert_select(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
 
 def insert_values(spark: SparkSession, name: str, rows: Iterable[Sequence]) -> DataFrame:
     """Append literal rows by position; a short row gets trailing NULLs."""
-    _require_plain(spark, name, "append")
     schema = spark.table(name).schema
     width = len(schema.fields)
     padded = [tuple(r) + (None,) * (width - len(r)) for r in rows]
-    spark.createDataFrame(padded, schema).write.insertInto(name)
-    return spark.table(name)
+    return insert_select(spark, name, spark.createDataFrame(padded, schema))
 
 
 def full_refresh(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
@@ -154,21 +161,27 @@ def delete_rows(spark: SparkSession, name: str, where: Column | None = None) ->
     return publish(kept, name)
 
 
+def row_hashes(df: DataFrame) -> list[Column]:
+    """Two different 64-bit hashes of a whole row, in which a NULL in another column counts as a difference."""
+    parts = [x for c in df.columns for x in (df[c], df[c].isNull())]
+    return [F.xxhash64(*parts), F.xxhash64(F.lit(1), *reversed(parts))]
+
+
 def same_rows(a: DataFrame, b: DataFrame) -> bool:
     """True when two tables hold the same rows as multisets (NULL equal to NULL).
 
-    Rows of ``a`` count +1 and rows of ``b`` count -1; one grouped sum over
-    all columns (partially aggregated before its single shuffle) must leave
-    no row with a non-zero balance.
+    Rows of ``a`` count +1 and rows of ``b`` count -1; a grouped sum must leave
+    no row with a non-zero balance. Rows are grouped by two hashes of 64 bits,
+    so the shuffle carries those instead of the rows.
     """
     if a.schema.simpleString() != b.schema.simpleString():
         return False
-    cols = a.columns
-    tagged = a.select(*cols, F.lit(1).alias("_balance")).unionByName(
-        b.select(*cols, F.lit(-1).alias("_balance"))
-    )
-    balance = tagged.groupBy(*cols).agg(F.sum("_balance").alias("_balance"))
-    return balance.filter(F.col("_balance") != 0).isEmpty()
+    sides = []
+    for df, sign in ((a, 1), (b, -1)):
+        one, two = row_hashes(df)
+        sides.append(df.select(one.alias("one"), two.alias("two"), F.lit(sign).alias("balance")))
+    balance = sides[0].union(sides[1]).groupBy("one", "two").agg(F.sum("balance").alias("balance"))
+    return balance.filter("balance <> 0").isEmpty()
 
 
 def row_checksum(df: DataFrame) -> tuple[int, int]:

@@ -179,3 +179,21 @@ def test_copy_tables_with_checksum(spark, data_root):
     counts = copy_tables(spark, [("payments", source)], ns, run_folder(spark, "stage"), verify="checksum")
     assert [tuple(r) for r in counts.collect()] == [("payments", source.count())]
     assert multiset(spark.table(f"{ns}.payments")) == multiset(source)
+
+
+def test_backslashes_survive_a_copy_and_a_bad_stage_changes_nothing(spark, monkeypatch):
+    from sessionworks.session import run_folder
+    from sessionworks.warehouse import copy as copying
+    from sessionworks.warehouse.tables import create_table_as
+
+    ns = fresh_namespace(spark)
+    rows = spark.createDataFrame([("\\N", 1), (None, 2), ("", 3), ("a\\\\b\\", 4), ('\\"\t\n', 5)], "s string, n int")
+    create_table_as(rows.limit(1), f"{ns}.t")
+    copying.copy_tables(spark, [("t", rows)], ns, run_folder(spark, "stage"))
+    assert multiset(spark.table(f"{ns}.t")) == multiset(rows)
+    read = copying.read_tsv
+    monkeypatch.setattr(copying, "read_tsv", lambda *a: read(*a).where("n > 1"))
+    for verify in ("exact", "checksum"):
+        with pytest.raises(RuntimeError):
+            copying.copy_tables(spark, [("t", rows)], ns, run_folder(spark, "stage"), verify)
+    assert multiset(spark.table(f"{ns}.t")) == multiset(rows)

@@ -111,3 +111,15 @@ def test_repeated_session_rows_multiply_revenue(golden, spark):
 
 def rows_of(values):
     return sorted(values, key=repr)
+
+
+def test_first_week_return_ends_after_168_hours(spark):
+    first = dt.datetime(2020, 1, 1, 10)
+    later = {1: dt.timedelta(hours=168), 2: dt.timedelta(hours=168, microseconds=1), 3: dt.timedelta(0), 4: dt.timedelta(microseconds=1)}
+    usc = [(user, f"{user}{x}", "c") for user in later for x in "ab"] + [(5, "5a", "c"), (5, "5a", "c"), (None, "1a", "c")]
+    times = [(f"{u}a", first) for u in [*later, 5]] + [(f"{u}b", first + gap) for u, gap in later.items()]
+    out = cohorts.first_week_return(
+        spark.createDataFrame(usc, "userid long, sessionid string, channel string"),
+        spark.createDataFrame(times, "sessionid string, ts timestamp_ntz"),
+    )
+    assert [tuple(r) for r in out.collect()] == [("2020-01", 5, 2)]

@@ -136,8 +136,8 @@ def test_insert_select_and_values_append(spark, ns):
     out = tables.insert_select(spark, name, spark.createDataFrame([(1, "x", None)], "a long, b string, c long"))
     assert multiset(out) == [(1, "x", None), (1, "x", None), (2, "y", 3)]
     publish(spark.createDataFrame([(1,)], "a long"), f"{ns}.view")
-    with pytest.raises(TypeError):
-        tables.insert_select(spark, f"{ns}.view", spark.createDataFrame([(1,)], "a long"))
+    view = tables.insert_select(spark, f"{ns}.view", spark.createDataFrame([(1,)], "a long"))
+    assert multiset(view) == [(1,), (1,)]
 
 
 def test_publish_checks_for_rows_and_unique_keys(spark, ns):
@@ -157,3 +157,24 @@ def test_table_diff_is_a_null_safe_set_difference(spark):
     new = spark.createDataFrame([(1, None), (2, "B"), (4, "d")], "k long, v string")
     got = multiset(table_diff(old, new))
     assert got == sorted([("old", 2, "b"), ("old", 3, "c"), ("new", 2, "B"), ("new", 4, "d")], key=repr)
+
+
+def test_pruning_spares_a_renamed_view(spark):
+    ns = fresh_namespace(spark)
+    for i in range(3):
+        publish(spark.range(i + 1), f"{ns}.a")
+        if i == 0:
+            tables.rename_table(spark, f"{ns}.a", f"{ns}.b")
+    prune_versions(spark, f"{ns}.a", keep=1)
+    assert (spark.table(f"{ns}.a").count(), spark.table(f"{ns}.b").count()) == (3, 1)
+
+
+def test_one_table_takes_deletes_inserts_and_column_changes(spark):
+    name = f"{fresh_namespace(spark)}.t"
+    publish(spark.createDataFrame([(1, "a"), (2, "b")], "k int, s string"), name)
+    for _ in range(2):  # a repeated load deletes its day first and so changes nothing
+        tables.delete_rows(spark, name, F.col("k") == 2)
+        tables.insert_values(spark, name, [(2, "c")])
+    tables.alter_columns(spark, name, add=[("n", "int")])
+    out = tables.insert_select(spark, name, spark.createDataFrame([(3, None, 4)], "x int, y string, z int"))
+    assert sorted(map(tuple, out.collect())) == [(1, "a", None), (2, "c", None), (3, None, 4)]
