@@ -11,8 +11,8 @@ DEFAULT_MAX_ROWS = 100_000
 def broadcast_bounded(df: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
     """``F.broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged.
 
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap even when
-    the side turns out large; a large side is then left to a shuffled join.
+    Each task of the check stops after ``max_rows + 1`` rows. A larger side is
+    left to a shuffled join; the result is the same.
     """
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
