@@ -150,7 +150,7 @@ def test_folding_and_exception_phrases():
     assert toxicity.folded("Ïd1ОT, x!") == " idiot x "
     lexicon = toxicity.Lexicon({" clown": 4.0}, [" clown fish ", " clownery "])
     assert lexicon.weight("a clown fish") == lexicon.weight("clownery") == 0
-    assert lexicon.weight("a CL0WN fish and clowns") == 0 + 4.0 + 0 - 0
+    assert lexicon.weight("a CL0WN fish and clowns") == 4.0
     assert lexicon.score(None) == lexicon.score("") == 0
 
 
