@@ -21,11 +21,11 @@ from sessionworks import jobs
 
 def describe(name: str, fn) -> str:
     """First docstring line of the job, or of the report it wraps."""
-    from sessionworks.plans import activity, channels, cohorts, payments, revenue
+    from sessionworks.plans import activity, buyers, channels, cohorts, payments, revenue, visits
 
     doc = fn.__doc__
     if not doc:
-        for module in (activity, channels, cohorts, payments, revenue):
+        for module in (activity, buyers, channels, cohorts, payments, revenue, visits):
             target = getattr(module, name, None)
             if callable(target) and target.__doc__:
                 doc = target.__doc__

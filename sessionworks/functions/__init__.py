@@ -4,6 +4,7 @@ from sessionworks.functions.columns import (
     calendar_month_offset,
     hour_start,
     is_false,
+    is_json,
     is_not_false,
     is_not_true,
     is_true,
@@ -24,6 +25,7 @@ __all__ = [
     "calendar_month_offset",
     "hour_start",
     "is_false",
+    "is_json",
     "is_not_false",
     "is_not_true",
     "is_true",

@@ -118,10 +118,12 @@ def is_json(doc: ColumnOrName) -> Column:
 
     Spark's own reader also takes single quotes and ignores what follows the
     value. Inside brackets the value must be the only element, and without its
-    strings no quote may be left.
+    strings no quote may be left. Inside braces it must be valid too, or a text
+    could close the bracket itself.
     """
     c = _col(doc)
     alone = F.json_array_length(F.concat(F.lit("["), c, F.lit("]"))) == 1
+    alone = alone & F.json_object_keys(F.concat(F.lit('{"v":'), c, F.lit("}"))).isNotNull()
     return F.coalesce(alone & ~F.regexp_replace(c, JSON_STRING, "").rlike("['\"]"), F.lit(False))
 
 

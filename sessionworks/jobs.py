@@ -2,7 +2,7 @@
 
 ``tables_dir`` is a folder holding one Parquet dataset per raw table
 (``channel``, ``user_session_channel``, ``session_timestamp``,
-``session_transaction``, ``payments``, ``name_gender_lines``). Each report
+``session_transaction``, ``session_end``, ``payments``, ``name_gender_lines``). Each report
 job reads the raw tables it needs and returns the report as a lazy
 DataFrame; parameters take their documented defaults. Load jobs write to a
 fresh namespace under the session's shared folder and return what the
@@ -18,13 +18,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sessionworks.operators import validate_table
-from sessionworks.plans import activity, channels, cohorts, payments, revenue
+from sessionworks.plans import activity, buyers, channels, cohorts, payments, returns, revenue, visits
 from sessionworks.session import run_database, run_folder
 from sessionworks.sources.tables import SCHEMAS, RawTables
 from sessionworks.warehouse.copy import copy_tables
 from sessionworks.warehouse.csv_loads import bulk_load_csv, dedup_by_key, load_csv_file
 from sessionworks.warehouse.loads import apply_versions_by_day, backfill, incremental_load
-from sessionworks.warehouse.publish import publish, require_rows, require_unique
+from sessionworks.warehouse.publish import publish, publish_together, require_rows, require_unique
 from sessionworks.warehouse.tables import create_namespace, create_table
 
 DEFAULT_MONTH = "2020-06"
@@ -321,6 +321,63 @@ def validate_session_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out
 
 
+# ---------------------------------------------------------------- visits and buyers
+
+RETURN_CUTOFF = dt.datetime(2020, 10, 1)
+
+
+def session_length_by_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return visits.session_length_by_channel(t.usc, t.times, t.ends)
+
+
+def peak_concurrent_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return visits.peak_concurrent_sessions(t.times, t.ends)
+
+
+def channel_traffic_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return visits.channel_traffic_alerts(t.channel, t.usc, t.times)
+
+
+def channel_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return visits.channel_attribution(t.usc, t.times, t.txns)
+
+
+def payment_last_visit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return visits.payment_last_visit(t.payments, t.usc, t.times)
+
+
+def linked_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return visits.linked_accounts(_tables(spark, tables_dir).usc)
+
+
+def return_scores(spark: SparkSession, tables_dir: str, cutoff: dt.datetime = RETURN_CUTOFF) -> DataFrame:
+    """Each user's chance to come back within 30 days of a moment."""
+    t = _tables(spark, tables_dir)
+    return returns.return_scores(t.usc, t.times, cutoff)
+
+
+def revenue_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return revenue.revenue_reconciliation(t.channel, t.usc, t.times, t.txns)
+
+
+def payments_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return payments.payments_history(_tables(spark, tables_dir).payments)
+
+
+def rfm_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return buyers.rfm_segments(_tables(spark, tables_dir).payments)
+
+
+def shop_affinity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return buyers.shop_affinity(_tables(spark, tables_dir).payments)
+
+
 # ---------------------------------------------------------------- scheduled rebuilds and loads
 #
 # Load jobs write into ``namespace`` when one is given (created if missing),
@@ -346,6 +403,19 @@ def channel_summary_rebuild(
     )
 
 
+def nightly_warehouse_run(spark: SparkSession, tables_dir: str, namespace: str | None = None) -> DataFrame:
+    """Check that every input has rows, then replace all five summary tables together; ``table_name, rows`` for each."""
+    t = _tables(spark, tables_dir)
+    for name in ("channel", "user_session_channel", "session_timestamp", "session_transaction", "payments"):
+        if getattr(t, name).isEmpty():
+            raise ValueError(f"input table {name} has no rows")
+    namespace = _namespace(spark, namespace, "analytics")
+    reports = [channel_month_summary, monthly_active_users, cohort_retention, monthly_spend, user_revenue_profile]
+    publish_together({f"{namespace}.{report.__name__}": report(spark, tables_dir) for report in reports})
+    counts = [(report.__name__, spark.table(f"{namespace}.{report.__name__}").count()) for report in reports]
+    return spark.createDataFrame(counts, "table_name string, rows long")
+
+
 def cohort_matrix(spark: SparkSession, tables_dir: str, namespace: str | None = None) -> DataFrame:
     """Write the wide retention triangle as the cohort summary table."""
     t = _tables(spark, tables_dir)

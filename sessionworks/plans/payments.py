@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sessionworks.functions import json_text, like_pattern, month_text, parse_timestamp_ntz, seconds_between
+from sessionworks.functions import is_json, json_text, like_pattern, month_text, parse_timestamp_ntz, seconds_between
 from sessionworks.operators import latest_per_key
 from sessionworks.operators.versions import ranked_row
 
@@ -75,6 +75,28 @@ def current_payments(
 REPORT_COLUMNS = PAYMENT_COLUMNS[:-1]
 
 
+PAYMENTS_HISTORY_SQL = """
+SELECT *, lead(received_at) OVER (PARTITION BY payment_id ORDER BY received_at) AS valid_to
+FROM (
+  SELECT * FROM payments QUALIFY row_number() OVER (
+    PARTITION BY payment_id, received_at
+    ORDER BY userid DESC NULLS LAST, shop DESC NULLS LAST, category DESC NULLS LAST, amount DESC NULLS LAST,
+             status DESC NULLS LAST, paid_at DESC NULLS LAST, detail DESC NULLS LAST) = 1
+)
+"""
+
+
+def payments_history(payments: DataFrame) -> DataFrame:
+    """All payment columns and ``valid_to``: one row per version of a payment and when the next one replaced it.
+
+    ``valid_to`` is NULL for the current version. Rows received at the same
+    time are one version, the greatest in column order.
+    """
+    versions = latest_per_key(payments.select(*PAYMENT_COLUMNS), ["payment_id", "received_at"], [])
+    later = Window.partitionBy("payment_id").orderBy("received_at")
+    return versions.withColumn("valid_to", F.lead("received_at").over(later))
+
+
 def approved_payments(payments: DataFrame) -> DataFrame:
     """Current versions whose status is exactly ``'approved'``, without the detail text."""
     return current_payments(payments, columns=REPORT_COLUMNS).filter(F.col("status") == "approved")
@@ -363,3 +385,17 @@ def shop_name_ilike(payments: DataFrame, pattern: str = "%market%") -> DataFrame
     return payments.filter(F.col("shop").ilike(like_pattern(pattern))).groupBy("shop").agg(
         F.count(F.lit(1)).alias("rows")
     )
+
+
+# ---------------------------------------------------------------- unsound rows
+
+
+def payment_fault() -> Column:
+    """Why a payment row is unsound, or NULL: the first of ``no_amount``, ``negative_amount``, ``received_before_paid``, ``bad_detail``."""
+    is_object = is_json("detail") & F.col("detail").rlike(r"^\s*\{")
+    return (
+        F.when(F.col("amount").isNull(), "no_amount")
+        .when(F.col("amount") < 0, "negative_amount")
+        .when(F.col("received_at") < F.col("paid_at"), "received_before_paid")
+        .when(F.col("detail").isNotNull() & ~is_object, "bad_detail")
+    )

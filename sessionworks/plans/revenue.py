@@ -184,3 +184,39 @@ def transactions_without_session(txns: DataFrame, usc: DataFrame) -> DataFrame:
     """
     owned = usc.select("sessionid").distinct()
     return txns.join(owned, "sessionid", "left_anti").select("sessionid", "refunded", "amount")
+
+
+# ---------------------------------------------------------------- reconciliation
+
+REVENUE_RECONCILIATION_SQL = """
+WITH o AS (
+  SELECT sessionid, COUNT(*) FILTER (WHERE channel IN (SELECT channel FROM channel)) AS listed FROM user_session_channel GROUP BY 1
+), t AS (SELECT sessionid, COUNT(*) AS n FROM session_timestamp GROUP BY 1),
+c AS (
+  SELECT x.amount, o.listed IS NULL AS no_owner, COALESCE(o.listed, 0) * COALESCE(t.n, 1) AS copies
+  FROM session_transaction x LEFT JOIN o USING (sessionid) LEFT JOIN t USING (sessionid) WHERE x.amount IS NOT NULL
+)
+SELECT CASE WHEN no_owner THEN 'no_owner' WHEN copies = 0 THEN 'unlisted_channel' WHEN copies = 1 THEN 'once' ELSE 'repeated' END AS fate,
+       COUNT(*) AS rows, CAST(SUM(amount) AS BIGINT) AS recorded, CAST(SUM(amount * copies) AS BIGINT) AS reported
+FROM c GROUP BY 1
+"""
+
+
+def revenue_reconciliation(channel: DataFrame, usc: DataFrame, times: DataFrame, txns: DataFrame) -> DataFrame:
+    """``fate, rows, recorded, reported``: why recorded purchases and the gross revenue of the channel summary differ.
+
+    The summary counts an amount once for every pair of an owner row with a
+    listed channel and a timestamp row of the session. Every table is reduced
+    to one row per session before the joins.
+    """
+    spent = txns.where("amount is not null").groupBy("sessionid").agg(F.count("*").alias("rows"), F.sum("amount").alias("recorded"))
+    listed = channel.select(F.col("channel").alias("known")).distinct()
+    owners = usc.select("sessionid", "channel").join(listed, F.col("channel") == F.col("known"), "left")
+    owners = owners.groupBy("sessionid").agg(F.count("known").alias("listed"))
+    starts = times.groupBy("sessionid").agg(F.count("*").alias("starts"))
+    counted = spent.join(owners, "sessionid", "left").join(starts, "sessionid", "left")
+    copies = F.coalesce("listed", F.lit(0)) * F.coalesce("starts", F.lit(1))
+    fate = F.when(F.col("listed").isNull(), "no_owner").when(copies == 0, "unlisted_channel").when(copies == 1, "once").otherwise("repeated")
+    return counted.groupBy(fate.alias("fate")).agg(
+        F.sum("rows").alias("rows"), F.sum("recorded").alias("recorded"), F.sum(F.col("recorded") * copies).alias("reported")
+    )

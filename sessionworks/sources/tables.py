@@ -49,6 +49,13 @@ PAYMENTS = T.StructType(
     ]
 )
 
+SESSION_END = T.StructType(
+    [
+        T.StructField("sessionid", T.StringType()),
+        T.StructField("ended_at", T.TimestampNTZType()),
+    ]
+)
+
 NAME_GENDER_LINES = T.StructType(
     [
         T.StructField("file_name", T.StringType()),
@@ -62,6 +69,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "user_session_channel": USER_SESSION_CHANNEL,
     "session_timestamp": SESSION_TIMESTAMP,
     "session_transaction": SESSION_TRANSACTION,
+    "session_end": SESSION_END,
     "payments": PAYMENTS,
     "name_gender_lines": NAME_GENDER_LINES,
 }
@@ -103,3 +111,7 @@ class RawTables:
     @property
     def txns(self) -> DataFrame:
         return self.session_transaction
+
+    @property
+    def ends(self) -> DataFrame:
+        return self.session_end

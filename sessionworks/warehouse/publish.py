@@ -21,7 +21,7 @@ from __future__ import annotations
 import datetime as dt
 import re
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -68,27 +68,34 @@ def publish(
     ``checks`` are called with the written version and raise to refuse it.
     Returns the published rows, read back through the public name.
     """
-    spark = df.sparkSession
-    split_name(name)
-    kind = table_kind(spark, name)
-    if kind not in (None, "VIEW"):
-        raise PublishError(f"{name} is a plain {kind.lower()} table, not a published view")
-    version = new_version_name(name)
-    writer = df.write.format("parquet").mode("errorifexists")
-    parts = list(partition_by)
-    if parts:
-        writer = writer.partitionBy(*parts)
+    publish_together({name: df}, checks, partition_by)
+    return df.sparkSession.table(name)
+
+
+def publish_together(tables: Mapping[str, DataFrame], checks: Iterable[Check] = (), partition_by: Iterable[str] = ()) -> None:
+    """Replace the contents behind several names; none changes before all new versions are written and checked."""
+    checks, parts = list(checks), list(partition_by)
+    for name, df in tables.items():
+        split_name(name)
+        kind = table_kind(df.sparkSession, name)
+        if kind not in (None, "VIEW"):
+            raise PublishError(f"{name} is a plain {kind.lower()} table, not a published view")
+    versions = {name: new_version_name(name) for name in tables}
+    begun = []
     try:
-        writer.saveAsTable(version)
-        written = spark.table(version)
-        for check in checks:
-            check(written)
+        for name, df in tables.items():
+            begun.append((df.sparkSession, versions[name]))
+            writer = df.write.format("parquet").mode("errorifexists")
+            (writer.partitionBy(*parts) if parts else writer).saveAsTable(versions[name])
+            for check in checks:
+                check(df.sparkSession.table(versions[name]))
     except Exception:
-        # The version was made by this call; remove it so a failed run leaves nothing behind.
-        spark.sql(f"DROP TABLE IF EXISTS {quote(version)}")
+        # These versions were made by this call; remove them so a failed run leaves nothing behind.
+        for spark, version in begun:
+            spark.sql(f"DROP TABLE IF EXISTS {quote(version)}")
         raise
-    spark.sql(f"CREATE OR REPLACE VIEW {quote(name)} AS SELECT * FROM {quote(version)}")
-    return spark.table(name)
+    for name, df in tables.items():
+        df.sparkSession.sql(f"CREATE OR REPLACE VIEW {quote(name)} AS SELECT * FROM {quote(versions[name])}")
 
 
 def current_version(spark: SparkSession, name: str) -> str | None:

@@ -15,7 +15,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sessionworks.warehouse.publish import publish, quote, split_name, table_kind
+from sessionworks.warehouse.publish import current_version, publish, quote, split_name, table_kind
+
+#: Old bytes per new file. Merged files compress better, so it is well above the size that new files should have.
+COMPACT_FILE_BYTES = 256 << 20
 
 
 def ddl_columns(schema: T.StructType) -> str:
@@ -199,6 +202,36 @@ def row_checksum(df: DataFrame) -> tuple[int, int]:
     return int(row["rows"]), int(row["checksum"])
 
 
+def data_files(table: DataFrame) -> tuple[int, int]:
+    """``(files, bytes)`` of the data files that hold a table's rows."""
+    files = table.select("_metadata.file_path", "_metadata.file_size").distinct()
+    return tuple(files.agg(F.count("*"), F.coalesce(F.sum("file_size"), F.lit(0))).first())
+
+
+def compact_table(spark: SparkSession, name: str, file_bytes: int = COMPACT_FILE_BYTES) -> DataFrame:
+    """Rewrite a published table into files of about ``file_bytes``, all or nothing.
+
+    Returns one row: ``rows, files_before, files_after, bytes_after``. Small
+    files are read together by one task, so no row is shuffled. The new files
+    are shown only after their rows proved equal to the old ones; the old
+    version stays until :func:`sessionworks.warehouse.publish.prune_versions`.
+    """
+    _as_published(spark, name)
+    columns = spark.table(name).columns
+    old = spark.table(current_version(spark, name))
+    files_before, size = data_files(old)
+    old = old.select(*columns)
+
+    def unchanged(version: DataFrame) -> None:
+        if not same_rows(old, version):
+            raise RuntimeError(f"the compacted copy of {name} differs from it")
+
+    new = publish(old.coalesce(max(1, size // file_bytes)), name, checks=[unchanged])
+    files_after, bytes_after = data_files(spark.table(current_version(spark, name)))
+    row = (new.count(), files_before, files_after, bytes_after)
+    return spark.createDataFrame([row], "rows long, files_before long, files_after long, bytes_after long")
+
+
 def archive_table(spark: SparkSession, name: str, archive_namespace: str = "archive") -> DataFrame:
     """Move a table into the archive namespace: copy, prove the copy equal, then drop the source.
 

@@ -13,6 +13,7 @@ RAW_TABLES = [
     "user_session_channel",
     "session_timestamp",
     "session_transaction",
+    "session_end",
     "payments",
     "name_gender_lines",
 ]

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from sessionworks import jobs
-from sessionworks.plans import activity, channels, cohorts, payments, revenue
+from sessionworks.plans import activity, buyers, channels, cohorts, payments, revenue, visits
 from tests.sqlcheck import assert_same
 
 REPORTS = {
@@ -66,6 +66,15 @@ REPORTS = {
     "late_arrivals_by_day": (jobs.late_arrivals_by_day, payments.LATE_ARRIVALS_BY_DAY_SQL, False),
     "shop_name_like": (jobs.shop_name_like, payments.SHOP_NAME_LIKE_SQL, False),
     "shop_name_ilike": (jobs.shop_name_ilike, payments.SHOP_NAME_ILIKE_SQL, False),
+    "session_length_by_channel": (jobs.session_length_by_channel, visits.SESSION_LENGTH_BY_CHANNEL_SQL, False),
+    "peak_concurrent_sessions": (jobs.peak_concurrent_sessions, visits.PEAK_CONCURRENT_SESSIONS_SQL, False),
+    "channel_traffic_alerts": (jobs.channel_traffic_alerts, visits.CHANNEL_TRAFFIC_ALERTS_SQL, False),
+    "channel_attribution": (jobs.channel_attribution, visits.CHANNEL_ATTRIBUTION_SQL, False),
+    "payment_last_visit": (jobs.payment_last_visit, visits.PAYMENT_LAST_VISIT_SQL, False),
+    "rfm_segments": (jobs.rfm_segments, buyers.RFM_SEGMENTS_SQL, False),
+    "shop_affinity": (jobs.shop_affinity, buyers.SHOP_AFFINITY_SQL, False),
+    "revenue_reconciliation": (jobs.revenue_reconciliation, revenue.REVENUE_RECONCILIATION_SQL, False),
+    "payments_history": (jobs.payments_history, payments.PAYMENTS_HISTORY_SQL, False),
 }
 
 
