@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sessionworks.llm.batches import group_starts, whole_groups
-from sessionworks.llm.components import checkpointed, connected_components
+from sessionworks.operators.components import checkpointed, connected_components
 
 MIN_COSINE = 0.98
 TABLES = 24
