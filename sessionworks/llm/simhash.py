@@ -69,10 +69,11 @@ def fingerprint_column(text, shingle_words: int = SHINGLE_WORDS):
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """``(doc_id, text_hash, fingerprint, component_id)`` for every row of ``docs``.
+    """``(doc_id, text_hash, fingerprint, component, component_id)`` for every row of ``docs``.
 
-    ``fingerprint`` is a signed long; ``component_id`` is the smallest
-    ``doc_id`` reachable over links, the row's own included. NULL and empty
+    ``fingerprint`` is a signed long; ``component`` is the smallest one
+    reachable over links and tells groups apart; ``component_id`` is the
+    smallest ``doc_id`` of the group, which groups share if ids repeat. NULL and empty
     texts have fingerprint zero and are linked like any other. A repeated row
     keeps its own row in the result. A NULL ``doc_id`` never names a group
     unless no member has an id. Other columns of ``docs`` are not read.
@@ -86,8 +87,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
         "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component")
     )
     named = member.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    names = member.join(named, "component").select("fingerprint", "component_id")
-    return rows.join(names, "fingerprint").select("doc_id", "text_hash", "fingerprint", "component_id")
+    names = member.join(named, "component").select("fingerprint", "component", "component_id")
+    return rows.join(names, "fingerprint").select("doc_id", "text_hash", "fingerprint", "component", "component_id")
 
 
 def without_near_duplicates(
@@ -95,14 +96,15 @@ def without_near_duplicates(
 ) -> DataFrame:
     """``docs`` with one row of each group of near-duplicates: one with the group's smallest ``doc_id``.
 
-    All columns are kept. If several rows have that id, the text with the
-    smallest hash stays, and one of the rows that repeat both.
+    All columns are kept. If several rows of the group have that id, the text
+    with the smallest hash stays, and one of the rows that repeat both. Groups
+    whose documents have the same ids, or none, each keep their own row.
     """
     found = checkpointed(near_duplicates(docs, shingle_words, max_bits))
-    rows = found.groupBy("doc_id", "text_hash", "component_id").agg(F.count("*").alias("n"))
+    rows = found.groupBy("doc_id", "text_hash", "component", "component_id").agg(F.count("*").alias("n"))
     named = rows.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    first = named.groupBy("component_id").agg(F.min("text_hash").alias("first_hash")).withColumnRenamed("component_id", "c")
-    rows = rows.join(first, F.col("component_id").eqNullSafe(F.col("c")))
+    first = named.groupBy("component").agg(F.min("text_hash").alias("first_hash"))
+    rows = rows.join(first, "component")
     kept = F.col("doc_id").eqNullSafe(F.col("component_id")) & (F.col("text_hash") == F.col("first_hash"))
     repeated = join_rows(docs, rows.where(kept & (F.col("n") > 1)), "left_semi").dropDuplicates(["doc_id", "text"])
     return join_rows(docs, rows.where(~kept | (F.col("n") > 1)), "left_anti").union(repeated)

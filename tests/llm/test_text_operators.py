@@ -70,6 +70,13 @@ def test_near_duplicates_match_all_pairs(spark, odd_texts):
     assert sorted(-1 if r.doc_id is None else r.doc_id for r in kept.collect()) == sorted(-1 if x is None else x for x in first.values())
 
 
+def test_groups_with_the_same_or_no_ids_each_keep_a_row(spark, words):
+    a, b, c, d = (" ".join(words[i : i + 60]) for i in (0, 60, 120, 180))
+    rows = [(1, a), (2, a.upper()), (1, b), (3, b.upper()), (None, c), (None, c), (None, d), (None, a)]
+    kept = simhash.without_near_duplicates(docs_of(spark, rows)).collect()
+    assert Counter((r.doc_id, r.text) for r in kept) == Counter([(1, a), (1, b), (None, c), (None, d)])
+
+
 def test_trie_join_links_dense_groups():
     rng = np.random.default_rng(3)
     centre = rng.integers(0, 2**63, dtype=np.uint64)
