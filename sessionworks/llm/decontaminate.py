@@ -2,6 +2,7 @@
 
 Words are turned into a template: numbers, capitalised names and units of
 measurement become typed placeholders, everything else its lower-case form.
+A single letter is a unit only directly after a number.
 Documents and items are joined on the hashes of windows of template words. A
 match must then pass a slot check: along one alignment of item and document, a
 value of the item always stands for the same value in the document and the
@@ -23,7 +24,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -44,34 +45,39 @@ UNITS = frozenset(
     day days week weeks month months year years kmh mph c f k celsius fahrenheit kelvin w kw kwh v a j kj n pa bar
     percent euro euros dollar dollars cent cents usd eur gbp""".split()
 )
+#: What a word is: in its third code, the lowest bit says that it is a slot.
+PLAIN, SLOT, LETTER_UNIT, NUMBER = 0, 1, 2, 3
+UNIT_HASH = np.uint64(xxhash.xxh64_intdigest("#unit"))
 FACTORS = np.array([pow(0x9E3779B97F4A7C15, i + 1, 1 << 64) for i in range(64)], np.uint64)
 WORDS_REMEMBERED = 200_000
 LONGEST_REMEMBERED = 64
 WINDOW = (
     T.StructType()
     .add("windows", T.IntegerType())
+    .add("open_windows", T.IntegerType())
     .add("start", T.IntegerType())
+    .add("open", T.BooleanType())
     .add("kind", T.IntegerType())
     .add("hash", T.LongType())
     .add("slots", T.ArrayType(T.StringType()))
 )
-WINDOW_ARROW = [pa.int32(), pa.int32(), pa.int32(), pa.int64(), pa.list_(pa.string())]
+WINDOW_ARROW = [pa.int32(), pa.int32(), pa.int32(), pa.bool_(), pa.int32(), pa.int64(), pa.list_(pa.string())]
 
 
 class _Codes(dict):
-    """Word to ``(plain hash, template hash, is a slot)``."""
+    """Word to ``(plain hash, template hash, what it is)``."""
 
     def __missing__(self, word: str) -> tuple[int, int, int]:
         low = word.lower()
         if word[0].isdigit():
-            kind = "#number"
+            kind, role = "#number", NUMBER
         elif low in UNITS:
-            kind = "#unit"
+            kind, role = ("#unit", SLOT) if len(low) > 1 else (low, LETTER_UNIT)
         elif len(word) > 1 and word[0].isupper() and word[1:].islower():
-            kind = "#name"
+            kind, role = "#name", SLOT
         else:
-            kind = low
-        found = xxhash.xxh64_intdigest(low), xxhash.xxh64_intdigest(kind), int(kind[0] == "#")
+            kind, role = low, PLAIN
+        found = xxhash.xxh64_intdigest(low), xxhash.xxh64_intdigest(kind), role
         if len(self) >= WORDS_REMEMBERED:
             self.clear()
         if len(word) <= LONGEST_REMEMBERED:
@@ -82,13 +88,20 @@ class _Codes(dict):
 _CODES = _Codes()
 
 
-def window_hashes(words: list[str], size: int = WINDOW_WORDS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Plain hashes, template hashes and numbers of slots of all windows; a shorter text is one window."""
-    if not words:
-        return np.empty(0, np.uint64), np.empty(0, np.uint64), np.empty(0, np.int64)
+def word_codes(words: list[str]) -> np.ndarray:
+    """A row ``(plain hash, template hash, is a slot)`` for each word of a text."""
     codes = np.array([_CODES[w] for w in words], np.uint64)
-    size = min(size, len(words))
-    count = len(words) - size + 1
+    role = codes[:, 2]
+    units = np.flatnonzero((role[1:] == LETTER_UNIT) & (role[:-1] == NUMBER)) + 1
+    codes[units, 1] = UNIT_HASH
+    role &= np.uint64(1)
+    role[units] = 1
+    return codes
+
+
+def window_hashes(codes: np.ndarray, size: int = WINDOW_WORDS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Plain hashes, template hashes and numbers of slots of all windows of ``size`` words."""
+    count = len(codes) - size + 1
     total = np.zeros((count, 3), np.uint64)
     for i in range(size):
         part = codes[i : i + count]
@@ -98,22 +111,29 @@ def window_hashes(words: list[str], size: int = WINDOW_WORDS) -> tuple[np.ndarra
 
 
 def text_windows(text: str | None, size: int, keep: np.ndarray | None = None) -> list[tuple]:
-    """``(windows, start, kind, hash, slots)`` of a text's windows; kind 0 is plain, kind 1 a template with slots.
+    """``(windows, open_windows, start, open, kind, hash, slots)`` of a text's windows; a shorter text is one window.
 
-    ``windows`` is the text's number of windows. ``keep`` is a table of bits by
-    the lowest bits of the hash; windows whose bit is clear are left out.
+    Kind 0 is plain, kind 1 a template with slots. A window is open if it has
+    enough plain words to be found with other values; ``windows`` and
+    ``open_windows`` are the text's numbers of them. ``keep`` is a table of
+    bits by the lowest bits of the hash; windows whose bit is clear are left out.
     """
     words = WORDS.findall(text or "")
-    plain, template, slots = window_hashes(words, size)
+    if not words:
+        return []
+    codes = word_codes(words)
     size = min(size, len(words))
+    plain, template, slots = window_hashes(codes, size)
+    is_open = size - slots >= min(MIN_PLAIN, size)
+    open_windows = int(is_open.sum())
     found = []
     for kind, hashes in enumerate((plain, template)):
-        wanted = np.ones(len(hashes), bool) if kind == 0 else (slots > 0) & (size - slots >= min(MIN_PLAIN, size))
+        wanted = np.ones(len(hashes), bool) if kind == 0 else (slots > 0) & is_open
         if keep is not None:
             wanted &= keep[(hashes & np.uint64(len(keep) - 1)).astype(np.int64)]
         for i in np.flatnonzero(wanted).tolist():
-            values = [w.lower() for w in words[i : i + size] if _CODES[w][2]] if kind else None
-            found.append((len(plain), i, kind, int(hashes[i].view(np.int64)), values))
+            values = [words[j].lower() for j in (i + np.flatnonzero(codes[i : i + size, 2])).tolist()] if kind else None
+            found.append((len(plain), open_windows, i, bool(is_open[i]), kind, int(hashes[i].view(np.int64)), values))
     return found
 
 
@@ -142,7 +162,8 @@ def contaminated(
 
     ``docs`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and
     ``text``; other columns are not read. ``share`` is the part of the item's
-    windows found in the document, at least ``min_share``; ``reworded`` is
+    windows found in the document, at least ``min_share``: of all, or of those
+    that can be found with other values, whichever is more. ``reworded`` is
     true if it was only reached with changed numbers, names or units. NULL and
     empty texts hold nothing and are found nowhere; an item with fewer words
     than a window is only found in a text of just those words. ``text_hash``
@@ -150,27 +171,32 @@ def contaminated(
     apart; repeated rows give one result.
     """
     items = benchmark.select("item_id", "text", F.xxhash64("text").alias("item_hash")).distinct()
-    items = windows_of(items, window_words).toDF("item_id", "item_hash", "windows", "item_start", "kind", "hash", "item_slots")
+    items = windows_of(items, window_words).withColumnsRenamed({"start": "item_start", "slots": "item_slots"})
     items = checkpointed(items)
     bits = items.select(F.col("hash").bitwiseAND(F.lit(FILTER_BITS - 1)).cast("int")).distinct()
     keep = np.zeros(FILTER_BITS, bool)
     keep[[r[0] for r in bits.collect()]] = True
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
-    found = windows_of(texts, window_words, np.packbits(keep).tobytes()).drop("windows")
-    pair = ["doc_id", "text_hash", "item_id", "item_hash", "windows"]
+    found = windows_of(texts, window_words, np.packbits(keep).tobytes()).drop("windows", "open_windows", "open")
+    pair = ["doc_id", "text_hash", "item_id", "item_hash", "windows", "open_windows"]
     matches = found.join(broadcast_bounded(items), ["kind", "hash"]).groupBy(
         *pair, "kind", (F.col("start") - F.col("item_start")).alias("shift")
     )
     slots = F.arrays_zip(F.col("item_slots").alias("item"), F.col("slots").alias("doc"))
     matches = matches.agg(
-        F.collect_set("item_start").alias("starts"), F.array_distinct(F.flatten(F.collect_set(slots))).alias("values")
+        F.collect_set(F.struct("item_start", "open")).alias("starts"), F.array_distinct(F.flatten(F.collect_set(slots))).alias("values")
     )
     values = F.size("values")
     one_to_one = (F.size(F.array_distinct("values.item")) == values) & (F.size(F.array_distinct("values.doc")) == values)
-    matches = matches.where((F.col("kind") == 0) | one_to_one).select(*pair, "kind", F.explode("starts").alias("start"))
-    share = F.count_distinct("start") / F.col("windows")
-    plain = F.size(F.collect_set(F.when(F.col("kind") == 0, F.col("start")))) / F.col("windows")
-    result = matches.groupBy(*pair).agg(share.alias("share"), (plain < min_share).alias("reworded"))
+    matches = matches.where((F.col("kind") == 0) | one_to_one).select(*pair, "kind", F.inline("starts"))
+
+    def share(counted: Column) -> Column:
+        among_all = F.size(F.collect_set(F.when(counted, F.col("item_start")))) / F.col("windows")
+        among_open = F.size(F.collect_set(F.when(counted & F.col("open"), F.col("item_start"))))
+        return F.greatest(among_all, F.try_divide(among_open, F.col("open_windows")))
+
+    reworded = share(F.col("kind") == 0) < min_share
+    result = matches.groupBy(*pair).agg(share(F.lit(True)).alias("share"), reworded.alias("reworded"))
     return result.where(F.col("share") >= min_share).select("doc_id", "text_hash", "item_id", "share", "reworded")
 
 

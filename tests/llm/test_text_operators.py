@@ -195,6 +195,22 @@ def test_benchmark_items_with_other_values(spark):
     assert sorted(r.doc_id for r in kept.collect()) == [1, 4, 5, 6, 7]
 
 
+def leaks(spark, pairs):
+    """Documents that hold the item of the same number, by number: whether only with other values."""
+    docs = docs_of(spark, [(i, doc) for i, (_, doc) in enumerate(pairs)])
+    items = spark.createDataFrame([(i, item) for i, (item, _) in enumerate(pairs)], "item_id long, text string")
+    return {r.doc_id: r.reworded for r in decontaminate.contaminated(docs, items).collect() if r.doc_id == r.item_id}
+
+
+def test_articles_are_no_units_and_crowded_windows_do_not_count(spark):
+    bags = "Anna buys a 5 kg bag and a 3 kg bag for 12 euros", "Peter buys a 7 kg bag and a 4 kg bag for 15 euros"
+    amps = "the old fuse in this house breaks at 16 A or above", "the old fuse in this house breaks at 20 V or above"
+    start = "please add up all of the numbers in this row"
+    rows = f"{start} {' '.join(map(str, range(10, 50)))}", f"{start} {' '.join(map(str, range(60, 100)))}"
+    other = rows[0], "these were the days " + " ".join(map(str, range(60, 100)))
+    assert leaks(spark, [bags, amps, rows, other]) == {0: True, 1: True, 2: False}
+
+
 def test_shards_are_even_and_slots_gapless(spark, odd_texts):
     rows = sharding.assign_shards(docs_of(spark, odd_texts * 3 + [(7, "same")] * 500), 7).collect()
     slots = {}
