@@ -5,9 +5,10 @@ measurement become typed placeholders, everything else its lower-case form.
 A single letter is a unit only directly after a number.
 Documents and items are joined on the hashes of windows of template words. A
 match must then pass a slot check: along one alignment of item and document, a
-value of the item always stands for the same value in the document and the
-other way round, as it does in a question with new parameters and does not in
-unrelated text of the same shape.
+value of the item always stands for the same value in the document, as it does
+in a question with new parameters and does not in unrelated text of the same
+shape. For names and units it also holds the other way round; two numbers may
+well become the same one.
 
 The same join runs on windows of plain lower-case words, where there is
 nothing to check, so a copy in another case is found too.
@@ -187,8 +188,9 @@ def contaminated(
         F.collect_set(F.struct("item_start", "open")).alias("starts"), F.array_distinct(F.flatten(F.collect_set(slots))).alias("values")
     )
     values = F.size("values")
-    one_to_one = (F.size(F.array_distinct("values.item")) == values) & (F.size(F.array_distinct("values.doc")) == values)
-    matches = matches.where((F.col("kind") == 0) | one_to_one).select(*pair, "kind", F.inline("starts"))
+    others = F.filter("values", lambda v: ~v["item"].rlike(r"^\p{N}"))
+    consistent = (F.size(F.array_distinct("values.item")) == values) & (F.size(F.array_distinct(others["doc"])) == F.size(others))
+    matches = matches.where((F.col("kind") == 0) | consistent).select(*pair, "kind", F.inline("starts"))
 
     def share(counted: Column) -> Column:
         among_all = F.size(F.collect_set(F.when(counted, F.col("item_start")))) / F.col("windows")

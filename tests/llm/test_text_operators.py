@@ -211,6 +211,13 @@ def test_articles_are_no_units_and_crowded_windows_do_not_count(spark):
     assert leaks(spark, [bags, amps, rows, other]) == {0: True, 1: True, 2: False}
 
 
+def test_two_numbers_may_become_the_same(spark):
+    item = "Anna has 3 red apples and 5 green ones while Peter has none of them"
+    numbers = item.replace("3", "4").replace("5", "4").replace("Anna", "Maria").replace("Peter", "Paul")
+    names = item.replace("3", "4").replace("Anna", "Maria").replace("Peter", "Maria")
+    assert leaks(spark, [(item, numbers), (item, names)]) == {0: True}
+
+
 def test_shards_are_even_and_slots_gapless(spark, odd_texts):
     rows = sharding.assign_shards(docs_of(spark, odd_texts * 3 + [(7, "same")] * 500), 7).collect()
     slots = {}
