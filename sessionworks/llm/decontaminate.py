@@ -20,7 +20,7 @@ document windows before the join.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -54,6 +54,7 @@ WORDS_REMEMBERED = 200_000
 LONGEST_REMEMBERED = 64
 WINDOW = (
     T.StructType()
+    .add("words", T.IntegerType())
     .add("windows", T.IntegerType())
     .add("open_windows", T.IntegerType())
     .add("start", T.IntegerType())
@@ -62,7 +63,7 @@ WINDOW = (
     .add("hash", T.LongType())
     .add("slots", T.ArrayType(T.StringType()))
 )
-WINDOW_ARROW = [pa.int32(), pa.int32(), pa.int32(), pa.bool_(), pa.int32(), pa.int64(), pa.list_(pa.string())]
+WINDOW_ARROW = [pa.int32(), pa.int32(), pa.int32(), pa.int32(), pa.bool_(), pa.int32(), pa.int64(), pa.list_(pa.string())]
 
 
 class _Codes(dict):
@@ -111,34 +112,37 @@ def window_hashes(codes: np.ndarray, size: int = WINDOW_WORDS) -> tuple[np.ndarr
     return total[:, 0], total[:, 1], total[:, 2].astype(np.int64)
 
 
-def text_windows(text: str | None, size: int, keep: np.ndarray | None = None) -> list[tuple]:
-    """``(windows, open_windows, start, open, kind, hash, slots)`` of a text's windows; a shorter text is one window.
+def text_windows(text: str | None, size: int, shorter: Sequence[int] = (), keep: np.ndarray | None = None) -> list[tuple]:
+    """``(words, windows, open_windows, start, open, kind, hash, slots)`` of a text's windows of ``size`` words.
 
-    Kind 0 is plain, kind 1 a template with slots. A window is open if it has
-    enough plain words to be found with other values; ``windows`` and
-    ``open_windows`` are the text's numbers of them. ``keep`` is a table of
-    bits by the lowest bits of the hash; windows whose bit is clear are left out.
+    A text with fewer words is one window. Windows of the ``shorter`` sizes
+    come in addition; ``words`` is a window's size. Kind 0 is plain, kind 1 a
+    template with slots. A window is open if it has enough plain words to be
+    found with other values; ``windows`` and ``open_windows`` are the text's
+    numbers of them at that size. ``keep`` is a table of bits by the lowest
+    bits of the hash; windows whose bit is clear are left out.
     """
     words = WORDS.findall(text or "")
     if not words:
         return []
     codes = word_codes(words)
-    size = min(size, len(words))
-    plain, template, slots = window_hashes(codes, size)
-    is_open = size - slots >= min(MIN_PLAIN, size)
-    open_windows = int(is_open.sum())
+    longest = min(size, len(words))
     found = []
-    for kind, hashes in enumerate((plain, template)):
-        wanted = np.ones(len(hashes), bool) if kind == 0 else (slots > 0) & is_open
-        if keep is not None:
-            wanted &= keep[(hashes & np.uint64(len(keep) - 1)).astype(np.int64)]
-        for i in np.flatnonzero(wanted).tolist():
-            values = [words[j].lower() for j in (i + np.flatnonzero(codes[i : i + size, 2])).tolist()] if kind else None
-            found.append((len(plain), open_windows, i, bool(is_open[i]), kind, int(hashes[i].view(np.int64)), values))
+    for size in [longest, *(n for n in shorter if n < longest)]:
+        plain, template, slots = window_hashes(codes, size)
+        is_open = size - slots >= min(MIN_PLAIN, size)
+        counts = size, len(plain), int(is_open.sum())
+        for kind, hashes in enumerate((plain, template)):
+            wanted = np.ones(len(hashes), bool) if kind == 0 else (slots > 0) & is_open
+            if keep is not None:
+                wanted &= keep[(hashes & np.uint64(len(keep) - 1)).astype(np.int64)]
+            for i in np.flatnonzero(wanted).tolist():
+                values = [words[j].lower() for j in (i + np.flatnonzero(codes[i : i + size, 2])).tolist()] if kind else None
+                found.append((*counts, i, bool(is_open[i]), kind, int(hashes[i].view(np.int64)), values))
     return found
 
 
-def windows_of(texts: DataFrame, size: int, filter_bits: bytes | None = None) -> DataFrame:
+def windows_of(texts: DataFrame, size: int, shorter: Sequence[int] = (), filter_bits: bytes | None = None) -> DataFrame:
     """The rows of :func:`text_windows` beside every other column of ``texts``, for its column ``text``."""
     others = [c for c in texts.columns if c != "text"]
     schema = T.StructType([texts.schema[c] for c in others] + WINDOW.fields)
@@ -146,7 +150,7 @@ def windows_of(texts: DataFrame, size: int, filter_bits: bytes | None = None) ->
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keep = None if filter_bits is None else np.unpackbits(np.frombuffer(filter_bits, np.uint8)).astype(bool)
         for batch in batches:
-            found = [(i, *w) for i, text in enumerate(batch["text"].to_pylist()) for w in text_windows(text, size, keep)]
+            found = [(i, *w) for i, text in enumerate(batch["text"].to_pylist()) for w in text_windows(text, size, shorter, keep)]
             if found:
                 row, *columns = zip(*found, strict=True)
                 kept = batch.select(others).take(pa.array(row))
@@ -167,7 +171,7 @@ def contaminated(
     that can be found with other values, whichever is more. ``reworded`` is
     true if it was only reached with changed numbers, names or units. NULL and
     empty texts hold nothing and are found nowhere; an item with fewer words
-    than a window is only found in a text of just those words. ``text_hash``
+    than a window is found wherever all its words stand together. ``text_hash``
     is Spark's xxhash64 of the text and tells rows with a repeated ``doc_id``
     apart; repeated rows give one result.
     """
@@ -177,8 +181,9 @@ def contaminated(
     bits = items.select(F.col("hash").bitwiseAND(F.lit(FILTER_BITS - 1)).cast("int")).distinct()
     keep = np.zeros(FILTER_BITS, bool)
     keep[[r[0] for r in bits.collect()]] = True
+    shorter = [r[0] for r in items.where(F.col("words") < window_words).select("words").distinct().collect()]
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
-    found = windows_of(texts, window_words, np.packbits(keep).tobytes()).drop("windows", "open_windows", "open")
+    found = windows_of(texts, window_words, shorter, np.packbits(keep).tobytes()).drop("words", "windows", "open_windows", "open")
     pair = ["doc_id", "text_hash", "item_id", "item_hash", "windows", "open_windows"]
     matches = found.join(broadcast_bounded(items), ["kind", "hash"]).groupBy(
         *pair, "kind", (F.col("start") - F.col("item_start")).alias("shift")

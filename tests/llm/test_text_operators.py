@@ -218,6 +218,13 @@ def test_two_numbers_may_become_the_same(spark):
     assert leaks(spark, [(item, numbers), (item, names)]) == {0: True}
 
 
+def test_short_items_are_found_inside_documents(spark):
+    around = "some words before it {} and some more words after it"
+    river, root = "Which river flows through Paris", "what is the square root of 49"
+    pairs = [(river, around.format(river)), (root, around.format(root.replace("49", "81"))), (river, river), (river, around.format("which river"))]
+    assert leaks(spark, pairs) == {0: False, 1: True, 2: False}
+
+
 def test_shards_are_even_and_slots_gapless(spark, odd_texts):
     rows = sharding.assign_shards(docs_of(spark, odd_texts * 3 + [(7, "same")] * 500), 7).collect()
     slots = {}
