@@ -19,9 +19,8 @@ from pyspark.sql import functions as F
 from sessionworks.operators.components import checkpointed
 
 DAMPING = 0.85
-ROUNDS = 12
-#: Least distrust that counts as evidence against a host.
-MIN_DISTRUST = 1e-12
+#: Ranks are final once a step changes none of them by more than this part of it.
+TOLERANCE = 1e-6
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 AFTER_SCHEME = r"(?s)^.*?://"
 
@@ -37,7 +36,7 @@ def url_path(url):
     return F.coalesce(F.regexp_extract(url, AFTER_SCHEME + r"[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
-def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]], rounds: int = ROUNDS) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]]) -> DataFrame:
     """``(page_id, host, path, rule, verdict, trust, distrust)`` for every row of ``pages``.
 
     ``pages`` has ``page_id``, ``url`` and ``html``; other columns are not
@@ -63,16 +62,15 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]], rounds:
         )
     )
     links = checkpointed(host_links(pages))
-    trust = personal_rank(links.select("source", "target", "weight"), hosts.select("host", F.col("trusted").alias("seed")), rounds)
+    trust = personal_rank(links.select("source", "target", "weight"), hosts.select("host", F.col("trusted").alias("seed")))
     backwards = links.select(F.col("target").alias("source"), F.col("source").alias("target"), "weight")
-    distrust = personal_rank(backwards, hosts.select("host", F.col("blocked").alias("seed")), rounds)
+    distrust = personal_rank(backwards, hosts.select("host", F.col("blocked").alias("seed")))
     scores = hosts.select("host").join(trust.withColumnRenamed("rank", "trust"), "host", "left")
     scores = scores.join(distrust.withColumnRenamed("rank", "distrust"), "host", "left")
     scored = judged.join(scores, "host", "left").withColumns(
         {x: F.coalesce(x, F.lit(0.0)) for x in ("trust", "distrust")}
     )
-    against = (F.col("distrust") > F.col("trust")) & (F.col("distrust") >= MIN_DISTRUST)
-    verdict = F.coalesce("rule_verdict", F.when(against, "block").otherwise("allow"))
+    verdict = F.coalesce("rule_verdict", F.when(F.col("distrust") > F.col("trust"), "block").otherwise("allow"))
     return scored.select("page_id", "host", "path", "rule", verdict.alias("verdict"), "trust", "distrust")
 
 
@@ -101,13 +99,14 @@ def host_links(pages: DataFrame) -> DataFrame:
     return counted.join(totals, "source").select("source", "target", (F.col("n") / F.col("total")).alias("weight"))
 
 
-def personal_rank(links: DataFrame, seeds: DataFrame, rounds: int = ROUNDS, damping: float = DAMPING) -> DataFrame:
+def personal_rank(links: DataFrame, seeds: DataFrame, damping: float = DAMPING) -> DataFrame:
     """``(host, rank)`` of every host reached from the seeds by a walk that returns to them.
 
     ``links`` has ``source``, ``target`` and ``weight``; ``seeds`` has ``host``
     and ``seed``, scaled here to sum to one. Ranks over links are summed per
     target and task before the shuffle, so a much linked host is no hot spot.
-    A walk that reaches a host without links ends there. Without seeds the
+    A walk that reaches a host without links ends there. Steps go on until no
+    further host is reached and the ranks stop changing. Without seeds the
     result is empty.
     """
     outgoing = links.groupBy("source").agg(F.sum("weight").alias("out"))
@@ -119,10 +118,14 @@ def personal_rank(links: DataFrame, seeds: DataFrame, rounds: int = ROUNDS, damp
     if total is None or links.isEmpty():
         return start
     rank = start
-    back = start.select("host", (F.col("rank") * (1 - damping)).alias("rank"))
-    for _ in range(rounds):
+    back = start.select("host", (F.col("rank") * (1 - damping)).alias("rank"), F.lit(0.0).alias("before"))
+    while True:
         moved = links.join(rank, links["source"] == rank["host"]).select(
-            F.col("target").alias("host"), (F.col("weight") * F.col("rank") * damping).alias("rank")
+            F.col("target").alias("host"), (F.col("weight") * F.col("rank") * damping).alias("rank"), F.lit(0.0).alias("before")
         )
-        rank = checkpointed(moved.union(back).groupBy("host").agg(F.sum("rank").alias("rank")))
-    return rank
+        before = rank.select("host", F.lit(0.0).alias("rank"), F.col("rank").alias("before"))
+        sums = moved.union(back).union(before).groupBy("host").agg(F.sum("rank").alias("rank"), F.sum("before").alias("before"))
+        sums = checkpointed(sums)
+        rank = sums.select("host", "rank")
+        if sums.where(F.abs(F.col("rank") - F.col("before")) > TOLERANCE * F.col("rank")).isEmpty():
+            return rank

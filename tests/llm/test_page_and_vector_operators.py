@@ -74,6 +74,26 @@ def test_url_rules_and_link_trust(spark):
     assert url_filter.judge_urls(pages_of(spark, []), rules).count() == 0
 
 
+def test_distrust_reaches_hosts_far_from_its_seed(spark):
+    rows = [(0, "http://h0.net/", "")]
+    for i in range(1, 16):
+        back = f'<a href="http://h{i - 1}.net/">x</a>'
+        rows += [(i, f"http://h{i}.net/", back), *((100 * i + k, f"http://h{i}-{k}.net/", back) for k in range(9))]
+    found = url_filter.judge_urls(pages_of(spark, rows), [("block", "h0.net", "/")]).collect()
+    assert {r.verdict for r in found} == {"block"} and 0 < min(r.distrust for r in found) < 1e-15
+
+
+def test_ranks_of_a_ring_are_final(spark):
+    links = [("a", "b", 1.0), ("b", "c", 0.5), ("b", "a", 0.5), ("c", "a", 1.0)]
+    found = url_filter.personal_rank(
+        spark.createDataFrame(links, "source string, target string, weight double"),
+        spark.createDataFrame([("a", 1.0), ("b", 0.0)], "host string, seed double"),
+    )
+    moves = np.array([[0, 0.5, 1], [1, 0, 0], [0, 0.5, 0]])
+    expected = np.linalg.solve(np.eye(3) - 0.85 * moves, [0.15, 0, 0])
+    assert np.allclose([r.rank for r in found.orderBy("host").collect()], expected, rtol=1e-5)
+
+
 def test_vector_links_match_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(embedding_dedup, "PIECE_ROWS", 16)
     rng = np.random.default_rng(4)
