@@ -14,13 +14,16 @@ from pyspark.sql import functions as F
 from sessionworks.llm import (
     decontaminate,
     embedding_dedup,
+    infill,
     language_id,
     mixing,
+    resample,
     sharding,
     simhash,
     token_counts,
     toxicity,
     url_filter,
+    vector_search,
     warc,
 )
 from sessionworks.session import run_folder
@@ -130,3 +133,24 @@ def vector_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Verdict on the URL of every page: ``page_id``, ``host``, ``path``, ``rule``, ``verdict``, ``trust``, ``distrust``."""
     return url_filter.judge_urls(_table(spark, tables_dir, "pages"), URL_RULES)
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five nearest embeddings to every fiftieth: ``query_id``, ``rank``, ``vec_id``, ``score`` (their cosine)."""
+    return vector_search.nearest_vectors(_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def document_infills(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fill-in-the-middle form of every document, with checksums of the training text and of the original restored from it.
+
+    Returns ``doc_id``, ``n``, ``form``, ``prefix_chars``, ``middle_chars``, ``output_sha256``, ``restored_sha256``.
+    """
+    rows = infill.infilled(_table(spark, tables_dir, "documents"))
+    sums = infill.checksums(F.col("frames"), F.col("form"))
+    return rows.withColumn("sums", sums).select("doc_id", "n", "form", "prefix_chars", "middle_chars", "sums.*")
+
+
+def document_draw(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Draw of documents that resemble the benchmark: ``doc_id``, ``n_features``, ``weight``, ``score``, ``rank`` (of those drawn)."""
+    ranks = resample.drawn_ranks(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+    return ranks.drop("text_hash")
