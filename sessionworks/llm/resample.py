@@ -192,7 +192,7 @@ def drawn_ranks(
     rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), text_weight(F.col("text"), gains).alias("of"))
     rows = rows.select("doc_id", "text_hash", "of.*", (F.col("of.weight") + gumbel).alias("score"))
     order = [F.desc("score"), F.asc("doc_id"), F.asc("text_hash")]
-    rows = rows.withColumn("long_enough", F.col("n_words") >= min_words)
+    rows = checkpointed(rows.withColumn("long_enough", F.col("n_words") >= min_words))  # ranges are found by reading twice
     # Ranges of the order are ranked by separate tasks; short documents come last.
     placed = checkpointed(rows.repartitionByRange(F.desc("long_enough"), *order).withColumn("part", F.spark_partition_id()))
     sizes = placed.where("long_enough").groupBy("part").agg(F.count("*").alias("n"))
