@@ -52,15 +52,15 @@ def stored_text(text: Column, frame_chars: int = FRAME_CHARS) -> Column:
 def infilled(
     docs: DataFrame, seed: int = SEED, plain_percent: int = PLAIN_PERCENT, spm_percent: int = SPM_PERCENT
 ) -> DataFrame:
-    """``(doc_id, n, form, prefix_chars, middle_chars, frames)`` for every row of ``docs``.
+    """``(doc_id, n, form, prefix_chars, middle_chars, training)`` for every row of ``docs``.
 
     ``n`` are the text's characters. Two cuts are drawn from a hash of seed and
     ``doc_id``, each place with the same chance, borders included, so parts can
     be empty. ``form`` is ``psm`` (prefix, suffix, middle), ``spm`` (suffix,
     prefix, middle; so many per cent of those cut) or ``plain`` for texts left
     as they are: a share of all, and any that is NULL, empty or holds a marker.
-    These have no part lengths. ``frames`` hold the training text, see
-    :func:`joined`. Rows that repeat an id are drawn alike, rows without one as
+    These have no part lengths. ``training`` is the training text: its form and
+    its frames, see :func:`joined`. Rows that repeat an id are drawn alike, rows without one as
     if it was empty. Other columns are not read.
     """
     draws = F.sha2(F.concat(F.lit(f"{seed}:"), F.coalesce(F.col("doc_id").cast("string"), F.lit(""))), 256)
@@ -79,15 +79,15 @@ def infilled(
         "form",
         F.when(moved, F.col("first")).alias("prefix_chars"),
         F.when(moved, F.col("second") - F.col("first")).alias("middle_chars"),
-        _reordered("stored", "form", "first", "second").alias("frames"),
+        _reordered("stored", "form", "first", "second").alias("training"),
     )
 
 
 def _reordered(stored: str, form: str, first: str, second: str) -> Column:
-    @F.pandas_udf("array<binary>")
-    def reorder(stored: pd.DataFrame, forms: pd.Series, first: pd.Series, second: pd.Series) -> pd.Series:
+    @F.pandas_udf("form string, frames array<binary>")
+    def reorder(stored: pd.DataFrame, forms: pd.Series, first: pd.Series, second: pd.Series) -> pd.DataFrame:
         rows = zip(stored["frames"], stored["ends"], forms, first, second, strict=True)
-        return pd.Series([reordered_frames(*row) for row in rows], dtype=object)
+        return pd.DataFrame({"form": forms, "frames": [reordered_frames(*row) for row in rows]})
 
     return reorder(stored, form, first, second)
 
@@ -136,22 +136,22 @@ def checksum(frames: Iterable[bytes]) -> str:
     return digest.hexdigest()
 
 
-def joined(frames: Column) -> Column:
-    """The text in a column of frames."""
+def joined(training: Column) -> Column:
+    """The text of a column of training texts."""
 
     @F.pandas_udf("string")
-    def join(rows: pd.Series) -> pd.Series:
-        return pd.Series([b"".join(map(zstandard.decompress, frames)).decode() for frames in rows], dtype=object)
+    def join(rows: pd.DataFrame) -> pd.Series:
+        return pd.Series([b"".join(map(zstandard.decompress, frames)).decode() for frames in rows["frames"]], dtype=object)
 
-    return join(frames)
+    return join(training)
 
 
-def checksums(frames: Column, form: Column) -> Column:
+def checksums(training: Column) -> Column:
     """``output_sha256`` of a training text, and ``restored_sha256`` of the original text put together from it."""
 
     @F.pandas_udf("output_sha256 string, restored_sha256 string")
-    def both(rows: pd.Series, forms: pd.Series) -> pd.DataFrame:
-        found = [(checksum(r), checksum(original_order(r, f))) for r, f in zip(rows, forms, strict=True)]
+    def both(rows: pd.DataFrame) -> pd.DataFrame:
+        found = [(checksum(r), checksum(original_order(r, f))) for r, f in zip(rows["frames"], rows["form"], strict=True)]
         return pd.DataFrame(found, columns=["output_sha256", "restored_sha256"])
 
-    return both(frames, form)
+    return both(training)

@@ -146,8 +146,7 @@ def document_infills(spark: SparkSession, tables_dir: str) -> DataFrame:
     Returns ``doc_id``, ``n``, ``form``, ``prefix_chars``, ``middle_chars``, ``output_sha256``, ``restored_sha256``.
     """
     rows = infill.infilled(_table(spark, tables_dir, "documents"))
-    sums = infill.checksums(F.col("frames"), F.col("form"))
-    return rows.withColumn("sums", sums).select("doc_id", "n", "form", "prefix_chars", "middle_chars", "sums.*")
+    return rows.withColumn("sums", infill.checksums(F.col("training"))).select("doc_id", "n", "form", "prefix_chars", "middle_chars", "sums.*")
 
 
 def document_draw(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -42,7 +42,8 @@ def odd_docs():
 def test_texts_match_plain_python(spark, odd_docs):
     docs = spark.createDataFrame([(i, t, "n", "f") for i, t in odd_docs], "doc_id long, text string, n string, form string")
     rows = infill.infilled(docs)
-    rows = rows.select("*", infill.joined(F.col("frames")).alias("text"), infill.checksums(F.col("frames"), F.col("form")).alias("sums"))
+    training = F.col("training")
+    rows = rows.select("*", infill.joined(training).alias("text"), infill.checksums(training).alias("sums"))
     got = [(r.doc_id, r.n, r.form, r.prefix_chars, r.middle_chars, r.text, r.sums.output_sha256, r.sums.restored_sha256) for r in rows.collect()]
     want = []
     for i, t in odd_docs:
