@@ -10,12 +10,14 @@ from sessionworks.functions.columns import (
     is_true,
     json_text,
     like_pattern,
+    micros_between,
     month_index,
     month_start,
     month_text,
     parse_timestamp_ntz,
     percent_half_up,
     seconds_between,
+    time_literal,
     utc_to_local,
     week_start,
     weekday_sunday0,
@@ -31,12 +33,14 @@ __all__ = [
     "is_true",
     "json_text",
     "like_pattern",
+    "micros_between",
     "month_index",
     "month_start",
     "month_text",
     "parse_timestamp_ntz",
     "percent_half_up",
     "seconds_between",
+    "time_literal",
     "utc_to_local",
     "week_start",
     "weekday_sunday0",

@@ -7,6 +7,8 @@ independent of the session time zone.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,6 +22,11 @@ def _col(c: ColumnOrName) -> Column:
 # ---------------------------------------------------------------- calendar
 
 
+def time_literal(value: dt.datetime) -> Column:
+    """A UTC moment as ``TIMESTAMP_NTZ``; ``F.lit`` would make it depend on the session time zone."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def month_text(ts: ColumnOrName) -> Column:
     """Calendar month of a timestamp as text ``yyyy-MM``; null for null.
 
@@ -69,10 +76,21 @@ def utc_to_local(ts: ColumnOrName, zone: str) -> Column:
     return F.convert_timezone(F.lit("UTC"), F.lit(zone), _col(ts))
 
 
+def micros_between(start: ColumnOrName, end: ColumnOrName) -> Column:
+    """``end - start`` in whole microseconds.
+
+    Taken from the interval between the two, as ``timestamp_diff`` would read
+    them in the session time zone and lose or gain an hour where clocks change.
+    """
+    gap = _col(end) - _col(start)
+    days, hours, minutes, seconds = (F.extract(F.lit(unit), gap) for unit in ("DAY", "HOUR", "MINUTE", "SECOND"))
+    whole_minutes = (days.cast("long") * 24 + hours) * 60 + minutes
+    return whole_minutes * 60_000_000 + (seconds * 1_000_000).cast("long")
+
+
 def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """``end - start`` in seconds, with the microseconds kept as a fraction."""
-    micros = F.timestamp_diff("MICROSECOND", _col(start), _col(end))
-    return micros.cast("double") / F.lit(1_000_000.0)
+    return micros_between(start, end).cast("double") / F.lit(1_000_000.0)
 
 
 def parse_timestamp_ntz(text: ColumnOrName, pattern: str) -> Column:

@@ -18,7 +18,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sessionworks.functions import month_start, month_text, utc_to_local, week_start, weekday_sunday0
+from sessionworks.functions import month_start, month_text, time_literal, utc_to_local, week_start, weekday_sunday0
 from sessionworks.plans.sessions import session_grains
 
 
@@ -142,7 +142,7 @@ def users_in_month(usc: DataFrame, times: DataFrame, month: str) -> DataFrame:
     uses to skip row groups.
     """
     start, end = month_bounds(month)
-    t = times.filter((F.col("ts") >= F.lit(start)) & (F.col("ts") < F.lit(end)))
+    t = times.filter((F.col("ts") >= time_literal(start)) & (F.col("ts") < time_literal(end)))
     t = t.select("sessionid").distinct()
     users = _owners(usc, True).join(t, "sessionid").select("userid").distinct()
     return users.orderBy("userid")
@@ -227,7 +227,7 @@ def sessions_between(
     end: dt.datetime = dt.datetime(2020, 2, 29, 23, 59, 59, 999999),
 ) -> DataFrame:
     """``day, sessions``: timestamp rows per UTC day with ``start <= ts <= end``."""
-    rows = times.filter(F.col("ts").between(F.lit(start), F.lit(end)))
+    rows = times.filter(F.col("ts").between(time_literal(start), time_literal(end)))
     return rows.groupBy(F.col("ts").cast("date").alias("day")).agg(F.count(F.lit(1)).alias("sessions"))
 
 

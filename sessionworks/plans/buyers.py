@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sessionworks.functions import time_literal
 from sessionworks.operators.components import checkpointed
 from sessionworks.operators.running import running
 from sessionworks.plans.payments import APPROVED_PAYMENTS_SQL, approved_payments
@@ -50,7 +52,8 @@ def _fifth(users: DataFrame, total: int, column: str) -> Column:
     counts = running(users.groupBy(column).agg(F.count("*").alias("n")), [], column, {"up_to": "n"})
     lower = F.col("up_to") - F.col("n")
     begins = counts.agg(*[F.min(F.when(lower * 5 >= k * total, F.col(column))) for k in range(1, 5)]).first()
-    reached = [(F.col(column) >= F.lit(value)).cast("int") for value in begins if value is not None]
+    begins = [time_literal(v) if isinstance(v, dt.datetime) else F.lit(v) for v in begins if v is not None]
+    reached = [(F.col(column) >= value).cast("int") for value in begins]
     return reduce(Column.__add__, reached, F.lit(1))
 
 

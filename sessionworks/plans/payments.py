@@ -16,7 +16,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sessionworks.functions import is_json, json_text, like_pattern, month_text, parse_timestamp_ntz, seconds_between
+from sessionworks.functions import (
+    is_json,
+    json_text,
+    like_pattern,
+    micros_between,
+    month_text,
+    parse_timestamp_ntz,
+    seconds_between,
+    time_literal,
+)
 from sessionworks.operators import latest_per_key
 from sessionworks.operators.versions import ranked_row
 
@@ -67,7 +76,7 @@ def current_payments(
         raise ValueError("columns must be a leading part of the payment columns, through received_at")
     rows = payments.select(*columns)
     if cutoff is not None:
-        rows = rows.filter(F.col("received_at") <= F.lit(cutoff))
+        rows = rows.filter(F.col("received_at") <= time_literal(cutoff))
     return latest_per_key(rows, ["payment_id"], ["received_at"])
 
 
@@ -236,10 +245,10 @@ def payments_snapshot_diff(
     """
     if not old_cutoff < new_cutoff:
         raise ValueError("old_cutoff must be earlier than new_cutoff")
-    rows = payments.select(*PAYMENT_COLUMNS).filter(F.col("received_at") <= F.lit(new_cutoff))
+    rows = payments.select(*PAYMENT_COLUMNS).filter(F.col("received_at") <= time_literal(new_cutoff))
     ranked = ranked_row(PAYMENT_COLUMNS, ["received_at"])
     both = rows.groupBy("payment_id").agg(
-        F.max(F.when(F.col("received_at") <= F.lit(old_cutoff), ranked)).alias("o"),
+        F.max(F.when(F.col("received_at") <= time_literal(old_cutoff), ranked)).alias("o"),
         F.max(ranked).alias("n"),
     )
     changed = both.filter(~F.col("o.row").eqNullSafe(F.col("n.row")))
@@ -342,7 +351,7 @@ def late_arrivals_by_day(payments: DataFrame) -> DataFrame:
     day = F.col("paid_at").cast("date")
     day_end = F.date_add(day, 1).cast("timestamp_ntz")
     late = F.col("received_at") >= day_end
-    micros = F.timestamp_diff("MICROSECOND", day_end, F.col("received_at"))
+    micros = micros_between(day_end, "received_at")
     whole_days = F.floor(micros.cast("double") / F.lit(86_400_000_000.0)).cast("int")
     return payments.groupBy(day.alias("day")).agg(
         F.count(F.lit(1)).alias("rows"),
@@ -356,7 +365,7 @@ def recent_payments(payments: DataFrame, now: dt.datetime | None = None) -> Data
 
     ``now - 1 day < received_at <= now``; the range reaches the Parquet scan.
     """
-    end = F.lit(now) if now is not None else F.convert_timezone(None, F.lit("UTC"), F.current_timestamp())
+    end = time_literal(now) if now is not None else F.convert_timezone(None, F.lit("UTC"), F.current_timestamp())
     start = F.timestamp_add("DAY", F.lit(-1), end)
     return payments.filter((F.col("received_at") > start) & (F.col("received_at") <= end))
 

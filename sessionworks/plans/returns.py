@@ -10,7 +10,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sessionworks.functions import seconds_between
+from sessionworks.functions import seconds_between, time_literal
 from sessionworks.operators.components import checkpointed
 
 HORIZON = dt.timedelta(days=30)
@@ -20,8 +20,8 @@ PERIODS = (7, 30, 90)
 
 def _behaviour(visits: DataFrame, moment: dt.datetime) -> DataFrame:
     """``userid`` and features of the visits before ``moment``."""
-    seen = visits.where(F.col("ts") < F.lit(moment))
-    days_ago = seconds_between("ts", F.lit(moment)) / 86400
+    seen = visits.where(F.col("ts") < time_literal(moment))
+    days_ago = seconds_between("ts", time_literal(moment)) / 86400
     counts = {f"last_{d}": F.count_if(days_ago <= d) for d in PERIODS} | {"ever": F.count("*")}
     users = seen.groupBy("userid").agg(
         F.log1p(F.min(days_ago)).alias("recency"),
@@ -41,10 +41,10 @@ def return_scores(usc: DataFrame, times: DataFrame, cutoff: dt.datetime) -> Data
     the same, or there were none, everybody gets that share, or 0.
     """
     owned = usc.where("userid is not null").select("sessionid", "userid").distinct()
-    visits = owned.join(times.where(F.col("ts") < F.lit(cutoff)).distinct(), "sessionid").select("userid", "ts")
+    visits = owned.join(times.where(F.col("ts") < time_literal(cutoff)).distinct(), "sessionid").select("userid", "ts")
     visits = checkpointed(visits)
     start = cutoff - HORIZON
-    back = visits.where(F.col("ts") >= F.lit(start)).select("userid").distinct().withColumn("came", F.lit(1.0))
+    back = visits.where(F.col("ts") >= time_literal(start)).select("userid").distinct().withColumn("came", F.lit(1.0))
     known = checkpointed(_behaviour(visits, start).join(back, "userid", "left").fillna(0.0, "came"))
     share = known.agg(F.avg("came")).first()[0] or 0.0
     users = _behaviour(visits, cutoff)

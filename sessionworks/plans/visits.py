@@ -8,7 +8,9 @@ a tenth of all visits nor the whole time line has to fit into one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sessionworks.functions import seconds_between
@@ -251,3 +253,75 @@ def linked_accounts(usc: DataFrame) -> DataFrame:
     return owned.select("userid").distinct().join(members, "userid", "left").select(
         "userid", F.coalesce("component", "userid").alias("group_id"), F.coalesce("accounts", F.lit(1)).cast("long").alias("accounts")
     )
+
+
+# ---------------------------------------------------------------- visits of a user
+#
+# Sessions less than half an hour apart belong to one visit. All moments in the
+# same half hour of the clock therefore do, and a user has 48 of those a day. The
+# orders within a user below run over half hours or visits, never over sessions.
+
+VISIT_GAP = dt.timedelta(minutes=30)
+VISIT = ["userid", "visit_start", "visit_end"]
+
+USER_VISITS_SQL = """
+WITH v AS (
+  SELECT DISTINCT userid, sessionid, ts FROM user_session_channel JOIN session_timestamp USING (sessionid)
+  WHERE userid IS NOT NULL AND ts IS NOT NULL
+), b AS (
+  SELECT *, CASE WHEN ts - lag(ts) OVER (PARTITION BY userid ORDER BY ts) <= INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS begins FROM v
+), n AS (SELECT *, SUM(begins) OVER (PARTITION BY userid ORDER BY ts) AS visit_no FROM b)
+SELECT userid, MIN(ts) AS visit_start, MAX(ts) AS visit_end, COUNT(DISTINCT sessionid) AS sessions FROM n GROUP BY userid, visit_no
+"""
+
+
+def user_visits(usc: DataFrame, times: DataFrame) -> DataFrame:
+    """``userid, visit_start, visit_end, sessions``: each user's sessions grouped into visits.
+
+    A visit ends when more than 30 minutes pass without a new session.
+    ``sessions`` are the different ones in it.
+    """
+    rows = user_moments(usc, times)
+    return count_sessions(merged_visits(half_hours(rows)), rows)
+
+
+def user_moments(usc: DataFrame, times: DataFrame) -> DataFrame:
+    """Different ``userid, sessionid, ts`` of sessions with an owner and a time."""
+    owners = usc.where("userid is not null").select("userid", "sessionid").distinct()
+    return owners.join(times.where("ts is not null").distinct(), "sessionid").select("userid", "sessionid", "ts")
+
+
+def _half_hour(moment: str) -> Column:
+    return F.hour(moment) * 2 + F.floor(F.minute(moment) / 30)
+
+
+def half_hours(rows: DataFrame) -> DataFrame:
+    """The first and last moment of each user's half hours, as short visits."""
+    by = [F.to_date("ts"), _half_hour("ts")]
+    return rows.groupBy("userid", *by).agg(F.min("ts").alias("visit_start"), F.max("ts").alias("visit_end")).select(*VISIT)
+
+
+def merged_visits(parts: DataFrame) -> DataFrame:
+    """Visits from parts of visits, joined where no more than 30 minutes lie between them; ``parts`` tells how many each had."""
+    order = Window.partitionBy("userid").orderBy("visit_start", "visit_end")
+    before = F.max("visit_end").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    begins = before.isNull() | (F.col("visit_start") > before + F.lit(VISIT_GAP))
+    numbered = parts.withColumn("begins", begins.cast("int")).withColumn("visit_no", F.sum("begins").over(order))
+    ends = [F.min("visit_start").alias("visit_start"), F.max("visit_end").alias("visit_end"), F.count("*").alias("parts")]
+    return numbered.groupBy("userid", "visit_no").agg(*ends).drop("visit_no")
+
+
+def count_sessions(visits: DataFrame, rows: DataFrame) -> DataFrame:
+    """``visits`` with the number of different sessions in ``rows`` that fall into each.
+
+    Both sides meet in half hours, so the visits of a very busy user are spread over many tasks.
+    """
+    first_day, last_day = F.to_date("visit_start"), F.to_date("visit_end")
+    first = _half_hour("visit_start")
+    last = F.datediff(last_day, first_day) * 48 + _half_hour("visit_end")
+    met = visits.select(*VISIT, first_day.alias("first_day"), F.explode(F.sequence(first, last)).alias("slot"))
+    met = met.select(*VISIT, F.expr("date_add(first_day, cast(slot div 48 as int))").alias("day"), (F.col("slot") % 48).alias("slot"))
+    placed = rows.select(F.col("userid").alias("of"), "sessionid", "ts", F.to_date("ts").alias("on"), _half_hour("ts").alias("at"))
+    same = (F.col("userid") == F.col("of")) & (F.col("day") == F.col("on")) & (F.col("slot") == F.col("at"))
+    found = met.join(placed, same & F.col("ts").between(F.col("visit_start"), F.col("visit_end")))
+    return found.select(*VISIT, "sessionid").distinct().groupBy(*VISIT).agg(F.count("*").alias("sessions"))

@@ -12,10 +12,11 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sessionworks.functions import time_literal
 from sessionworks.warehouse.loads import NO_DAY
 from sessionworks.warehouse.publish import publish, quote, table_kind
 from sessionworks.warehouse.tables import create_table, insert_select
@@ -43,10 +44,10 @@ def reload_late_days(
         known = spark.table(loads)
         last_run = last_run or known.agg(F.max("loaded_up_to")).first()[0]
 
-    arrived = source.where(F.col(received) < F.lit(now))
+    arrived = source.where(F.col(received) < time_literal(now))
     rows = arrived.withColumn("day_of_row", F.coalesce(F.to_date(happened), F.lit(NO_DAY)))
     if last_run is not None:
-        late = rows.where(F.col(received) >= F.lit(last_run)).select("day_of_row").distinct()
+        late = rows.where(F.col(received) >= time_literal(last_run)).select("day_of_row").distinct()
         rows = rows.join(F.broadcast(late), "day_of_row", "left_semi")  # one row per calendar day at most
     load = uuid.uuid4().hex
     rows = rows.select(*columns, F.lit(load).alias("load_of_day"), "day_of_row")
@@ -60,7 +61,7 @@ def reload_late_days(
         "day",
         F.when(is_new, load).otherwise(F.col("load")).alias("load"),
         F.coalesce("rows_after", "rows").alias("rows"),
-        F.lit(now).alias("loaded_up_to"),
+        time_literal(now).alias("loaded_up_to"),
     )
     reloaded = both.where(is_new).select("day", F.coalesce("rows", F.lit(0)).cast("long").alias("rows_before"), "rows_after")
     publish(listed, loads)
@@ -71,3 +72,18 @@ def reload_late_days(
             "ON s.load_of_day = l.load AND s.day_of_row = l.day"
         )
     return reloaded
+
+
+def prune_days(spark: SparkSession, table: str) -> int:
+    """Drop the rows of days that later loads replaced; returns how many partitions went.
+
+    An explicit maintenance step, to be run while no load runs: readers that
+    still scan a replaced day are cut off.
+    """
+    stored = f"{table}_days"
+    shown = spark.table(f"{table}_loads").select(F.col("load").alias("load_of_day"), F.col("day").alias("day_of_row"))
+    replaced = spark.table(stored).select("load_of_day", "day_of_row").distinct().exceptAll(shown).collect()  # one row per load and day
+    if replaced:
+        specs = ", ".join(f"PARTITION (load_of_day = '{r.load_of_day}', day_of_row = DATE '{r.day_of_row}')" for r in replaced)
+        spark.sql(f"ALTER TABLE {quote(stored)} DROP {specs}")
+    return len(replaced)

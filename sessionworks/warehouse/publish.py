@@ -98,20 +98,23 @@ def publish_together(tables: Mapping[str, DataFrame], checks: Iterable[Check] =
         df.sparkSession.sql(f"CREATE OR REPLACE VIEW {quote(name)} AS SELECT * FROM {quote(versions[name])}")
 
 
-def current_version(spark: SparkSession, name: str) -> str | None:
-    """The version table a published name points at, or None."""
-    if table_kind(spark, name) != "VIEW":
-        return None
+def _shown_versions(spark: SparkSession, name: str) -> list[str]:
+    """All version tables that a view reads."""
     described = spark.sql(f"DESCRIBE TABLE EXTENDED {quote(name)}").collect()
     text = next((r.data_type or "" for r in described if r.col_name == "View Text"), "")
-    found = re.search(rf"FROM `([^`]+)`\.`([^`]*{VERSION_MARK}[^`]*)`$", text)
-    return f"{found[1]}.{found[2]}" if found else None
+    return [f"{db}.{table}" for db, table in re.findall(rf"FROM `([^`]+)`\.`([^`]*{VERSION_MARK}[^`]*)`", text)]
+
+
+def current_version(spark: SparkSession, name: str) -> str | None:
+    """The version table a published name points at, or None if it is not a view of exactly one."""
+    shown = _shown_versions(spark, name) if table_kind(spark, name) == "VIEW" else []
+    return shown[0] if len(shown) == 1 else None
 
 
 def versions_in_use(spark: SparkSession, namespace: str) -> set[str]:
     """The version tables that the views of a namespace point at, whatever the views are called now."""
     views = [t.name for t in spark.catalog.listTables(namespace) if t.tableType == "VIEW" and not t.isTemporary]
-    return {v for v in (current_version(spark, f"{namespace}.{view}") for view in views) if v}
+    return {v for view in views for v in _shown_versions(spark, f"{namespace}.{view}")}
 
 
 def prune_versions(spark: SparkSession, name: str, keep: int = 2) -> list[str]:
