@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sessionworks.operators import validate_table
-from sessionworks.plans import activity, buyers, channels, cohorts, payments, returns, revenue, visits
+from sessionworks.plans import activity, buyers, channels, cohorts, payments, periods, ranges, returns, revenue, visits
 from sessionworks.session import run_database, run_folder
 from sessionworks.sources.tables import SCHEMAS, RawTables
 from sessionworks.warehouse.copy import copy_tables
@@ -351,6 +351,16 @@ def payment_last_visit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return visits.payment_last_visit(t.payments, t.usc, t.times)
 
 
+def user_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return visits.user_visits(t.usc, t.times)
+
+
+def channel_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return visits.channel_paths(t.usc, t.times, t.txns)
+
+
 def linked_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return visits.linked_accounts(_tables(spark, tables_dir).usc)
 
@@ -361,6 +371,20 @@ def return_scores(spark: SparkSession, tables_dir: str, cutoff: dt.datetime = RE
     return returns.return_scores(t.usc, t.times, cutoff)
 
 
+def user_lifetime_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return returns.user_lifetime_curve(t.usc, t.times)
+
+
+def revenue_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return ranges.revenue_ranges(t.channel, t.usc, t.times, t.txns)
+
+
+def payment_amount_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return payments.payment_amount_drift(_tables(spark, tables_dir).payments)
+
+
 def revenue_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _tables(spark, tables_dir)
     return revenue.revenue_reconciliation(t.channel, t.usc, t.times, t.txns)
@@ -378,6 +402,15 @@ def shop_affinity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return buyers.shop_affinity(_tables(spark, tables_dir).payments)
 
 
+def recurring_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approved payments that return every week or every month."""
+    return payments.recurring_payments(payments.approved_payments(_tables(spark, tables_dir).payments))
+
+
+def similar_shop_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return payments.similar_shop_names(_tables(spark, tables_dir).payments)
+
+
 # ---------------------------------------------------------------- scheduled rebuilds and loads
 #
 # Load jobs write into ``namespace`` when one is given (created if missing),
@@ -416,6 +449,13 @@ def nightly_warehouse_run(spark: SparkSession, tables_dir: str, namespace: str |
     return spark.createDataFrame(counts, "table_name string, rows long")
 
 
+def period_active_users(spark: SparkSession, tables_dir: str, namespace: str | None = None) -> DataFrame:
+    """Store a sketch of each day's users per channel, then estimate the users of the last 7 and 28 days up to every day."""
+    t = _tables(spark, tables_dir)
+    daily = periods.add_daily_users(t.usc, t.times, f"{_namespace(spark, namespace, 'analytics')}.daily_users")
+    return periods.period_active_users(daily, periods.last_days(daily))
+
+
 def cohort_matrix(spark: SparkSession, tables_dir: str, namespace: str | None = None) -> DataFrame:
     """Write the wide retention triangle as the cohort summary table."""
     t = _tables(spark, tables_dir)

@@ -74,6 +74,19 @@ FROM agg
 """
 
 
+def user_revenue(channels: DataFrame, usc: DataFrame, times: DataFrame, txns: DataFrame) -> DataFrame:
+    """``month, channel, userid, gross, net, paid``: what each user adds to the cells of the summary."""
+    sessions = _listed_sessions(channels, usc)
+    months = session_grains(times, month_text, "month")
+    purchases = session_purchases(txns).select("sessionid", "gross", "net", "max_amount")
+    facts = sessions.join(months, "sessionid", "left").join(purchases, "sessionid", "left")
+    return facts.groupBy("month", "channel", "userid").agg(
+        F.sum(times_weighted("gross")).alias("gross"),
+        F.sum(times_weighted("net")).alias("net"),
+        F.max(F.col("max_amount") > 0).alias("paid"),
+    )
+
+
 def channel_month_summary(
     channels: DataFrame, usc: DataFrame, times: DataFrame, txns: DataFrame
 ) -> DataFrame:
@@ -86,16 +99,7 @@ def channel_month_summary(
     amounts whose refund flag is false. Repeated rows multiply sums, as the
     joins do.
     """
-    sessions = _listed_sessions(channels, usc)
-    months = session_grains(times, month_text, "month")
-    purchases = session_purchases(txns).select("sessionid", "gross", "net", "max_amount")
-    facts = sessions.join(months, "sessionid", "left").join(purchases, "sessionid", "left")
-    per_user = facts.groupBy("month", "channel", "userid").agg(
-        F.sum(times_weighted("gross")).alias("gross"),
-        F.sum(times_weighted("net")).alias("net"),
-        F.max(F.col("max_amount") > 0).alias("paid"),
-    )
-    per_cell = per_user.groupBy("month", "channel").agg(
+    per_cell = user_revenue(channels, usc, times, txns).groupBy("month", "channel").agg(
         F.count("userid").alias("unique_users"),
         F.count_if(F.col("userid").isNotNull() & F.coalesce(F.col("paid"), F.lit(False))).alias(
             "paid_users"

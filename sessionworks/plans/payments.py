@@ -27,6 +27,7 @@ from sessionworks.functions import (
     time_literal,
 )
 from sessionworks.operators import latest_per_key
+from sessionworks.operators.components import checkpointed
 from sessionworks.operators.versions import ranked_row
 
 PAYMENT_COLUMNS = [
@@ -408,3 +409,115 @@ def payment_fault() -> Column:
         .when(F.col("received_at") < F.col("paid_at"), "received_before_paid")
         .when(F.col("detail").isNotNull() & ~is_object, "bad_detail")
     )
+
+
+# ---------------------------------------------------------------- subscriptions
+
+#: Days from one payment to the next.
+REGULAR = {"weekly": (6, 8), "monthly": (28, 31)}
+MIN_REGULAR = 4
+
+
+def recurring_payments(payments: DataFrame) -> DataFrame:
+    """``userid, shop, amount, period, first_paid_at, last_paid_at, payments``: payments that return every week or every month.
+
+    ``payments`` has one row per payment. Those of one user to one shop with
+    the same amount are looked at in the order of ``paid_at``. A series has at
+    least four, as many as possible, with 6 to 8 days (weekly) or 28 to 31 days
+    (monthly) between all neighbours. Two on one day end it.
+
+    Payments are first put together per day, so an order has one row per
+    calendar day at most, however often a user pays the same amount.
+    """
+    same = ["userid", "shop", "amount"]
+    days = payments.groupBy(*same, F.to_date("paid_at").alias("day")).agg(
+        F.min("paid_at").alias("first"), F.max("paid_at").alias("last"), F.count("*").alias("n")
+    )
+    order = Window.partitionBy(*same).orderBy("day")
+    gap = F.datediff("day", F.lag("day").over(order))
+    period = F.coalesce(*[F.when(gap.between(*bounds), name) for name, bounds in REGULAR.items()])
+    steps = days.select("*", period.alias("period"), F.lag("last").over(order).alias("before"), F.lag("n").over(order).alias("n_before"))
+    # A step continues a series if the step before had the same period and the day between them one payment.
+    goes_on = F.lag("period").over(order).eqNullSafe(F.col("period")) & (F.col("n_before") == 1)
+    steps = steps.withColumn("series", F.sum((~goes_on).cast("int")).over(order)).where("period is not null")
+    found = steps.groupBy(*same, "period", "series").agg(
+        F.min("before").alias("first_paid_at"), F.max("first").alias("last_paid_at"), (F.count("*") + 1).alias("payments")
+    )
+    return found.where(F.col("payments") >= MIN_REGULAR).drop("series")
+
+
+# ---------------------------------------------------------------- names with typing errors
+
+
+def similar_shop_names(payments: DataFrame) -> DataFrame:
+    """``shop_a, shop_b, errors, rows_a, rows_b``: shops whose names differ by one or two typing errors.
+
+    An error is a character put in, left out or replaced. Names as stored are
+    compared, so letter case and spaces count. ``rows_a`` and ``rows_b`` tell
+    how often each name occurs.
+
+    If two names are at most two errors apart, leaving out up to two characters
+    of each can make them equal. Every name is indexed under all that is left of
+    it in these ways, and only names that meet there are compared.
+    """
+    names = payments.where("shop is not null").groupBy("shop").agg(F.count("*").alias("rows"))
+    names = checkpointed(names)
+
+    def shorter(name: Column) -> Column:
+        """The name without each of its characters in turn."""
+        at = F.sequence(F.lit(1), F.greatest(F.length(name), F.lit(1)))
+        return F.transform(at, lambda i: F.concat(F.substring(name, F.lit(1), i - 1), F.substring(name, i + 1, F.length(name))))
+
+    once = shorter(F.col("shop"))
+    left = F.array_distinct(F.concat(F.array("shop"), once, F.flatten(F.transform(once, shorter))))
+    index = names.select("shop", F.explode(left).alias("rest")).select("shop", F.xxhash64("rest").alias("rest"))
+    pairs = index.toDF("shop_a", "rest").join(index.toDF("shop_b", "rest"), "rest").where("shop_a < shop_b")
+    pairs = pairs.select("shop_a", "shop_b").distinct().withColumn("errors", F.levenshtein("shop_a", "shop_b"))
+    rows = [names.toDF(f"shop_{x}", f"rows_{x}") for x in "ab"]
+    return pairs.where("errors <= 2").join(rows[0], "shop_a").join(rows[1], "shop_b").select(
+        "shop_a", "shop_b", "errors", "rows_a", "rows_b"
+    )
+
+
+# ---------------------------------------------------------------- drift of amounts
+
+#: Size of the sketches. Shares read from one are off by 0.002 at most, and exact below some thousands of amounts.
+SKETCH_SIZE = 4000
+#: Equal steps in which a distribution is read from its sketch.
+STEPS = 1000
+DAYS_BEFORE = 28
+
+
+def payment_amount_drift(payments: DataFrame) -> DataFrame:
+    """``day, amounts, amounts_before, shift, drifted``: days whose amounts are spread unlike those of the 28 days before.
+
+    ``shift`` is the largest difference between the share of the day's amounts
+    and the share of the earlier ones that lie at or below any one value, with
+    an error of 0.01 at most. A day is ``drifted`` if that is more than chance
+    would give with so many amounts. Days are those of receipt.
+
+    Each day's amounts are read once, into a sketch of its distribution; the
+    28 days before a day are the union of their sketches.
+    """
+    rows = payments.where(F.col("amount").isNotNull() & F.col("received_at").isNotNull())
+    daily = rows.groupBy(F.to_date("received_at").alias("day")).agg(
+        F.count("*").alias("amounts"), F.kll_sketch_agg_bigint("amount", SKETCH_SIZE).alias("own")
+    )
+    daily = checkpointed(daily)
+    later = F.explode(F.sequence(F.date_add("day", 1), F.date_add("day", DAYS_BEFORE))).alias("day")
+    before = daily.select(later, "amounts", "own").groupBy("day").agg(
+        F.sum("amounts").alias("amounts_before"), F.kll_merge_agg_bigint("own", SKETCH_SIZE).alias("others")
+    )
+    ranks = F.array(*[F.lit(i / STEPS) for i in range(1, STEPS + 1)])
+
+    def steps(sketch: str, sign: int) -> Column:
+        """The value at which each step of the distribution is reached."""
+        return F.transform(F.kll_sketch_get_quantile_bigint(sketch, ranks), lambda v: F.struct(v.alias("value"), F.lit(sign).alias("step")))
+
+    day = ["day", "amounts", "amounts_before"]
+    reached = daily.join(before, "day").select(*day, F.inline(F.concat(steps("own", 1), steps("others", -1))))
+    reached = reached.groupBy(*day, "value").agg(F.sum("step").alias("step"))
+    apart = F.abs(F.sum("step").over(Window.partitionBy("day").orderBy("value"))) / STEPS
+    shifts = reached.withColumn("apart", apart).groupBy(*day).agg(F.max("apart").alias("shift"))
+    chance = 2 * F.sqrt(1 / F.col("amounts") + 1 / F.col("amounts_before"))
+    return shifts.withColumn("drifted", F.col("shift") - 0.01 > chance)

@@ -10,11 +10,12 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.ml.fpm import PrefixSpan
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sessionworks.functions import seconds_between
-from sessionworks.operators.components import connected_components
+from sessionworks.operators.components import checkpointed, connected_components
 from sessionworks.operators.running import running
 from sessionworks.plans.payments import APPROVED_PAYMENTS_SQL, approved_payments
 
@@ -325,3 +326,36 @@ def count_sessions(visits: DataFrame, rows: DataFrame) -> DataFrame:
     same = (F.col("userid") == F.col("of")) & (F.col("day") == F.col("on")) & (F.col("slot") == F.col("at"))
     found = met.join(placed, same & F.col("ts").between(F.col("visit_start"), F.col("visit_end")))
     return found.select(*VISIT, "sessionid").distinct().groupBy(*VISIT).agg(F.count("*").alias("sessions"))
+
+
+# ---------------------------------------------------------------- paths to the first purchase
+
+#: Per cent of all paths that must contain a sequence.
+MIN_PATHS = 2
+
+
+def channel_paths(usc: DataFrame, times: DataFrame, txns: DataFrame, min_percent: int = MIN_PATHS) -> DataFrame:
+    """``channels, users, share``: sequences of channels that often occur on the way to a first purchase.
+
+    A user's path is the channels of all sessions up to the first one with a
+    purchase. A path contains a sequence if its channels occur in that order,
+    with or without others in between. Each of ``min_percent`` of the paths or
+    more has to contain it. A missing channel is a channel.
+
+    Longer sequences are looked for only where their beginning is frequent
+    (PrefixSpan). A path is one row, so it must fit into memory.
+    """
+    visit = F.struct("started_at", "sessionid", "channel")
+    owned = usc.where("userid is not null").distinct().join(session_starts(times), "sessionid").select("userid", visit.alias("visit"))
+    bought = txns.where("amount > 0").select("sessionid").distinct()
+    first = owned.join(bought, F.col("visit.sessionid") == bought["sessionid"]).groupBy("userid").agg(F.min("visit").alias("first"))
+    path = owned.join(first, "userid").where("visit <= first").groupBy("userid").agg(F.sort_array(F.collect_list("visit")).alias("path"))
+    # The search takes no NULL, so names get a sign in front and a missing one is the empty text.
+    name = F.transform("path.channel", lambda c: F.array(F.coalesce(F.concat(F.lit("="), c), F.lit(""))))
+    paths = checkpointed(path.select(name.alias("sequence")))
+    total = paths.count()
+    needed = -(-total * min_percent // 100)
+    search = PrefixSpan(minSupport=(max(needed, 1) - 0.5) / max(total, 1), maxPatternLength=2**31 - 1)
+    found = search.findFrequentSequentialPatterns(paths)
+    channels = F.transform("sequence", lambda c: F.when(c[0] != "", F.substring(c[0], 2, 2**31 - 1)))
+    return found.select(channels.alias("channels"), F.col("freq").alias("users"), (F.col("freq") / total).alias("share"))
