@@ -11,10 +11,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from sessionworks.warehouse.publish import quote, table_kind
-from sessionworks.warehouse.tables import create_table
+from sessionworks.operators.components import checkpointed
+from sessionworks.streaming.feeds import replace_keys
 
 #: Logarithm of the sketches' size. The usual error is 0.6 %, so one of 5 % does not occur.
 SKETCH_SIZE = 15
@@ -22,27 +21,16 @@ LAST_DAYS = (7, 28)
 
 
 def add_daily_users(usc: DataFrame, times: DataFrame, table: str, size: int = SKETCH_SIZE) -> DataFrame:
-    """Add the days of ``times`` to ``table``, which has ``channel, users`` (a sketch of the user ids) and ``day``; returns it.
+    """Add the days of ``times`` to ``table``, which has ``day, channel, users`` (a sketch of the user ids); returns it.
 
     ``times`` holds all timestamps of the days to be added; a day that is
-    stored already is replaced, all others stay and are not read. Sessions
+    stored already is replaced, all or nothing, and the others stay. Sessions
     without a user or a time do not count.
     """
-    spark = usc.sparkSession
-    if table_kind(spark, table) is None:
-        create_table(spark, table, T.StructType.fromDDL("channel string, users binary, day date"), ["day"])
     starts = times.where("ts is not null").select("sessionid", F.to_date("ts").alias("day")).distinct()
     active = usc.where("userid is not null").join(starts, "sessionid")
     daily = active.groupBy("day", "channel").agg(F.hll_sketch_agg("userid", size).alias("users"))
-    daily.select("channel", "users", "day").createOrReplaceTempView("new_daily_users")
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        spark.sql(f"INSERT OVERWRITE TABLE {quote(table)} PARTITION (day) SELECT channel, users, day FROM new_daily_users")
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-        spark.catalog.dropTempView("new_daily_users")
-    return spark.table(table)
+    return replace_keys(usc.sparkSession, table, checkpointed(daily), ["day"])
 
 
 def period_active_users(daily: DataFrame, periods: DataFrame) -> DataFrame:
