@@ -39,9 +39,9 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def mixed_to_targets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """All documents, some of them repeated so that each kind has its share of the tokens."""
+    """Documents drawn so that each kind has its share of the tokens; none is used twice, and toxic ones rarely at all."""
     labels = document_kinds(spark.read.parquet(table_path(tables_dir, "labels")))
-    return mixing.mixed(docs, mixing.mixing_rates(docs, labels, MIX, min_rate=1.0))
+    return mixing.mixed(docs, mixing.mixing_rates(docs, labels, MIX, max_rate=1.0))
 
 
 def sharded(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -7,6 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 
+#: Parts of a label that are ranked by separate tasks.
+PARTS = 64
+
+
 def bounded_sample(labelled: DataFrame, rows_per_label: int) -> DataFrame:
     """At most ``rows_per_label`` distinct rows ``(label, key)`` of each label, ready to be joined by broadcast.
 
@@ -14,9 +18,11 @@ def bounded_sample(labelled: DataFrame, rows_per_label: int) -> DataFrame:
     the same sample; rows with a NULL are left out.
     """
     label, key = labelled.columns
-    order = Window.partitionBy(label).orderBy(F.xxhash64(key), key)
-    ranked = labelled.dropna().distinct().withColumn("rank_in_label", F.row_number().over(order))
-    return F.broadcast(ranked.where(F.col("rank_in_label") <= rows_per_label).drop("rank_in_label"))
+    rows = labelled.dropna().distinct().withColumn("part", F.pmod(F.xxhash64(key, label), F.lit(PARTS)))
+    for within in ([label, "part"], [label]):  # first in many tasks, then among what these leave
+        order = Window.partitionBy(*within).orderBy(F.xxhash64(key), key)
+        rows = rows.withColumn("place", F.row_number().over(order)).where(F.col("place") <= rows_per_label).drop("place")
+    return F.broadcast(rows.drop("part"))
 
 
 def labelled_texts(docs: DataFrame, labels: DataFrame, rows_per_label: int) -> DataFrame:

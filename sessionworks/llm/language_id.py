@@ -14,22 +14,22 @@ per task and remembered.
 from __future__ import annotations
 
 import math
-import re
 from collections import Counter
 from collections.abc import Sequence
 
 import pandas as pd
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sessionworks.llm.labelled import bounded_sample
 
 UNDETERMINED = "und"
-WORDS = re.compile(r"[^\W\d_]+")
-#: Bounds of the learned sample: texts read per language, and characters taken of each.
+#: A letter with what follows of letters and the marks that belong to them.
+WORDS = regex.compile(r"\p{L}[\p{L}\p{M}]*+")
+#: Bound of the learned sample: texts read per language, each of them whole.
 TEXTS_PER_LANGUAGE = 400
-CHARS_PER_TEXT = 4_000
-#: A learned word must occur in this many of the texts, which leaves out quotations.
+#: A learned word must occur in this many of the texts, which leaves out quotations; if none does, all words count.
 MIN_TEXTS = 2
 WORDS_REMEMBERED = 600_000
 LONGEST_REMEMBERED = 64
@@ -144,27 +144,23 @@ class LanguageModel:
         return list(self.words)[costs.index(least)], share
 
 
-def learn_languages(
-    labelled: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE, chars_per_text: int = CHARS_PER_TEXT
-) -> LanguageModel:
+def learn_languages(labelled: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE) -> LanguageModel:
     """A model of ``(text, lang)`` rows.
 
-    Learns from at most ``texts_per_language`` texts of each language, chosen
-    by a hash of the text, and the first ``chars_per_text`` characters of
-    each. Rows with NULL in either column teach nothing; without any other
+    Learns from at most ``texts_per_language`` whole texts of each language,
+    chosen by a hash of the text. Rows with NULL in either column teach nothing; without any other
     row the model answers ``und`` to every text.
     """
     rows = labelled.select("lang", F.xxhash64("text").alias("text_hash"), "text").dropna()
     chosen = bounded_sample(rows.select("lang", "text_hash"), texts_per_language)
     sample = rows.join(chosen, ["lang", "text_hash"]).dropDuplicates(["lang", "text_hash"])
-    texts: dict[str, int] = {}
     seen: dict[str, Counter[str]] = {}
-    for row in sample.select("lang", F.substring("text", 1, chars_per_text).alias("start")).toLocalIterator():
-        texts[row.lang] = texts.get(row.lang, 0) + 1
-        seen.setdefault(row.lang, Counter()).update(set(WORDS.findall(row.start.lower())))
-    words = {
-        lang: sorted(f" {w} " for w, n in counts.items() if n >= min(MIN_TEXTS, texts[lang])) for lang, counts in seen.items()
-    }
+    for row in sample.select("lang", "text").toLocalIterator():
+        seen.setdefault(row.lang, Counter()).update(set(WORDS.findall(row.text.lower())))
+    words = {}
+    for lang, counts in seen.items():
+        shared = [w for w, n in counts.items() if n >= MIN_TEXTS]
+        words[lang] = sorted(f" {w} " for w in shared or counts)
     return LanguageModel({lang: found for lang, found in words.items() if found})
 
 

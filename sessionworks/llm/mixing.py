@@ -3,20 +3,22 @@
 A classifier learned from labelled documents gives every document its
 probabilities of belonging to each domain. Each document then gets a rate, the
 number of times to use it, such that the expected tokens of every domain come
-to their target. The rates solve a least-squares problem with a lower bound,
-by projected gradient steps that start from a rate of one for all and so keep
-them close to one.
-
-Documents with equal probabilities get equal rates. The steps therefore run
-over a table of rounded probabilities and their token totals, whose size does
-not depend on the number of documents, and a rate is a function of a
-document's probabilities and the steps taken.
+to their target. Of all rates that do, those nearest to an equal one are taken:
+a least-squares problem with bounds.
+
+It is solved by projected gradient steps. A rate depends on the document's
+probabilities and on one number per domain, its pull. Every step sums the
+expected tokens over all documents in Spark and moves the pulls along the
+gradient, scaled by how the domains overlap, which needs few steps.
 """
 
 from __future__ import annotations
 
+import math
+import warnings
 from collections.abc import Mapping
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -30,12 +32,10 @@ from sessionworks.operators.components import checkpointed
 #: Labelled documents of a domain to learn from, at most.
 DOCS_PER_DOMAIN = 3_000
 WORD_FEATURES = 1 << 12
-#: Probabilities are rounded to this many steps.
-STEPS = 50
-#: Most gradient steps, and how near to its target, relative to its tokens, a domain has to come.
-ROUNDS = 60
+#: Most steps, and how near to its target, relative to its tokens, a domain has to come.
+ROUNDS = 40
 TOLERANCE = 1e-3
-#: With a lower bound on rates, how far the total exceeds the least one that could fit, since domains overlap.
+#: With a bound on rates, how far the total stays from the one at which the bound alone would decide, since domains overlap.
 HEADROOM = 1.1
 
 
@@ -89,60 +89,68 @@ def domain_probabilities(docs: DataFrame, labelled: DataFrame, domains: list[str
     return rows.select("doc_id", "text_hash", "tokens", found.alias("probabilities"))
 
 
-def mixing_rates(docs: DataFrame, labelled: DataFrame, weights: Mapping[str, float], min_rate: float = 0.0) -> DataFrame:
+def mixing_rates(
+    docs: DataFrame, labelled: DataFrame, weights: Mapping[str, float], min_rate: float = 0.0, max_rate: float = math.inf
+) -> DataFrame:
     """``(doc_id, text_hash, tokens, probabilities, rate)`` for every row of ``docs``.
 
     ``weights`` gives each domain's share of the expected tokens. Their total
-    stays what it is; with a ``min_rate`` above zero it grows as far as
-    documents that may not be used less require. Domains nobody belongs to
-    cannot reach their target and do not affect the others. NULL and empty
-    texts have no tokens and get a rate like any other. A repeated row gets
-    the same rate again. ``text_hash`` is Spark's xxhash64 of the text.
+    stays what it is, unless the bounds on rates make that impossible; it then
+    grows or shrinks as far as they require. Domains nobody belongs to cannot
+    reach their target and do not affect the others. If a target stays out of
+    reach, a warning says so. NULL and empty texts have no tokens and get a
+    rate like any other. A repeated row gets the same rate again.
+    ``text_hash`` is Spark's xxhash64 of the text.
     """
-    domains = list(weights)
-    rows = domain_probabilities(docs, labelled, domains)
-    steps = F.transform("probabilities", lambda p: F.round(p * STEPS))
-    total = F.aggregate("steps", F.lit(0.0), lambda a, x: a + x)
-    rows = rows.withColumn("steps", steps).withColumn("probabilities", F.transform("steps", lambda x: x / total)).drop("steps")
-    rows = checkpointed(rows)
-    profiles = checkpointed(rows.groupBy("probabilities").agg(F.sum("tokens").alias("tokens")).coalesce(1))
-    have = _expected(profiles, F.lit(1.0), len(domains))
-    share = sum(weights.values())
-    wanted = [w / share for w in weights.values()]
-    tokens = max([sum(have), *(HEADROOM * min_rate * h / w for h, w in zip(have, wanted, strict=True) if w)])
-    moves: list[list[float]] = []
+    rows = checkpointed(domain_probabilities(docs, labelled, list(weights)))
+    have, _ = _expected(rows, F.lit(1.0), len(weights))
+    wanted = np.array(list(weights.values()), float) / sum(weights.values())
+    present = (have > 0) & (wanted > 0)
+    tokens = have.sum()
+    if present.any():
+        needed = (have / np.where(present, wanted, 1))[present]
+        tokens = min(max(tokens, HEADROOM * min_rate * needed.max()), max_rate * needed.min() / HEADROOM if max_rate < math.inf else math.inf)
+        tokens = max(tokens, min_rate * have.sum())
+    equal = min(max(tokens / have.sum(), min_rate), max_rate) if have.sum() else 1.0
+    pull, step, least = np.zeros(len(weights)), np.zeros(len(weights)), math.inf
     for _ in range(ROUNDS):
-        now = _expected(profiles, rate_after(moves, min_rate), len(domains))
-        off = [(n - tokens * w) / h if h else 0.0 for n, w, h in zip(now, wanted, have, strict=True)]
-        still = moves and max(abs(a - b) for a, b in zip(off, moves[-1], strict=True)) <= TOLERANCE / 10
-        if max(map(abs, off)) <= TOLERANCE or still:
-            break
-        moves.append(off)
-    return rows.withColumn("rate", rate_after(moves, min_rate))
-
-
-def rate_after(moves: list[list[float]], min_rate: float) -> Column:
-    """The rate of a row with ``probabilities`` after these gradient steps, each projected onto the lower bound.
-
-    A step lists how far every domain is above its target, relative to its tokens.
-    """
-    start = F.lit(max(1.0, min_rate))
-    if not moves:
-        return start
-    steps = F.array(*[F.array(*map(F.lit, m)) for m in moves])
-
-    def step(rate: Column, move: Column) -> Column:
-        slope = F.aggregate(F.zip_with("probabilities", move, lambda p, m: p * m), F.lit(0.0), lambda a, x: a + x)
-        return F.greatest(rate - slope, F.lit(float(min_rate)))
-
-    return F.aggregate(steps, start, step)
-
-
-def _expected(profiles: DataFrame, rate: Column, domains: int) -> list[float]:
-    """Expected tokens of each domain."""
-    used = F.col("tokens") * rate
-    sums = [F.coalesce(F.sum(used * F.get("probabilities", F.lit(i))), F.lit(0.0)) for i in range(domains)]
-    return [float(x) for x in profiles.agg(*[s.alias(f"d{i}") for i, s in enumerate(sums)]).first()]
+        now, overlap = _expected(rows, rate_at(pull + step, equal, min_rate, max_rate), len(weights), min_rate, max_rate)
+        off = np.where(have > 0, now - tokens * wanted, 0.0)
+        error = float(np.max(np.abs(off) / np.maximum(have, 1)))
+        if error < least:
+            pull, least = pull + step, error
+            if error <= TOLERANCE:
+                break
+            step = np.linalg.lstsq(overlap, off, rcond=1e-9)[0]
+        else:
+            step = step / 2
+    if least > TOLERANCE:
+        warnings.warn(f"the mix is off its targets by up to {least:.1%} of a domain's tokens", stacklevel=2)
+    return rows.withColumn("rate", rate_at(pull, equal, min_rate, max_rate))
+
+
+def rate_at(pull: np.ndarray, equal: float, min_rate: float, max_rate: float) -> Column:
+    """The rate of a row with ``probabilities``: an ``equal`` one, less the ``pull`` of its domains, within the bounds."""
+    pulls = F.array(*[F.lit(float(x)) for x in pull])
+    pulled = F.aggregate(F.zip_with("probabilities", pulls, lambda p, x: p * x), F.lit(0.0), lambda a, x: a + x)
+    return F.least(F.greatest(F.lit(equal) - pulled, F.lit(float(min_rate))), F.lit(float(max_rate)))
+
+
+def _expected(
+    rows: DataFrame, rate: Column, domains: int, min_rate: float = 0.0, max_rate: float = math.inf
+) -> tuple[np.ndarray, np.ndarray]:
+    """Expected tokens of each domain, and how they fall with each domain's pull: rows at a bound do not move."""
+    p = [F.get("probabilities", F.lit(i)) for i in range(domains)]
+    placed = rows.withColumn("used", rate)
+    moves = F.when((F.col("used") > min_rate) & (F.col("used") < max_rate), F.col("tokens")).otherwise(0)
+    sums = [F.sum(F.col("tokens") * F.col("used") * p[i]) for i in range(domains)]
+    pairs = [(i, j) for i in range(domains) for j in range(i + 1)]
+    sums += [F.sum(moves * p[i] * p[j]) for i, j in pairs]
+    found = [float(x or 0.0) for x in placed.agg(*[s.alias(f"s{n}") for n, s in enumerate(sums)]).first()]
+    overlap = np.zeros((domains, domains))
+    for (i, j), x in zip(pairs, found[domains:], strict=True):
+        overlap[i, j] = overlap[j, i] = x
+    return np.array(found[:domains]), overlap
 
 
 def mixed(docs: DataFrame, rates: DataFrame) -> DataFrame:

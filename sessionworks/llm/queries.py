@@ -31,7 +31,7 @@ from sessionworks.sources.tables import table_path
 
 SHARDS = 40
 #: Share of the mix's tokens that each kind of document should make up.
-MIX = {"good": 0.78, "poor": 0.12, "toxic": 0.10}
+MIX = {"good": 0.88, "poor": 0.10, "toxic": 0.02}
 #: Verdict, host and beginning of the path.
 URL_RULES = [
     ("allow", "com", "/"),

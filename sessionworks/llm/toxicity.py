@@ -33,9 +33,9 @@ LOOKS_LIKE = {
     "ο": "o", "ρ": "p", "τ": "t", "υ": "u", "χ": "x", "ı": "i", "ł": "l", "ø": "o", "0": "o", "1": "i", "3": "e",
     "4": "a", "5": "s", "7": "t", "8": "b", "@": "a", "$": "s", "€": "e",
 }
-#: Bounds of the learned sample: texts per class, and characters taken of each.
+#: Bound of the learned sample: texts per class, each of them whole.
 TEXTS_PER_CLASS = 2_000
-CHARS_PER_TEXT = 20_000
+#: Lengths of the beginnings; shorter words are terms only as a whole.
 PREFIX_LETTERS = range(4, 13)
 #: A term occurs in at least this many and this share of the sampled toxic texts, and is so many times likelier there.
 MIN_TEXTS = 4
@@ -46,13 +46,13 @@ LENGTH_UNIT = 50.0
 
 
 class _Folding(dict):
-    """Character code to its folded character, worked out once for each."""
+    """Character code to its folded letters, several for a ligature, worked out once for each."""
 
     def __missing__(self, code: int) -> str:
-        char = unicodedata.normalize("NFKD", chr(code).lower())[0]
-        char = LOOKS_LIKE.get(char, char)
-        self[code] = char = "" if unicodedata.combining(char) else char if char.isalpha() else " "
-        return char
+        parts = [c for c in unicodedata.normalize("NFKD", chr(code).lower()) if not unicodedata.combining(c)]
+        parts = [LOOKS_LIKE.get(c, c) for c in parts]
+        self[code] = letters = "".join(c if c.isalpha() else " " for c in parts)
+        return letters
 
 
 _FOLDING = _Folding()
@@ -113,9 +113,10 @@ def copy_key(text: str) -> int:
 
 
 def word_beginnings(text: str | None) -> set[str]:
-    """Distinct beginnings of the folded words, marked with a leading space."""
+    """Distinct beginnings of the folded words, marked with a leading space, and whole short words between spaces."""
     words = set(folded(text).split())
-    return {f" {w[:n]}" for w in words for n in PREFIX_LETTERS if n <= len(w)}
+    short = {f" {w} " for w in words if len(w) < PREFIX_LETTERS.start}
+    return short | {f" {w[:n]}" for w in words for n in PREFIX_LETTERS if n <= len(w)}
 
 
 def choose_terms(counts: Iterable[tuple[str, int, int]], toxic: int, others: int) -> dict[str, float]:
@@ -145,7 +146,7 @@ def phrases_around(text: str | None, lexicon: Lexicon) -> set[str]:
     starts = re.compile("|".join(re.escape(t[1:]) for t in lexicon.terms) or r"(?!)")
     found = set()
     for i, word in enumerate(words):
-        if starts.match(word):
+        if starts.match(f"{word} "):
             found.add(f" {word} ")
             found.update(f" {' '.join(words[j : j + 2])} " for j in (i - 1, i) if 0 <= j <= len(words) - 2)
     return found
@@ -165,19 +166,16 @@ def _texts_with(sample: DataFrame, items) -> DataFrame:
     return found.groupBy("item").agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("others"))
 
 
-def learn_lexicon(
-    docs: DataFrame, labels: DataFrame, texts_per_class: int = TEXTS_PER_CLASS, chars_per_text: int = CHARS_PER_TEXT
-) -> Lexicon:
+def learn_lexicon(docs: DataFrame, labels: DataFrame, texts_per_class: int = TEXTS_PER_CLASS) -> Lexicon:
     """A lexicon from documents ``(doc_id, text)`` and labels ``(doc_id, toxic)``, ``toxic`` being 1 or 0.
 
-    Learns from at most ``texts_per_class`` labelled documents of each class,
-    chosen by a hash of the id, and the first ``chars_per_text`` characters of
-    each. Near copies among them count once, else the words of an often copied
+    Learns from at most ``texts_per_class`` whole labelled documents of each
+    class, chosen by a hash of the id. Near copies among them count once, else the words of an often copied
     text would pass for signs of its class. Rows with a NULL teach nothing.
     Without toxic texts the lexicon is empty and every score 0.
     """
     rows = labelled_texts(docs, labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")), texts_per_class)
-    rows = rows.select(F.substring("text", 1, chars_per_text).alias("text"), F.col("label").alias("toxic")).dropna()
+    rows = rows.select("text", F.col("label").alias("toxic")).dropna()
     key = F.pandas_udf(lambda texts: texts.map(copy_key), "long")
     sample = rows.withColumn("key", key("text"))
     sample = sample.dropDuplicates(["toxic", "key"]).persist()

@@ -113,12 +113,31 @@ def test_token_counts_equal_a_tokenizer(words, odd_texts):
         tokenizer.pre_tokenizer = pre_tokenizers.Metaspace()
         counter = token_counts.UnigramCounter(pieces, fallback)
         texts = [t for _, t in odd_texts if t] + ["  a  b ", "日本 xyz é"]
-        if not fallback:  # there a run of unknown characters is one token
-            texts = [t for t in texts if not set("rpstu") & set(t.lower()) and t.isascii() and t.islower()] + ["ab  ab"]
         assert [counter.count(t) for t in texts] == [len(tokenizer.encode(t).tokens) for t in texts]
     assert token_counts.UnigramCounter(pieces).count(None) == 0
 
 
+@pytest.mark.parametrize("rule", ["nmt_nfkc", "identity"])
+def test_token_counts_equal_a_model_file_with_its_normaliser(spark, data_root, tmp_path, rule):
+    """The pieces of a public vocabulary, scored as a unigram model and stored with rules for normalising texts."""
+    from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor, sentencepiece_model_pb2
+
+    model = sentencepiece_model_pb2.ModelProto()
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        model.ParseFromString(file.read())
+    model.trainer_spec.model_type = 1
+    model.normalizer_spec.ParseFromString(SentencePieceNormalizer(rule_name=rule).serialized_normalizer_spec())
+    for i, piece in enumerate(model.pieces):
+        if piece.type == 1:
+            piece.score = -1 - i % 37 / 8  # sums are exact, so there are many ties
+    path = tmp_path / "unigram.model"
+    path.write_bytes(model.SerializeToString())
+    texts = [r.text for r in spark.read.parquet(f"{data_root}/sf0.001/documents.parquet").select("text").collect() if r.text]
+    texts += ["a  b   c ", "ﬁne Ⅷ", " x", "\t\n", "日本語 ½ é", "▁a▁"]
+    counter, tokenizer = token_counts.load_unigram(path), SentencePieceProcessor(model_file=str(path))
+    assert [counter.count(t) for t in texts] == [len(tokenizer.encode(t)) for t in texts]
+
+
 def test_token_count_column(spark, odd_texts):
     counter = token_counts.load_unigram(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     docs = docs_of(spark, odd_texts)
@@ -150,11 +169,20 @@ def test_language_of_held_out_documents(spark, data_root):
     found = docs.where(held_out).select("lang", language_id.predicted_language(docs["text"], model).alias("p"))
     right = [r.lang == r.p.lang_pred for r in found.collect()]
     assert sum(right) >= 0.97 * len(right)
-    assert model.predict(None) == model.predict("12 34!") == ("und", 0.0)
+    assert model.predict(None) == model.predict("12 34!") == model.predict("½ ² Ⅷ") == ("und", 0.0)
+
+
+def test_languages_learn_from_whole_texts_and_marks_belong_to_letters(spark):
+    rows = [("x" * 50 + " 1" * 9000 + " alpha beta", "greek"), ("यह हिन्दी है", "hindi"), ("यह भी हिन्दी", "hindi")]
+    model = language_id.learn_languages(spark.createDataFrame([*rows, (None, "hindi"), ("a", None)], "text string, lang string"))
+    assert model.words["hindi"] == [" यह ", " हिन्दी "]
+    assert model.predict("alpha beta")[0] == "greek" and model.predict("हिन्दी")[0] == "hindi"
 
 
 def test_folding_and_exception_phrases():
     assert toxicity.folded("Ïd1ОT, x!") == " idiot x "
+    assert toxicity.folded("ﬁlthy Ǆ") == " filthy dz "
+    assert toxicity.Lexicon({" ass ": 3.0}).weight("ass ASS class") == 6.0
     lexicon = toxicity.Lexicon({" clown": 4.0}, [" clown fish ", " clownery "])
     assert lexicon.weight("a clown fish") == lexicon.weight("clownery") == 0
     assert lexicon.weight("a CL0WN fish and clowns") == 4.0
@@ -259,6 +287,12 @@ def test_rates_reach_the_target_shares(spark, words):
     assert len(rates) == 303 and all(r.rate >= 0 for r in rates)
     used = [sum(r.tokens * r.rate * r.probabilities[k] for r in rates) for k in (0, 1)]
     assert abs(used[0] / sum(used) - 0.5) < 0.01
+    assert all(0 < p < 1 for r in rates for p in r.probabilities)  # rare domains are not rounded away
+    down = mixing.mixing_rates(docs, labels, weights, max_rate=1.0).collect()
+    used = [sum(r.tokens * r.rate * r.probabilities[k] for r in down) for k in (0, 1)]
+    assert abs(used[0] / sum(used) - 0.5) < 0.01 and max(r.rate for r in down) <= 1
+    with pytest.warns(UserWarning, match="off its targets"):
+        mixing.mixing_rates(docs, labels, {"plain": 0.001, "loud": 0.999}, min_rate=0.9, max_rate=1.1)
     up = mixing.mixing_rates(docs, labels, weights, min_rate=1.0)
     assert up.agg(F.min("rate")).first()[0] >= 1
     result = mixing.mixed(docs, up)
