@@ -46,12 +46,12 @@ def _features(docs: DataFrame) -> DataFrame:
     length = F.greatest(F.length(text), F.lit(1))
 
     def share(characters: str) -> Column:
-        return 1 - F.length(F.translate(text, characters, "")) / length
+        return 1 - F.length(F.regexp_replace(text, characters, "")) / length
 
     shapes = {
-        "capitals": share("ABCDEFGHIJKLMNOPQRSTUVWXYZ"),
-        "signs": share("!#$%&*+/<=>@[]^_{|}~"),
-        "digits": share("0123456789"),
+        "capitals": share("[A-Z]+"),
+        "signs": share(r"[!#$%&*+/<=>@\[\]^_{|}~]+"),
+        "digits": share("[0-9]+"),
         "variety": F.size(F.array_distinct("words")) / F.greatest(F.size("words"), F.lit(1)),
     }
     counted = docs.withColumn("words", words).withColumns({"tokens": F.size("words").cast("long"), **shapes})
