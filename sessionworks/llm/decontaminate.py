@@ -2,7 +2,8 @@
 
 Words are turned into a template: numbers, capitalised names and units of
 measurement become typed placeholders, everything else its lower-case form.
-A single letter is a unit only directly after a number.
+A single letter is a unit only directly after a number, and names that stand
+side by side are one name.
 Documents and items are joined on the hashes of windows of template words. A
 match must then pass a slot check: along one alignment of item and document, a
 value of the item always stands for the same value in the document, as it does
@@ -46,12 +47,11 @@ UNITS = frozenset(
     day days week weeks month months year years kmh mph c f k celsius fahrenheit kelvin w kw kwh v a j kj n pa bar
     percent euro euros dollar dollars cent cents usd eur gbp""".split()
 )
-#: What a word is: in its third code, the lowest bit says that it is a slot.
-PLAIN, SLOT, LETTER_UNIT, NUMBER = 0, 1, 2, 3
+#: What a word is; all but plain ones are slots, a letter that may be a unit only after a number.
+PLAIN, SLOT, LETTER_UNIT, NUMBER, NAME = range(5)
 UNIT_HASH = np.uint64(xxhash.xxh64_intdigest("#unit"))
 FACTORS = np.array([pow(0x9E3779B97F4A7C15, i + 1, 1 << 64) for i in range(64)], np.uint64)
 WORDS_REMEMBERED = 200_000
-LONGEST_REMEMBERED = 64
 WINDOW = (
     T.StructType()
     .add("words", T.IntegerType())
@@ -67,49 +67,60 @@ WINDOW_ARROW = [pa.int32(), pa.int32(), pa.int32(), pa.int32(), pa.bool_(), pa.i
 
 
 class _Codes(dict):
-    """Word to ``(plain hash, template hash, what it is)``."""
+    """Word to its row in a table of ``(plain hash, template hash, what it is)``."""
 
-    def __missing__(self, word: str) -> tuple[int, int, int]:
+    def __init__(self):
+        super().__init__()
+        self.new: list[tuple[int, int, int]] = []
+        self.table = np.empty((0, 3), np.uint64)
+
+    def __missing__(self, word: str) -> int:
         low = word.lower()
         if word[0].isdigit():
             kind, role = "#number", NUMBER
         elif low in UNITS:
             kind, role = ("#unit", SLOT) if len(low) > 1 else (low, LETTER_UNIT)
         elif len(word) > 1 and word[0].isupper() and word[1:].islower():
-            kind, role = "#name", SLOT
+            kind, role = "#name", NAME
         else:
             kind, role = low, PLAIN
-        found = xxhash.xxh64_intdigest(low), xxhash.xxh64_intdigest(kind), role
-        if len(self) >= WORDS_REMEMBERED:
+        self.new.append((xxhash.xxh64_intdigest(low), xxhash.xxh64_intdigest(kind), role))
+        self[word] = row = len(self.table) + len(self.new) - 1
+        return row
+
+    def rows(self, words: list[str]) -> np.ndarray:
+        """The table's rows for the words of a text."""
+        if len(self) > WORDS_REMEMBERED:
             self.clear()
-        if len(word) <= LONGEST_REMEMBERED:
-            self[word] = found
-        return found
+            self.table = self.table[:0]
+        at = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
+        if self.new:
+            self.table = np.concatenate([self.table, np.array(self.new, np.uint64)])
+            self.new = []
+        return self.table[at]
 
 
 _CODES = _Codes()
 
 
 def word_codes(words: list[str]) -> np.ndarray:
-    """A row ``(plain hash, template hash, is a slot)`` for each word of a text."""
-    codes = np.array([_CODES[w] for w in words], np.uint64)
+    """A row ``(plain hash, template hash, what it is)`` for each word of a text."""
+    codes = _CODES.rows(words)
     role = codes[:, 2]
     units = np.flatnonzero((role[1:] == LETTER_UNIT) & (role[:-1] == NUMBER)) + 1
     codes[units, 1] = UNIT_HASH
-    role &= np.uint64(1)
-    role[units] = 1
+    role[role == LETTER_UNIT] = PLAIN
+    role[units] = SLOT
     return codes
 
 
-def window_hashes(codes: np.ndarray, size: int = WINDOW_WORDS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Plain hashes, template hashes and numbers of slots of all windows of ``size`` words."""
-    count = len(codes) - size + 1
-    total = np.zeros((count, 3), np.uint64)
+def window_hashes(hashes: np.ndarray, size: int = WINDOW_WORDS) -> np.ndarray:
+    """Hashes of all windows of ``size`` words."""
+    count = max(0, len(hashes) - size + 1)
+    total = np.zeros(count, np.uint64)
     for i in range(size):
-        part = codes[i : i + count]
-        total[:, :2] += part[:, :2] * FACTORS[i]
-        total[:, 2] += part[:, 2]
-    return total[:, 0], total[:, 1], total[:, 2].astype(np.int64)
+        total += hashes[i : i + count] * FACTORS[i]
+    return total
 
 
 def text_windows(text: str | None, size: int, shorter: Sequence[int] = (), keep: np.ndarray | None = None) -> list[tuple]:
@@ -117,28 +128,40 @@ def text_windows(text: str | None, size: int, shorter: Sequence[int] = (), keep:
 
     A text with fewer words is one window. Windows of the ``shorter`` sizes
     come in addition; ``words`` is a window's size. Kind 0 is plain, kind 1 a
-    template with slots. A window is open if it has enough plain words to be
-    found with other values; ``windows`` and ``open_windows`` are the text's
-    numbers of them at that size. ``keep`` is a table of bits by the lowest
-    bits of the hash; windows whose bit is clear are left out.
+    template with slots, in which neighbouring names are one slot. A window is
+    open if a template with enough plain words to be found with other values
+    begins there; ``windows`` and ``open_windows`` are the text's numbers of
+    them at that size. ``keep`` is a table of bits by the lowest bits of the
+    hash; windows whose bit is clear are left out.
     """
     words = WORDS.findall(text or "")
     if not words:
         return []
     codes = word_codes(words)
+    role = codes[:, 2]
+    begins = np.ones(len(words) + 1, bool)
+    begins[1:-1] = (role[1:] != NAME) | (role[:-1] != NAME)
+    begins = np.flatnonzero(begins)  # where the template's words begin, and the end of the last
+    template = codes[begins[:-1], 1]
+    slots_before = np.concatenate([[0], np.cumsum(role[begins[:-1]] != PLAIN)])
     longest = min(size, len(words))
+
+    def passed(hashes: np.ndarray) -> np.ndarray:
+        return np.ones(len(hashes), bool) if keep is None else keep[(hashes & np.uint64(len(keep) - 1)).astype(np.int64)]
+
     found = []
     for size in [longest, *(n for n in shorter if n < longest)]:
-        plain, template, slots = window_hashes(codes, size)
-        is_open = size - slots >= min(MIN_PLAIN, size)
-        counts = size, len(plain), int(is_open.sum())
-        for kind, hashes in enumerate((plain, template)):
-            wanted = np.ones(len(hashes), bool) if kind == 0 else (slots > 0) & is_open
-            if keep is not None:
-                wanted &= keep[(hashes & np.uint64(len(keep) - 1)).astype(np.int64)]
-            for i in np.flatnonzero(wanted).tolist():
-                values = [words[j].lower() for j in (i + np.flatnonzero(codes[i : i + size, 2])).tolist()] if kind else None
-                found.append((*counts, i, bool(is_open[i]), kind, int(hashes[i].view(np.int64)), values))
+        plain, shapes = window_hashes(codes[:, 0], size), window_hashes(template, size)
+        slots = slots_before[size:][: len(shapes)] - slots_before[: len(shapes)]
+        can_change = size - slots >= min(MIN_PLAIN, size)
+        is_open = np.zeros(len(plain), bool)
+        is_open[begins[: len(shapes)][can_change]] = True
+        counts = size, len(plain), int(can_change.sum())
+        found += [(*counts, i, bool(is_open[i]), 0, int(plain[i].view(np.int64)), None) for i in np.flatnonzero(passed(plain)).tolist()]
+        for i in np.flatnonzero(passed(shapes) & (slots > 0) & can_change).tolist():
+            filled = [k for k in range(i, i + size) if slots_before[k] < slots_before[k + 1]]
+            values = [" ".join(words[begins[k] : begins[k + 1]]).lower() for k in filled]
+            found.append((*counts, int(begins[i]), True, 1, int(shapes[i].view(np.int64)), values))
     return found
 
 
@@ -148,7 +171,7 @@ def windows_of(texts: DataFrame, size: int, shorter: Sequence[int] = (), filter_
     schema = T.StructType([texts.schema[c] for c in others] + WINDOW.fields)
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keep = None if filter_bits is None else np.unpackbits(np.frombuffer(filter_bits, np.uint8)).astype(bool)
+        keep = None if filter_bits is None else np.unpackbits(np.frombuffer(filter_bits, np.uint8), bitorder="little").astype(bool)
         for batch in batches:
             found = [(i, *w) for i, text in enumerate(batch["text"].to_pylist()) for w in text_windows(text, size, shorter, keep)]
             if found:
@@ -160,6 +183,16 @@ def windows_of(texts: DataFrame, size: int, shorter: Sequence[int] = (), filter_
     return texts.mapInArrow(emit, schema)
 
 
+def _filter(items: DataFrame) -> bytes:
+    """A table of bits in which those of the items' window hashes are set, put together in Spark 64 at a time."""
+    low = F.col("hash").bitwiseAND(F.lit(FILTER_BITS - 1))
+    bit = F.expr("shiftleft(1L, cast(hash & 63 as int))")
+    parts = items.groupBy(F.shiftright(low, 6).alias("place")).agg(F.bit_or(bit).alias("bits")).collect()
+    table = np.zeros(FILTER_BITS // 64, np.int64)
+    table[[r.place for r in parts]] = [r.bits for r in parts]
+    return table.tobytes()
+
+
 def contaminated(
     docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS, min_share: float = MIN_SHARE
 ) -> DataFrame:
@@ -178,12 +211,10 @@ def contaminated(
     items = benchmark.select("item_id", "text", F.xxhash64("text").alias("item_hash")).distinct()
     items = windows_of(items, window_words).withColumnsRenamed({"start": "item_start", "slots": "item_slots"})
     items = checkpointed(items)
-    bits = items.select(F.col("hash").bitwiseAND(F.lit(FILTER_BITS - 1)).cast("int")).distinct()
-    keep = np.zeros(FILTER_BITS, bool)
-    keep[[r[0] for r in bits.collect()]] = True
+    keep = _filter(items)
     shorter = [r[0] for r in items.where(F.col("words") < window_words).select("words").distinct().collect()]
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
-    found = windows_of(texts, window_words, shorter, np.packbits(keep).tobytes()).drop("words", "windows", "open_windows", "open")
+    found = windows_of(texts, window_words, shorter, keep).drop("words", "windows", "open_windows", "open")
     pair = ["doc_id", "text_hash", "item_id", "item_hash", "windows", "open_windows"]
     matches = found.join(broadcast_bounded(items), ["kind", "hash"]).groupBy(
         *pair, "kind", (F.col("start") - F.col("item_start")).alias("shift")

@@ -246,6 +246,30 @@ def test_two_numbers_may_become_the_same(spark):
     assert leaks(spark, [(item, numbers), (item, names)]) == {0: True}
 
 
+def test_a_name_may_become_two_words(spark):
+    item = "the tall man Tom walked to the old market where his friend Paul sold green apples all day"
+    longer = item.replace("Tom", "Anna Maria").replace("Paul", "New York")
+    assert leaks(spark, [(item, longer), (longer, item), (item, longer.replace("market", "harbour"))]) == {0: True, 1: True, 2: True}
+
+
+def test_benchmark_search_matches_plain_python(spark, data_root):
+    """Items found word for word, by comparing all runs of words as texts."""
+    d = f"{data_root}/sf0.01"
+    docs, items = (spark.read.parquet(f"{d}/{t}.parquet") for t in ("documents", "benchmark"))
+
+    def runs(text):
+        words = decontaminate.WORDS.findall((text or "").lower())
+        return {" ".join(words[i : i + 8]) for i in range(len(words) - 7)}
+
+    known = {r.item_id: runs(r.text) for r in items.collect()}
+    want = set()
+    for row in docs.select("doc_id", "text").collect():
+        held = runs(row.text)
+        want |= {(row.doc_id, i) for i, parts in known.items() if len(parts & held) >= 0.3 * len(parts)}
+    found = {(r.doc_id, r.item_id) for r in decontaminate.contaminated(docs, items).collect() if not r.reworded}
+    assert found == want
+
+
 def test_short_items_are_found_inside_documents(spark):
     around = "some words before it {} and some more words after it"
     river, root = "Which river flows through Paris", "what is the square root of 49"
