@@ -49,9 +49,9 @@ UNITS = frozenset(
 )
 #: What a word is; all but plain ones are slots, a letter that may be a unit only after a number.
 PLAIN, SLOT, LETTER_UNIT, NUMBER, NAME = range(5)
-UNIT_HASH = np.uint64(xxhash.xxh64_intdigest("#unit"))
+NUMBER_HASH, NAME_HASH, UNIT_HASH = (xxhash.xxh64_intdigest(kind) for kind in ("#number", "#name", "#unit"))
 FACTORS = np.array([pow(0x9E3779B97F4A7C15, i + 1, 1 << 64) for i in range(64)], np.uint64)
-WORDS_REMEMBERED = 200_000
+WORDS_REMEMBERED = 500_000
 WINDOW = (
     T.StructType()
     .add("words", T.IntegerType())
@@ -72,30 +72,33 @@ class _Codes(dict):
     def __init__(self):
         super().__init__()
         self.new: list[tuple[int, int, int]] = []
-        self.table = np.empty((0, 3), np.uint64)
+        self.table = np.empty((1 << 16, 3), np.uint64)
 
     def __missing__(self, word: str) -> int:
         low = word.lower()
         if word[0].isdigit():
-            kind, role = "#number", NUMBER
+            template, role = NUMBER_HASH, NUMBER
         elif low in UNITS:
-            kind, role = ("#unit", SLOT) if len(low) > 1 else (low, LETTER_UNIT)
-        elif len(word) > 1 and word[0].isupper() and word[1:].islower():
-            kind, role = "#name", NAME
+            template, role = (UNIT_HASH, SLOT) if len(low) > 1 else (None, LETTER_UNIT)
+        elif low != word and len(word) > 1 and word[0].isupper() and word[1:].islower():
+            template, role = NAME_HASH, NAME
         else:
-            kind, role = low, PLAIN
-        self.new.append((xxhash.xxh64_intdigest(low), xxhash.xxh64_intdigest(kind), role))
-        self[word] = row = len(self.table) + len(self.new) - 1
+            template, role = None, PLAIN
+        plain = xxhash.xxh64_intdigest(low)
+        self.new.append((plain, plain if template is None else template, role))
+        self[word] = row = len(self)
         return row
 
     def rows(self, words: list[str]) -> np.ndarray:
         """The table's rows for the words of a text."""
         if len(self) > WORDS_REMEMBERED:
             self.clear()
-            self.table = self.table[:0]
+        known = len(self)
         at = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
         if self.new:
-            self.table = np.concatenate([self.table, np.array(self.new, np.uint64)])
+            if len(self) > len(self.table):
+                self.table = np.concatenate([self.table, np.empty((len(self), 3), np.uint64)])
+            self.table[known : len(self)] = self.new
             self.new = []
         return self.table[at]
 
