@@ -14,9 +14,9 @@ from sessionworks.session import run_folder
 from sessionworks.sources.tables import PAYMENTS, read_table
 from sessionworks.streaming import feeds
 from sessionworks.warehouse.erasure import erase_users
-from sessionworks.warehouse.late_days import reload_late_days
+from sessionworks.warehouse.late_days import prune_days, reload_late_days
 from sessionworks.warehouse.publish import publish
-from sessionworks.warehouse.tables import compact_table
+from sessionworks.warehouse.tables import compact_table, create_table_as, drop_table
 from tests.warehouse_helpers import fresh_namespace, multiset
 
 
@@ -93,3 +93,27 @@ def test_failed_nightly_run_leaves_all_summaries(spark, data_root, monkeypatch):
         jobs.nightly_warehouse_run(spark, folder, namespace=ns)
     assert [t.name for t in spark.catalog.listTables(ns)] == names
     assert multiset(spark.table(f"{ns}.monthly_spend")) == spend
+
+
+def test_replaced_days_can_be_dropped(spark):
+    table = f"{fresh_namespace(spark)}.feed"
+    day = dt.datetime(2020, 1, 1)
+    source = spark.createDataFrame([(1, day, day), (2, day, day + dt.timedelta(days=3))], "id int, happened timestamp_ntz, received timestamp_ntz")
+    for now in (day + dt.timedelta(days=1), day + dt.timedelta(days=4)):
+        reload_late_days(source, table, "happened", "received", now)
+    assert spark.table(f"{table}_days").count() == 3
+    assert prune_days(spark, table) == 1 and prune_days(spark, table) == 0
+    assert spark.table(f"{table}_days").count() == 2 and sorted(r.id for r in spark.table(table).collect()) == [1, 2]
+
+
+def test_drop_table(spark):
+    name = f"{fresh_namespace(spark)}.old"
+    with pytest.raises(ValueError, match="does not exist"):
+        drop_table(spark, name)
+    drop_table(spark, name, if_exists=True)
+    create_table_as(spark.range(3), name)
+    drop_table(spark, name)
+    assert not spark.catalog.tableExists(name)
+    publish(spark.range(3), name)
+    drop_table(spark, name)
+    assert not spark.catalog.tableExists(name)
