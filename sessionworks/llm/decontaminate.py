@@ -51,7 +51,7 @@ UNITS = frozenset(
 PLAIN, SLOT, LETTER_UNIT, NUMBER, NAME = range(5)
 NUMBER_HASH, NAME_HASH, UNIT_HASH = (xxhash.xxh64_intdigest(kind) for kind in ("#number", "#name", "#unit"))
 FACTORS = np.array([pow(0x9E3779B97F4A7C15, i + 1, 1 << 64) for i in range(64)], np.uint64)
-WORDS_REMEMBERED = 500_000
+WORDS_REMEMBERED = 250_000
 WINDOW = (
     T.StructType()
     .add("words", T.IntegerType())

@@ -31,7 +31,7 @@ WORDS = regex.compile(r"\p{L}[\p{L}\p{M}]*+")
 TEXTS_PER_LANGUAGE = 400
 #: A learned word must occur in this many of the texts, which leaves out quotations; if none does, all words count.
 MIN_TEXTS = 2
-WORDS_REMEMBERED = 600_000
+WORDS_REMEMBERED = 300_000
 LONGEST_REMEMBERED = 64
 
 
