@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sessionworks.operators import validate_table
-from sessionworks.plans import activity, buyers, channels, cohorts, payments, periods, ranges, returns, revenue, visits
+from sessionworks.plans import activity, buyers, channels, cohorts, forecast, payments, periods, ranges, returns, revenue, visits
 from sessionworks.session import run_database, run_folder
 from sessionworks.sources.tables import SCHEMAS, RawTables
 from sessionworks.warehouse.copy import copy_tables
@@ -341,6 +341,11 @@ def channel_traffic_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return visits.channel_traffic_alerts(t.channel, t.usc, t.times)
 
 
+def channel_sessions_forecast(spark: SparkSession, tables_dir: str, cutoff: dt.date = dt.date(2020, 10, 1)) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return forecast.channel_sessions_forecast(t.channel, t.usc, t.times, cutoff)
+
+
 def channel_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _tables(spark, tables_dir)
     return visits.channel_attribution(t.usc, t.times, t.txns)

@@ -126,6 +126,13 @@ SELECT channel, day, sessions, usual, spread FROM w WHERE days = 28 AND ABS(sess
 """
 
 
+def daily_channel_sessions(channel: DataFrame, usc: DataFrame, times: DataFrame) -> DataFrame:
+    """``channel, day, sessions``: distinct sessions of each listed channel on each UTC day that has any."""
+    owned = usc.join(channel, "channel", "left_semi").select("sessionid", "channel").distinct()
+    seen = times.where("ts is not null").select("sessionid", F.to_date("ts").alias("day")).distinct()
+    return owned.join(seen, "sessionid").groupBy("channel", "day").agg(F.count("*").alias("sessions"))
+
+
 def channel_traffic_alerts(channel: DataFrame, usc: DataFrame, times: DataFrame) -> DataFrame:
     """``channel, day, sessions, usual, spread``: days on which a listed channel leaves its level of the 28 days before.
 
@@ -133,9 +140,7 @@ def channel_traffic_alerts(channel: DataFrame, usc: DataFrame, times: DataFrame)
     days. Days without sessions count as 0. The windows run over one row per
     channel and calendar day.
     """
-    owned = usc.join(channel, "channel", "left_semi").select("sessionid", "channel").distinct()
-    seen = times.where("ts is not null").select("sessionid", F.to_date("ts").alias("day")).distinct()
-    counts = owned.join(seen, "sessionid").groupBy("channel", "day").agg(F.count("*").alias("sessions"))
+    counts = daily_channel_sessions(channel, usc, times)
     ever = Window.partitionBy()
     calendar = counts.select("channel", F.min("day").over(ever).alias("first"), F.max("day").over(ever).alias("last")).distinct()
     grid = calendar.select("channel", F.explode(F.sequence("first", "last")).alias("day")).join(counts, ["channel", "day"], "left")

@@ -30,6 +30,7 @@ REPORTS = [
     "payments_snapshot_diff",
     "rfm_segments",
     "return_scores",
+    "channel_sessions_forecast",
     "session_length_by_channel",
     "payments_daily_incremental",
     "payments_backfill",
