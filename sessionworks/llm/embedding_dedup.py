@@ -3,9 +3,11 @@
 Each of several tables gives a vector the signs of its products with its own
 random hyperplanes; vectors with equal signs meet in a bucket. Within a bucket
 all cosines are computed in double precision, so a link is never wrong; one is
-missed only if the vectors part in every table. At a cosine of 0.98 a table of
-16 hyperplanes keeps a pair together with probability 0.35, and 24 tables miss
-about 3 pairs in 100,000; closer pairs are missed far less often.
+missed only if the vectors part in every table. Each doubling of the vectors adds
+a hyperplane, so buckets stay small, and as many tables as keep the share of
+missed pairs the same. At a cosine of 0.98 a table of 16 hyperplanes keeps a pair
+together with probability 0.35, and 24 tables miss 4 pairs in 100,000 at most;
+closer pairs are missed far less often.
 
 Equal vectors are compared once, with their count. A large bucket is cut into
 pieces, and each pair of pieces is a group of its own, so one bucket is worked
@@ -15,6 +17,7 @@ never a row per pair.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,8 +30,13 @@ from sessionworks.llm.batches import group_starts, whole_groups
 from sessionworks.operators.components import checkpointed, connected_components
 
 MIN_COSINE = 0.98
-TABLES = 24
-HYPERPLANES = 16
+#: Largest chance that a pair of exactly the smallest cosine is missed.
+MISSED = 4e-5
+#: Vectors of one label in a bucket, were they spread evenly; small tables still get the fewest hyperplanes.
+BUCKET_ROWS = 256
+FEWEST_HYPERPLANES, MOST_HYPERPLANES = 16, 31
+#: A smaller cosine needs more tables; beyond this number it gets fewer hyperplanes and larger buckets instead.
+MOST_TABLES = 128
 SEED = 20
 #: Vectors of a bucket compared in one group; larger buckets are cut into such pieces.
 PIECE_ROWS = 4096
@@ -37,8 +45,22 @@ ROWS_AT_ONCE = 512
 GROUP = ["label", "size", "table_no", "signature", "piece", "other_piece"]
 
 
+def hash_tables(rows: int, min_cosine: float = MIN_COSINE) -> tuple[int, int]:
+    """Number of tables, and of hyperplanes in each, for so many vectors of one label."""
+    together = 1 - math.acos(min(min_cosine, 1.0)) / math.pi  # chance that one hyperplane does not part a pair
+    wanted = math.ceil(math.log2(max(rows, 1) / BUCKET_ROWS))
+    hyperplanes = min(max(wanted, FEWEST_HYPERPLANES), MOST_HYPERPLANES)
+
+    def tables() -> int:
+        return 1 if together == 1 else math.ceil(math.log(MISSED) / math.log1p(-(together**hyperplanes)))
+
+    while tables() > MOST_TABLES and hyperplanes > 1:
+        hyperplanes -= 1
+    return tables(), hyperplanes
+
+
 def near_duplicate_vectors(
-    vectors: DataFrame, min_cosine: float = MIN_COSINE, tables: int = TABLES, hyperplanes: int = HYPERPLANES
+    vectors: DataFrame, min_cosine: float = MIN_COSINE, tables: int | None = None, hyperplanes: int | None = None
 ) -> DataFrame:
     """``(vec_id, n_links, component_id, kept)`` for every row of ``vectors``.
 
@@ -48,8 +70,12 @@ def near_duplicate_vectors(
     A NULL label, and a vector that is NULL, empty, all zero or holds a NULL
     or non-finite number, links with nothing. ``component_id`` is the smallest
     ``vec_id`` reachable over links, the row's own included; ``kept`` marks
-    the rows that carry it. A repeated row counts as another vector.
+    the rows that carry it. A repeated row counts as another vector. Without
+    ``tables`` and ``hyperplanes``, both follow the label with the most rows.
     """
+    if tables is None or hyperplanes is None:
+        largest = vectors.where("label is not null").groupBy("label").count().agg(F.max("count")).first()[0]
+        tables, hyperplanes = hash_tables(largest or 0, min_cosine)
     v = F.col("embedding")
     usable = F.forall(v, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     usable = usable & F.exists(v, lambda x: x != 0) & F.col("label").isNotNull()
@@ -101,9 +127,10 @@ def _signatures(embedding: str, tables: int, hyperplanes: int):
             at = np.flatnonzero(sizes == size)
             planes = np.random.default_rng([SEED, size]).standard_normal((size, tables * hyperplanes))
             matrix = np.stack(vectors.iloc[at].to_list())
-            signs = (matrix / np.abs(matrix).max(1, keepdims=True)) @ planes > 0
-            packed = signs.reshape(len(at), tables, hyperplanes) @ (1 << np.arange(hyperplanes))
-            out[at] = list(packed.astype(np.int32))
+            matrix /= np.abs(matrix).max(1, keepdims=True)
+            bits = 1 << np.arange(hyperplanes)
+            packed = [(matrix @ part > 0) @ bits for part in np.split(planes, tables, axis=1)]
+            out[at] = list(np.stack(packed, axis=1).astype(np.int32))
         return pd.Series(out)
 
     return sign(embedding)

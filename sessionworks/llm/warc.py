@@ -38,8 +38,9 @@ from sessionworks.operators.broadcast import broadcast_bounded
 MIN_REVISIT_BYTES = 100
 ARCHIVE_BYTES = 1 << 30
 BLOCK_LINES = 3000
-#: Captures are sorted into this many index files.
+#: Captures are sorted into at least this many index files, and into more where a file would exceed its lines.
 INDEX_FILES = 64
+FILE_LINES = 1_000_000
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 LOCATION = "surt string, page_id long, file string, offset long, length long"
 
@@ -189,8 +190,8 @@ def _order(surt: str, page_id: int | None) -> tuple[bytes, int]:
     return surt.encode("utf-8", "surrogatepass"), -(1 << 63) if page_id is None else page_id
 
 
-def write_index(captures: DataFrame, folder: str, files: int = INDEX_FILES) -> list[tuple]:
-    """Sort captures into at most ``files`` index files below ``folder``.
+def write_index(captures: DataFrame, folder: str, files: int | None = None) -> list[tuple]:
+    """Sort captures into at most ``files`` index files below ``folder``; by default their number follows the captures'.
 
     Returns a sorted list with an entry per file, ``(first key, first id,
     file, offset, length)``; the last three place the file's directory.
@@ -216,6 +217,7 @@ def write_index(captures: DataFrame, folder: str, files: int = INDEX_FILES) -> l
             out.close()
             yield _batch([(*directory[0][:2], out.name, *place)])
 
+    files = files or max(INDEX_FILES, -(-captures.count() // FILE_LINES))
     ordered = captures.repartitionByRange(files, "surt", "page_id").sortWithinPartitions("surt", "page_id", "file", "offset")
     tops = ordered.mapInArrow(write, LOCATION).collect()
     return sorted(map(tuple, tops), key=lambda t: _order(t[0], t[1]))

@@ -37,6 +37,9 @@ def test_archives_round_trip_through_the_index(spark, monkeypatch):
         assert found[page_id] == (len(payload), hashlib.sha256(payload).hexdigest(), *kind)
     missing = spark.createDataFrame([("example,a0)/p0", 999), ("zzz", 1), ("", -5)], "surt string, page_id long")
     assert warc.find_captures(missing, index, folder).count() == 0
+    monkeypatch.setattr(warc, "INDEX_FILES", 1)
+    monkeypatch.setattr(warc, "FILE_LINES", 10)
+    assert 1 < len(warc.write_index(captures, folder)) <= 5  # 45 captures
     empty = run_folder(spark, "archive-test")
     assert warc.write_index(warc.write_archives(pages_of(spark, []), empty), empty) == []
 
@@ -126,3 +129,30 @@ def test_components_of_chains_and_stars(spark):
     found = dict(map(tuple, connected_components(spark.createDataFrame(links, "a long, b long")).collect()))
     expected = {i: 0 for i in range(101)} | {200 + i: 200 for i in range(50)} | {500: 200, 900: 900, 901: 900}
     assert found == expected
+
+
+def test_hyperplanes_follow_the_rows():
+    assert embedding_dedup.hash_tables(0) == embedding_dedup.hash_tables(5_000) == (24, 16)
+    sizes = [embedding_dedup.hash_tables(10**n) for n in range(5, 13)]
+    assert sizes == sorted(sizes)
+    assert sizes[-1][1] == 31
+    assert embedding_dedup.hash_tables(10**9, 0.6)[0] <= embedding_dedup.MOST_TABLES
+    assert embedding_dedup.hash_tables(100, 1.0)[0] == 1
+
+
+def test_tables_for_a_billion_vectors_still_find_planted_pairs(spark):
+    rng = np.random.default_rng(9)
+    first, other = rng.standard_normal((2, 400, 64))
+    first /= np.linalg.norm(first, axis=1, keepdims=True)
+    other -= (other * first).sum(1, keepdims=True) * first
+    other /= np.linalg.norm(other, axis=1, keepdims=True)
+    cosine = 0.9801
+    partner = cosine * first + (1 - cosine**2) ** 0.5 * other
+    rows = [(i, v.tolist(), 0) for i, v in enumerate(np.concatenate([first, partner]))]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    tables, hyperplanes = embedding_dedup.hash_tables(10**9)
+    assert hyperplanes > 20
+    found = {r.vec_id: r for r in embedding_dedup.near_duplicate_vectors(df, tables=tables, hyperplanes=hyperplanes).collect()}
+    linked = sum(found[i + 400].component_id == i for i in range(400))
+    assert linked >= 399
+    assert sum(r.n_links for r in found.values()) == 2 * linked
