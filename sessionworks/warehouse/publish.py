@@ -73,7 +73,10 @@ def publish(
 
 
 def publish_together(tables: Mapping[str, DataFrame], checks: Iterable[Check] = (), partition_by: Iterable[str] = ()) -> None:
-    """Replace the contents behind several names; none changes before all new versions are written and checked."""
+    """Replace the contents behind several names; none changes before all new versions are written and checked.
+
+    If a name then cannot be switched, those switched before it show their previous contents again.
+    """
     checks, parts = list(checks), list(partition_by)
     for name, df in tables.items():
         split_name(name)
@@ -94,14 +97,27 @@ def publish_together(tables: Mapping[str, DataFrame], checks: Iterable[Check] =
         for spark, version in begun:
             spark.sql(f"DROP TABLE IF EXISTS {quote(version)}")
         raise
-    for name, df in tables.items():
-        df.sparkSession.sql(f"CREATE OR REPLACE VIEW {quote(name)} AS SELECT * FROM {quote(versions[name])}")
+    switched = []
+    try:
+        for name, df in tables.items():
+            spark = df.sparkSession
+            before = _view_text(spark, name) if len(tables) > 1 and table_kind(spark, name) == "VIEW" else None
+            spark.sql(f"CREATE OR REPLACE VIEW {quote(name)} AS SELECT * FROM {quote(versions[name])}")
+            switched.append((spark, name, before))
+    except Exception:
+        for spark, name, before in switched:
+            spark.sql(f"CREATE OR REPLACE VIEW {quote(name)} AS {before}" if before else f"DROP VIEW {quote(name)}")
+        raise
+
+
+def _view_text(spark: SparkSession, name: str) -> str:
+    described = spark.sql(f"DESCRIBE TABLE EXTENDED {quote(name)}").collect()
+    return next((r.data_type or "" for r in described if r.col_name == "View Text"), "")
 
 
 def _shown_versions(spark: SparkSession, name: str) -> list[str]:
     """All version tables that a view reads."""
-    described = spark.sql(f"DESCRIBE TABLE EXTENDED {quote(name)}").collect()
-    text = next((r.data_type or "" for r in described if r.col_name == "View Text"), "")
+    text = _view_text(spark, name)
     return [f"{db}.{table}" for db, table in re.findall(rf"FROM `([^`]+)`\.`([^`]*{VERSION_MARK}[^`]*)`", text)]
 
 

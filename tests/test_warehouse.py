@@ -11,6 +11,7 @@ from sessionworks.warehouse.publish import (
     current_version,
     prune_versions,
     publish,
+    publish_together,
     require_rows,
     require_unique,
 )
@@ -69,6 +70,21 @@ def test_publish_may_change_columns_and_refuses_plain_tables(spark, ns):
         publish(spark.createDataFrame([(1,)], "a long"), f"{ns}.plain")
 
 
+def test_a_failed_switch_puts_the_other_names_back(spark, ns):
+    old, new = spark.range(3), spark.range(5)
+    publish(old, f"{ns}.first")
+
+    def take_the_last_name(written):
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {ns}.last (id BIGINT) USING parquet")
+
+    with pytest.raises(Exception, match="last"):
+        publish_together({f"{ns}.first": new, f"{ns}.second": new, f"{ns}.last": new}, [take_the_last_name])
+    assert spark.table(f"{ns}.first").count() == 3
+    assert not spark.catalog.tableExists(f"{ns}.second")
+    publish_together({f"{ns}.first": new, f"{ns}.second": new})
+    assert spark.table(f"{ns}.first").count() == spark.table(f"{ns}.second").count() == 5
+
+
 def test_prune_keeps_current_version(spark, ns):
     name = f"{ns}.versions"
     for i in range(4):
