@@ -32,6 +32,8 @@ CLUSTER_SETTINGS = {
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
     # Scan splits of 256 MB keep task counts manageable on very large tables.
     "spark.sql.files.maxPartitionBytes": "256m",
+    # Checkpoint files go once nothing on the driver refers to them any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streaming distinct state can hold many keys; keep it off the JVM heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
