@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,10 @@ from sessionworks.warehouse.publish import publish_together
 #: Partition column of the exported tables: the user a row is handed to.
 REQUESTED_BY = "requested_by"
 
+#: Rows of a user's file, and files that one task writes: a file takes longer to create than its few rows to write.
+ROWS_PER_FILE = 1_000_000
+FILES_PER_TASK = 50
+
 
 def export_users(
     users: DataFrame, owners: str, tables: Mapping[str, DataFrame], session_tables: list[str], namespace: str
@@ -34,20 +39,30 @@ def export_users(
     users = checkpointed(users.select(F.col("userid").alias(REQUESTED_BY)).dropna().distinct())
     owned = tables[owners].join(users, F.col("userid") == F.col(REQUESTED_BY))
     sessions = checkpointed(owned.select(F.col("sessionid").alias("owned_session"), REQUESTED_BY).distinct())
-    exports = {}
+    exports, none = {}, F.lit(0).cast("long").alias("rows")
+    counts = []
     for name, table in tables.items():
         if name in session_tables:
             held = table.join(sessions, F.col("sessionid") == F.col("owned_session"))
         else:
             held = table.join(users, F.col("userid") == F.col(REQUESTED_BY))
-        # Few files per user, and several tasks for a user with very many rows.
-        exports[f"{namespace}.{name}"] = held.select(*table.columns, REQUESTED_BY).hint("rebalance", REQUESTED_BY)
+        # Stored, so that the rows counted are those written.
+        held = checkpointed(held.select(*table.columns, REQUESTED_BY))
+        rows = held.groupBy(REQUESTED_BY).agg(F.count("*").alias("rows"))
+        exports[f"{namespace}.{name}"] = _dealt_by_user(held, rows)
+        counts.append(rows.union(users.select(REQUESTED_BY, none)).withColumn("table_name", F.lit(name)))
     publish_together(exports, partition_by=[REQUESTED_BY])
-    spark = users.sparkSession
-    counts = None
-    for name in tables:
-        written = spark.table(f"{namespace}.{name}").groupBy(REQUESTED_BY).agg(F.count("*").alias("rows"))
-        none = users.select(REQUESTED_BY, F.lit(0).cast("long").alias("rows"))
-        both = written.union(none).select(REQUESTED_BY, F.lit(name).alias("table_name"), "rows")
-        counts = both if counts is None else counts.union(both)
+    counts = reduce(DataFrame.union, counts)
     return counts.groupBy(F.col(REQUESTED_BY).alias("userid"), "table_name").agg(F.sum("rows").alias("rows"))
+
+
+def _dealt_by_user(held: DataFrame, rows: DataFrame) -> DataFrame:
+    """``held`` with each user's rows in one task, those of a user with very many rows in several.
+
+    The number of tasks follows the number of files, not their size: most users have few rows.
+    """
+    files = rows.select(F.col(REQUESTED_BY).alias("_user"), F.ceil(F.col("rows") / ROWS_PER_FILE).alias("_files"))
+    tasks = -(-(files.agg(F.sum("_files")).first()[0] or 1) // FILES_PER_TASK)
+    several = held.join(F.broadcast(files.where("_files > 1")), F.col(REQUESTED_BY) == F.col("_user"), "left")
+    file = F.monotonically_increasing_id() % F.coalesce("_files", F.lit(1))
+    return several.withColumn("_file", file).repartition(tasks, REQUESTED_BY, "_file").select(*held.columns)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from sessionworks.warehouse import user_export
 from sessionworks.warehouse.user_export import export_users
 from tests.warehouse_helpers import fresh_namespace, multiset
 
@@ -37,3 +38,26 @@ def test_each_user_gets_their_own_rows_unchanged(spark):
     assert folders == {"requested_by=1", "requested_by=2"}
     assert set(export(users.limit(0))) == set()
     assert spark.table(f"{ns}.owners").count() == 0
+
+
+def test_many_small_exports_are_written_by_several_tasks(spark):
+    paid = spark.range(3 * user_export.FILES_PER_TASK).select(F.col("id").alias("userid"), F.lit(1).alias("amount"))
+    none = spark.createDataFrame([], "userid long, sessionid string")
+    ns = fresh_namespace(spark)
+    export_users(paid, "owners", {"owners": none, "paid": paid}, [], ns)
+    files = spark.table(f"{ns}.paid").inputFiles()
+    assert len(files) == paid.count()
+    assert len({file.rsplit("/", 1)[1].split("-")[1] for file in files}) > 1
+
+
+def test_rows_of_a_large_user_are_dealt_to_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(user_export, "ROWS_PER_FILE", 100)
+    monkeypatch.setattr(user_export, "FILES_PER_TASK", 1)
+    paid = spark.range(2000).select(F.when(F.col("id") < 1990, 1).otherwise(2).cast("long").alias("userid"), F.lit(5).alias("amount"))
+    none = spark.createDataFrame([], "userid long, sessionid string")
+    ns = fresh_namespace(spark)
+    counts = export_users(paid, "owners", {"owners": none, "paid": paid}, [], ns)
+    assert {(r.userid, r.rows) for r in counts.where("table_name = 'paid'").collect()} == {(1, 1990), (2, 10)}
+    assert spark.table(f"{ns}.paid").count() == 2000
+    files = [file.rsplit("/", 2)[1] for file in spark.table(f"{ns}.paid").inputFiles()]
+    assert files.count("requested_by=1") > 5 and files.count("requested_by=2") == 1
