@@ -15,6 +15,9 @@ from sessionworks.plans.payments import APPROVED_PAYMENTS_SQL, approved_payments
 
 MIN_COMMON_BUYERS = 3
 
+#: Pairs of shops that one task makes and counts, which bounds its memory.
+PAIRS_PER_TASK = 1_000_000
+
 # ---------------------------------------------------------------- segments
 
 RFM_SEGMENTS_SQL = f"""
@@ -77,21 +80,42 @@ SELECT * FROM l WHERE lift > 1
 def shop_affinity(payments: DataFrame) -> DataFrame:
     """``shop_a, shop_b, buyers_a, buyers_b, buyers_both, lift``: pairs of shops that share more buyers than by chance.
 
-    Buyers of one shop alone and shops with too few buyers are left out before
-    shops are paired. Pairs are counted in the task that makes them, so what is
-    shuffled grows with the pairs of shops, not with the buyers.
+    Shops with too few buyers are left out before shops are paired. Pairs are
+    counted in the task that makes them before they are shuffled.
     """
     bought = checkpointed(approved_payments(payments).select("userid", "shop").distinct())
     buyers = bought.select("userid").distinct().count()
     shops = bought.groupBy("shop").agg(F.count("*").alias("buyers")).where(F.col("buyers") >= MIN_COMMON_BUYERS)
-    known = bought.join(shops, "shop")
-    a, b = (known.select("userid", F.col("shop").alias(f"shop_{x}"), F.col("buyers").alias(f"buyers_{x}")) for x in "ab")
-    pairs = a.join(b, "userid").where("shop_a < shop_b").groupBy("shop_a", "shop_b", "buyers_a", "buyers_b")
+    pairs = shop_pairs(bought.join(shops, "shop")).groupBy("shop_a", "shop_b", "buyers_a", "buyers_b")
     pairs = pairs.agg(F.count("*").alias("buyers_both")).where(F.col("buyers_both") >= MIN_COMMON_BUYERS)
     by_chance = F.col("buyers_a").cast("double") * F.col("buyers_b")
     return pairs.withColumn("lift", F.col("buyers_both") * F.lit(float(buyers)) / by_chance).where("lift > 1")
 
 
+def shop_pairs(bought: DataFrame) -> DataFrame:
+    """``shop_a, buyers_a, shop_b, buyers_b`` for each two shops of each buyer in ``bought`` (``userid, shop, buyers``).
+
+    The number of tasks follows the number of pairs. That grows with the square
+    of a buyer's shops, so a buyer of very many shops is dealt to several tasks:
+    each takes a slice of the first shops and all second ones.
+    """
+    spark = bought.sparkSession
+    made = F.expr("shops * (shops - 1) div 2")
+    users = bought.groupBy("userid").agg(F.count("*").alias("shops")).select("userid", made.alias("made"))
+    total = users.agg(F.sum("made")).first()[0] or 0
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1 + total // PAIRS_PER_TASK)
+    large = users.where(F.col("made") > PAIRS_PER_TASK).select("userid", F.ceil(F.col("made") / PAIRS_PER_TASK).alias("slices"))
+    bought = bought.join(F.broadcast(large), "userid", "left").withColumn("slices", F.coalesce("slices", F.lit(1).cast("long")))
+    slice_a = F.pmod(F.xxhash64("shop"), "slices")
+    slice_b = F.explode(F.sequence(F.lit(0).cast("long"), F.col("slices") - 1))
+    a, b = (
+        bought.select("userid", part.alias("slice"), F.col("shop").alias(f"shop_{x}"), F.col("buyers").alias(f"buyers_{x}"))
+        .repartition(tasks, "userid", "slice")
+        for x, part in (("a", slice_a), ("b", slice_b))
+    )
+    return a.join(b, ["userid", "slice"]).where("shop_a < shop_b").drop("userid", "slice")
+
+
 # ---------------------------------------------------------------- two variants
 
 EXPERIMENT_READOUT_SQL = """

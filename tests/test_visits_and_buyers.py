@@ -140,3 +140,15 @@ def test_text_that_closes_a_bracket_is_no_json(spark):
     texts = ["{}", "{}] x", "{}} x", '{"a": 1}, "v": {}', "1", "", None]
     got = spark.createDataFrame([(t,) for t in texts], "t string").select(is_json("t")).collect()
     assert [r[0] for r in got] == [True, False, False, False, True, False, False]
+
+
+def test_pairs_of_a_buyer_of_many_shops_are_made_by_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(buyers, "PAIRS_PER_TASK", 500, raising=False)
+    many = spark.range(100).selectExpr("1L AS userid", "concat('s', id) AS shop", "3L AS buyers")
+    few = spark.createDataFrame([(2, "s1", 3), (2, "s2", 3), (3, "s1", 3)], many.schema)
+    pairs = buyers.shop_pairs(many.union(few))
+    counts = {(r.shop_a, r.shop_b): r["count"] for r in pairs.groupBy("shop_a", "shop_b").count().collect()}
+    names = sorted(f"s{i}" for i in range(100))
+    assert counts == {(a, b): 1 + ((a, b) == ("s1", "s2")) for i, a in enumerate(names) for b in names[i + 1 :]}
+    by_task = [r["count"] for r in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(by_task) < 0.6 * sum(by_task)
