@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -62,6 +64,20 @@ def test_compaction_keeps_every_row(spark):
     assert multiset(spark.table(name)) == multiset(rows)
 
 
+def test_compaction_deals_large_and_small_files_evenly(spark):
+    name = f"{fresh_namespace(spark)}.t"
+    large = spark.range(4 * 50_000).selectExpr("uuid() AS s").repartition(4)
+    small = spark.range(6000).selectExpr("uuid() AS s").repartition(60)
+    publish(large.union(small), name)
+    size = sum(os.path.getsize(urlparse(f).path) for f in spark.table(name).inputFiles())
+    cost = spark.conf.get("spark.sql.files.openCostInBytes")
+    row = compact_table(spark, name, size // 2 + 1).first()
+    assert row.files_before == 64 and row.files_after == 2
+    sizes = [os.path.getsize(urlparse(f).path) for f in spark.table(name).inputFiles()]
+    assert max(sizes) < 0.7 * sum(sizes)
+    assert spark.conf.get("spark.sql.files.openCostInBytes") == cost
+
+
 def test_bad_payments_are_set_aside_over_several_runs(spark, data_root):
     payments = read_table(spark, f"{data_root}/odd", "payments")
     ns, landing, checkpoint = fresh_namespace(spark), run_folder(spark, "landing"), run_folder(spark, "checkpoint")
