@@ -85,6 +85,23 @@ def test_a_failed_switch_puts_the_other_names_back(spark, ns):
     assert spark.table(f"{ns}.first").count() == spark.table(f"{ns}.second").count() == 5
 
 
+def test_partitioned_tables_are_published_without_a_task_per_folder(spark, ns):
+    rows = spark.range(100).select(F.when(F.col("id") > 0, F.col("id")).alias("part"), F.concat(F.lit("v"), "id").alias("value"))
+    sc = spark.sparkContext
+    sc.setJobGroup(ns, "publish by part")
+    try:
+        published = publish(rows.union(rows.where("part = 1")), f"{ns}.parts", partition_by=["part"])
+    finally:
+        sc.setLocalProperty("spark.jobGroup.id", None)
+    jobs = [sc.statusTracker().getJobInfo(job) for job in sc.statusTracker().getJobIdsForGroup(ns)]
+    stages = [sc.statusTracker().getStageInfo(stage) for job in jobs for stage in job.stageIds]
+    assert stages and max(stage.numTasks for stage in stages if stage) < 100
+    assert published.columns == ["value", "part"]
+    assert published.count() == 101 and published.where("part = 1").count() == 2
+    assert multiset(published.where("part is null")) == [("v0", None)]
+    assert publish(rows.limit(0), f"{ns}.parts", partition_by=["part"]).isEmpty()
+
+
 def test_prune_keeps_current_version(spark, ns):
     name = f"{ns}.versions"
     for i in range(4):
