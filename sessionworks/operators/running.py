channel_attribution: running sums move a user's visits once, and visits are joined once

Symptom: Crediting 70 MB of sessions wrote 860 MB of shuffle data and scanned the session tables twice.
Evidence: Each running sum sorted all rows into ranges, then shuffled them again for its window and once more for a join, though only very large keys need ranges. The credits joined owners and times a second time and computed the last sums three times.
Fix: Keys of up to 100,000 rows take a plain window; only larger ones are cut into ranges. The running sums go over the visits themselves, so one pass gives all three credits.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1202 -> 724 s, shuffle 8.73 -> 4.38 GB, spill 0.00 -> 0.00 GB, read 1.43 -> 0.74 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 738 -> 461 MB; at 6 GB of input CPU 5065 -> 2745 s, shuffle 52.48 -> 26.67 GB, spill 0.45 -> 0.00 GB, read 8.59 -> 4.45 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 1049 -> 436 MB; with hot keys, at 1 GB of input CPU 1217 -> 723 s, shuffle 8.61 -> 4.62 GB, spill 0.00 -> 0.00 GB, read 1.42 -> 0.74 GB, longest task 13 -> 7 s, peak JVM execution memory of a task 738 -> 461 MB.

@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sessionworks.operators.broadcast import broadcast_bounded
 from sessionworks.operators.components import checkpointed
 
 COMBINE = {
@@ -16,6 +17,10 @@ COMBINE = {
 }
 
 
+#: Rows of a key that one task may put in order.
+ROWS_PER_KEY = 100_000
+
+
 def running(
     rows: DataFrame, by: Sequence[str], order: str, values: Mapping[str, str], how: str = "sum", backwards: bool = False
 ) -> DataFrame:
@@ -25,28 +30,56 @@ def running(
     row's own, or not below it with ``backwards``. NULL is a key like any
     other. ``how`` is ``sum`` or ``max``.
 
-    A plain window would put all rows of a key into one task. Here the rows
-    are cut into contiguous ranges of ``(by, order)``, so a large key is spread
-    over many tasks; what the ranges before it add to a row comes from one
-    small row per key and range. The cut rows are checkpointed, because a
-    range partitioning computed again may cut elsewhere.
+    A plain window puts all rows of a key into one task. Keys of more than
+    ``ROWS_PER_KEY`` rows, and rows without a key, are spread over many tasks
+    instead. The rows are checkpointed, because they are counted first.
     """
-    aggregate, combine = COMBINE[how]
-    placed = checkpointed(rows.repartitionByRange(*by, order).withColumn("_range", F.spark_partition_id()))
+    if not by:
+        return _over_ranges(rows, by, order, values, how, backwards)
+    stored = checkpointed(rows)
+    counts = stored.groupBy(*[F.col(k).alias(f"_by_{k}") for k in by]).agg(F.count("*").alias("_rows"))
+    large = checkpointed(counts.where(F.col("_rows") > ROWS_PER_KEY))
+    if large.isEmpty():
+        return _over_keys(stored, by, order, values, how, backwards)
+    large, same = broadcast_bounded(large), reduce(Column.__and__, _same_keys(by))
+    few = _over_keys(stored.join(large, same, "left_anti"), by, order, values, how, backwards)
+    return few.union(_over_ranges(stored.join(large, same, "left_semi"), by, order, values, how, backwards))
+
+
+def _same_keys(by: Sequence[str]) -> list[Column]:
+    return [F.col(k).eqNullSafe(F.col(f"_by_{k}")) for k in by]
+
 
-    def towards(column: str) -> Column:
-        return F.col(column).desc() if backwards else F.col(column).asc()
+def _towards(column: str, backwards: bool) -> Column:
+    return F.col(column).desc() if backwards else F.col(column).asc()
 
-    earlier = Window.partitionBy(*by).orderBy(towards("_range")).rowsBetween(Window.unboundedPreceding, -1)
+
+def _over_keys(rows: DataFrame, by: Sequence[str], order: str, values: Mapping[str, str], how: str, backwards: bool) -> DataFrame:
+    aggregate, _ = COMBINE[how]
+    up_to = Window.partitionBy(*by).orderBy(_towards(order, backwards))
+    return rows.select("*", *[aggregate(c).over(up_to).alias(new) for new, c in values.items()])
+
+
+def _over_ranges(rows: DataFrame, by: Sequence[str], order: str, values: Mapping[str, str], how: str, backwards: bool) -> DataFrame:
+    """The same for keys of any size.
+
+    The rows are cut into contiguous ranges of ``(by, order)``, so a large key
+    is spread over many tasks; what the ranges before it add to a row comes
+    from one small row per key and range. The cut rows are checkpointed,
+    because a range partitioning computed again may cut elsewhere.
+    """
+    aggregate, combine = COMBINE[how]
+    placed = checkpointed(rows.repartitionByRange(*by, order).withColumn("_range", F.spark_partition_id()))
+    earlier = Window.partitionBy(*by).orderBy(_towards("_range", backwards)).rowsBetween(Window.unboundedPreceding, -1)
     ranges = placed.groupBy(*by, "_range").agg(*[aggregate(c).alias(f"_{new}") for new, c in values.items()])
     ranges = ranges.select(
         F.col("_range").alias("_same_range"),
         *[F.col(k).alias(f"_by_{k}") for k in by],
         *[aggregate(f"_{new}").over(earlier).alias(f"_before_{new}") for new in values],
     )
-    within = Window.partitionBy(*by, "_range").orderBy(towards(order))
+    within = Window.partitionBy(*by, "_range").orderBy(_towards(order, backwards))
     own = placed.select("*", *[aggregate(c).over(within).alias(f"_own_{new}") for new, c in values.items()])
-    same = reduce(Column.__and__, [F.col(k).eqNullSafe(F.col(f"_by_{k}")) for k in by], F.col("_range") == F.col("_same_range"))
+    same = reduce(Column.__and__, _same_keys(by), F.col("_range") == F.col("_same_range"))
     return own.join(ranges, same).select(
         *rows.columns, *[combine(F.col(f"_before_{new}"), F.col(f"_own_{new}")).alias(new) for new in values]
     )

@@ -180,34 +180,29 @@ def channel_attribution(usc: DataFrame, times: DataFrame, txns: DataFrame) -> Da
     No path is ever listed. All paths of a user begin with the same visit, and
     a path ends with the last visit at the purchase's own moment. A visit's
     even shares are those of all later purchases, each divided by the number of
-    visits before it: two running sums over a user's moments.
+    visits before it: two running sums over a user's visits.
     """
     owned = usc.where("userid is not null").select("userid", "sessionid", "channel").distinct()
-    visits = owned.join(session_starts(times), "sessionid")
     spent = txns.where("amount is not null").distinct().groupBy("sessionid").agg(F.sum("amount").alias("amount"), F.count("*").alias("purchases"))
+    visits = owned.join(session_starts(times), "sessionid").join(spent, "sessionid", "left")
     # A session may have several channels; its purchases count once per user.
-    per_session = visits.groupBy("userid", "sessionid", "started_at").agg(
-        F.count("*").alias("visits"), F.min(F.struct("channel")).alias("low"), F.max(F.struct("channel")).alias("high")
+    once = F.row_number().over(Window.partitionBy("sessionid", "userid").orderBy("channel")) == 1
+    bought = [F.when(once, F.col(c)).otherwise(0).alias(c) for c in ("amount", "purchases")]
+    visits = visits.fillna(0, ["amount", "purchases"]).select("userid", "started_at", "sessionid", "channel", *bought, F.lit(1).alias("visit"))
+    visits = running(visits, ["userid"], "started_at", {"visits_before": "visit"})
+
+    moment = Window.partitionBy("userid", "started_at")
+    place, together = F.row_number().over(moment.orderBy("sessionid", "channel")), F.count("*").over(moment)
+    visits = visits.select(
+        "userid", "started_at", "channel", "amount", "purchases",
+        (F.col("amount") / F.col("visits_before")).alias("share"),
+        ((place == 1) & (together == F.col("visits_before"))).alias("is_first"),
+        F.when(place == together, F.sum("amount").over(moment)).otherwise(0).alias("last_touch"),
     )
-    moments = per_session.join(spent, "sessionid", "left").groupBy("userid", "started_at").agg(
-        F.sum("visits").alias("visits"),
-        F.min(F.struct("sessionid", "low"))["low"]["channel"].alias("first_channel"),
-        F.max(F.struct("sessionid", "high"))["high"]["channel"].alias("last_channel"),
-        F.coalesce(F.sum("amount"), F.lit(0)).alias("amount"),
-        F.coalesce(F.sum("purchases"), F.lit(0)).alias("purchases"),
-    )
-    moments = running(moments, ["userid"], "started_at", {"visits_before": "visits"})
-    moments = moments.withColumn("share", F.col("amount") / F.col("visits_before"))
-    moments = running(moments, ["userid"], "started_at", {"shares": "share", "purchases_after": "purchases"}, backwards=True)
-    moments = moments.where("purchases_after > 0")
-
-    first = moments.groupBy("userid").agg(F.min(F.struct("started_at", "first_channel")).alias("f"), F.sum("amount").alias("amount"))
-    nothing, no_share = F.lit(0).cast("long"), F.lit(0.0)
-    by_first = first.select(F.col("f.first_channel").alias("channel"), F.col("amount").alias("first_touch"), nothing.alias("last_touch"), no_share.alias("even_share"))
-    by_last = moments.select(F.col("last_channel"), nothing, F.col("amount"), no_share)
-    evenly = visits.groupBy("userid", "started_at", "channel").agg(F.count("*").alias("n")).join(moments, ["userid", "started_at"])
-    evenly = evenly.select("channel", nothing, nothing, F.col("n") * F.col("shares"))
-    return by_first.union(by_last).union(evenly).groupBy("channel").agg(*[F.sum(c).alias(c) for c in ("first_touch", "last_touch", "even_share")])
+    later = {"even_share": "share", "purchases_after": "purchases", "amount_after": "amount"}
+    credits = running(visits, ["userid"], "started_at", later, backwards=True).where("purchases_after > 0")
+    credits = credits.withColumn("first_touch", F.when(F.col("is_first"), F.col("amount_after")).otherwise(0))
+    return credits.groupBy("channel").agg(*[F.sum(c).alias(c) for c in ("first_touch", "last_touch", "even_share")])
 
 
 # ---------------------------------------------------------------- last visit before a payment

@@ -10,6 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from sessionworks.functions import is_json
+from sessionworks.operators import running as running_totals
 from sessionworks.operators.running import running
 from sessionworks.plans import buyers, payments, returns, revenue, visits
 from sessionworks.sources.tables import PAYMENTS, SESSION_END, SESSION_TIMESTAMP, SESSION_TRANSACTION, USER_SESSION_CHANNEL
@@ -75,6 +76,18 @@ def test_running_equals_a_window_over_the_whole_key(spark):
             assert multiset(running(df, ["k"], "o", {"r": "v"}, how, backwards)) == multiset(want)
 
 
+def test_running_over_keys_of_any_size(spark, monkeypatch):
+    """Keys with too many rows for one task are put in order by several and give the same totals."""
+    monkeypatch.setattr(running_totals, "ROWS_PER_KEY", 50)
+    test_running_equals_a_window_over_the_whole_key(spark)
+
+
+def test_running_moves_rows_of_ordinary_keys_once(spark):
+    df = spark.range(300).selectExpr("id % 100 AS k", "id AS o", "1 AS v")
+    plan = running(df, ["k"], "o", {"r": "v"})._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Join" not in plan
+
+
 @pytest.fixture(scope="module")
 def sessions(spark):
     """User 1 comes by mail, search and mail again, and buys twice; session c is shared with user 2."""
@@ -93,6 +106,19 @@ def test_credit_of_first_last_and_all_visits(sessions):
     assert got == {"mail": (70, 30, 45.0), "search": (0, 10, 15.0), None: (0, 30, 10.0)}
 
 
+@pytest.mark.parametrize("rows_per_key", [1, 100_000])
+def test_credit_of_visits_at_the_same_moment(spark, monkeypatch, rows_per_key):
+    """The session id, then the channel decides, a missing channel first; repeated rows and missing values do not matter."""
+    monkeypatch.setattr(running_totals, "ROWS_PER_KEY", rows_per_key)
+    owners = [(1, "b", "mail"), (1, "b", None), (1, "b", None), (1, "a", "search"), (1, "a", "ads"), (1, "z", "late"), (2, "z", "late"), (None, "a", "x")]
+    times = [("a", day(1)), ("b", day(1)), ("b", day(2)), ("b", None), ("z", day(3))]
+    spent = [("a", False, 8), ("a", False, 8), ("a", True, 8), ("b", None, 4), ("b", False, None), ("none", False, 9)]
+    tables = zip((owners, times, spent), (USER_SESSION_CHANNEL, SESSION_TIMESTAMP, SESSION_TRANSACTION), strict=True)
+    got = multiset(visits.channel_attribution(*[spark.createDataFrame(rows, schema) for rows, schema in tables]))
+    # All 20 are spent at the moment of four visits; nothing is spent after the late one.
+    assert got == [("ads", 20, 0, 5.0), ("mail", 0, 20, 5.0), ("search", 0, 0, 5.0), (None, 0, 0, 5.0)]
+
+
 def test_most_open_sessions(sessions):
     _, times, ends, _ = sessions
     got = multiset(visits.peak_concurrent_sessions(times, ends))
