@@ -302,13 +302,16 @@ def half_hours(rows: DataFrame) -> DataFrame:
     return rows.groupBy("userid", *by).agg(F.min("ts").alias("visit_start"), F.max("ts").alias("visit_end")).select(*VISIT)
 
 
-def merged_visits(parts: DataFrame) -> DataFrame:
-    """Visits from parts of visits, joined where no more than 30 minutes lie between them; ``parts`` tells how many each had."""
+def merged_visits(parts: DataFrame, *totals: Column) -> DataFrame:
+    """Visits from parts of visits, joined where no more than 30 minutes lie between them.
+
+    ``parts`` tells how many each had; ``totals`` are further aggregates over a visit's parts.
+    """
     order = Window.partitionBy("userid").orderBy("visit_start", "visit_end")
     before = F.max("visit_end").over(order.rowsBetween(Window.unboundedPreceding, -1))
     begins = before.isNull() | (F.col("visit_start") > before + F.lit(VISIT_GAP))
     numbered = parts.withColumn("begins", begins.cast("int")).withColumn("visit_no", F.sum("begins").over(order))
-    ends = [F.min("visit_start").alias("visit_start"), F.max("visit_end").alias("visit_end"), F.count("*").alias("parts")]
+    ends = [F.min("visit_start").alias("visit_start"), F.max("visit_end").alias("visit_end"), F.count("*").alias("parts"), *totals]
     return numbered.groupBy("userid", "visit_no").agg(*ends).drop("visit_no")
 
 

@@ -93,10 +93,13 @@ def live_visits(times: DataFrame, usc: DataFrame, table: str, checkpoint: str, d
         now = _batch_name(batch_id)
         if not latest:
             latest.append(_latest(parts.read("rows", before=now), "ts"))
-        border = time_literal(latest[0] - delay)
+        due = latest[0] - delay
+        border = time_literal(due)
         rows = parts.write("rows", user_moments(usc, batch), now)
-        parts.write("late", rows.where(F.col("ts") < border), now)
-        latest[0] = max(latest[0], _latest(rows, "ts"))
+        first, last = rows.agg(F.min("ts"), F.max("ts")).first()
+        any_late = first is not None and first < due
+        parts.write("late", rows.where(F.col("ts") < border) if any_late else rows.limit(0), now)
+        latest[0] = max(latest[0], last or latest[0])
         before = parts.of("open", _batch_name(batch_id - 1))
         visits = merged_visits(half_hours(rows.where(F.col("ts") >= border)).unionByName(before)).drop("parts")
         visits = checkpointed(visits.withColumn("is_closed", F.col("visit_end") < time_literal(latest[0] - delay - VISIT_GAP)))
@@ -113,12 +116,16 @@ def live_visits(times: DataFrame, usc: DataFrame, table: str, checkpoint: str, d
 
 def _corrected_visits(parts: _Parts) -> DataFrame:
     """Closed and open visits joined with the late rows; only those that changed or are open are counted again."""
-    closed = parts.read("closed")
     loose = parts.of("open", parts.last("open")).unionByName(half_hours(parts.read("late")))
-    touched = merged_visits(closed.select(*VISIT).unionByName(loose))
-    same = touched.where("parts = 1").join(closed, VISIT).select(*VISIT, "sessions")
-    others = touched.join(same, VISIT, "left_anti")
-    return same.unionByName(count_sessions(others, parts.read("rows")))
+    found = parts.read("closed").unionByName(loose, allowMissingColumns=True)
+    found = checkpointed(merged_visits(found, F.max("sessions").alias("sessions")))
+    is_same = (F.col("parts") == 1) & F.col("sessions").isNotNull()
+    same, others = found.where(is_same).select(*VISIT, "sessions"), found.where(~is_same).select(*VISIT)
+    first, last = others.agg(F.min("visit_start"), F.max("visit_end")).first()
+    if first is None:
+        return same
+    rows = parts.read("rows").where(F.col("ts").between(time_literal(first), time_literal(last)))
+    return same.unionByName(count_sessions(others, rows))
 
 
 def payment_visits(

@@ -67,6 +67,29 @@ def test_late_rows_correct_closed_visits(spark):
     assert multiset(again) == got  # nothing new has arrived
 
 
+def test_stored_visits_are_merged_once(spark, monkeypatch):
+    """Closed visits keep their number of sessions; only open and corrected ones are looked up in the rows again."""
+    path, checkpoint, table = run_folder(spark, "landing"), run_folder(spark, "checkpoint"), f"{fresh_namespace(spark)}.visits"
+    usc = spark.createDataFrame([(1, "a", "x"), (1, "a", "y"), (2, "a", "x"), (None, "b", "x"), (1, "c", "x")], USER_SESSION_CHANNEL)
+    plans, publish = [], live.publish
+
+    def planned(visits, name):
+        plans.append(visits._jdf.queryExecution().executedPlan().toString())
+        return publish(visits, name)
+
+    monkeypatch.setattr(live, "publish", planned)
+
+    def arrive(*rows):
+        land(spark.createDataFrame(rows, SESSION_TIMESTAMP), path)
+        return multiset(live.live_visits(stream_of(spark, path, SESSION_TIMESTAMP), usc, table, checkpoint))
+
+    noon, later = T(2020, 1, 1, 12), T(2020, 1, 9)
+    assert arrive(("b", noon), ("a", None), ("none", noon)) == []  # no owner or no time
+    assert arrive(("a", noon), ("a", noon), ("c", later)) == [(1, noon, noon, 1), (1, later, later, 1), (2, noon, noon, 1)]
+    assert "_closed" not in plans[-1] and plans[-1].count("FileScan") == 1
+    assert arrive(("c", noon)) == [(1, noon, noon, 2), (1, later, later, 1), (2, noon, noon, 1)]
+
+
 def test_visits_survive_a_crash(spark, data_root, monkeypatch):
     d = f"{data_root}/odd"
     usc, times = read_table(spark, d, "user_session_channel"), read_table(spark, d, "session_timestamp")
