@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sessionworks.operators.broadcast import broadcast_bounded
 from sessionworks.operators.components import checkpointed
 from sessionworks.warehouse.publish import publish_together
 
@@ -37,17 +38,24 @@ def export_users(
     :func:`sessionworks.warehouse.publish.prune_versions` drops them.
     """
     users = checkpointed(users.select(F.col("userid").alias(REQUESTED_BY)).dropna().distinct())
-    owned = tables[owners].join(users, F.col("userid") == F.col(REQUESTED_BY))
+    # Few users ask at a time, so the tables need not be shuffled to find their rows.
+    asking = broadcast_bounded(users)
+    owned = tables[owners].join(asking, F.col("userid") == F.col(REQUESTED_BY))
+    owned = checkpointed(owned.select(*tables[owners].columns, REQUESTED_BY))
     sessions = checkpointed(owned.select(F.col("sessionid").alias("owned_session"), REQUESTED_BY).distinct())
+    sessions = broadcast_bounded(sessions)
     exports, none = {}, F.lit(0).cast("long").alias("rows")
     counts = []
     for name, table in tables.items():
+        # Stored, so that the rows counted are those written.
         if name in session_tables:
             held = table.join(sessions, F.col("sessionid") == F.col("owned_session"))
+            held = checkpointed(held.select(*table.columns, REQUESTED_BY))
+        elif name == owners:
+            held = owned
         else:
-            held = table.join(users, F.col("userid") == F.col(REQUESTED_BY))
-        # Stored, so that the rows counted are those written.
-        held = checkpointed(held.select(*table.columns, REQUESTED_BY))
+            held = table.join(asking, F.col("userid") == F.col(REQUESTED_BY))
+            held = checkpointed(held.select(*table.columns, REQUESTED_BY))
         rows = held.groupBy(REQUESTED_BY).agg(F.count("*").alias("rows"))
         exports[f"{namespace}.{name}"] = _dealt_by_user(held, rows)
         counts.append(rows.union(users.select(REQUESTED_BY, none)).withColumn("table_name", F.lit(name)))

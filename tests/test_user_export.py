@@ -40,6 +40,27 @@ def test_each_user_gets_their_own_rows_unchanged(spark):
     assert spark.table(f"{ns}.owners").count() == 0
 
 
+def test_tables_are_not_shuffled_to_find_the_rows_of_few_users(spark, monkeypatch):
+    plans, store = [], user_export.checkpointed
+
+    def planned(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return store(df)
+
+    monkeypatch.setattr(user_export, "checkpointed", planned)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = spark.range(500).selectExpr("id % 50 AS userid", "concat('s', id) AS sessionid")
+        held = {"owners": rows, "times": rows.select("sessionid"), "paid": rows.select("userid")}
+        counts = export_users(spark.range(2).toDF("userid"), "owners", held, ["times"], fresh_namespace(spark)).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert {(r.userid, r.rows) for r in counts} == {(0, 10), (1, 10)}
+    joins = [plan for plan in plans if "Join" in plan]
+    assert len(joins) == 3 and not any("SortMergeJoin" in plan or "hashpartitioning" in plan for plan in joins)
+
+
 def test_many_small_exports_are_written_by_several_tasks(spark):
     paid = spark.range(3 * user_export.FILES_PER_TASK).select(F.col("id").alias("userid"), F.lit(1).alias("amount"))
     none = spark.createDataFrame([], "userid long, sessionid string")
